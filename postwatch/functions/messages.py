@@ -104,10 +104,14 @@ def cast_count(text) -> Column:
     return F.when(F.regexp_like(trimmed, F.lit(r"^[+-]?[0-9]+$")), trimmed.try_cast("long"))
 
 
-def envelope_items(text, item_schema: T.StructType) -> Column:
+# Envelopes and snapshots are strict JSON written by Spark or json.dumps.
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def envelope_items(text, item_schema: T.DataType) -> Column:
     """The items of a JSON array envelope; null when the value is no array."""
     t = _col(text)
-    return F.when(is_json_array(t), F.from_json(t, T.ArrayType(item_schema), JSON_OPTIONS))
+    return F.when(is_json_array(t), F.from_json(t, T.ArrayType(item_schema), STRICT_JSON))
 
 
 def unpack_envelopes(df: DataFrame, item_schema: T.StructType, text="text",
