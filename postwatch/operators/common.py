@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +31,13 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
     row keeps its partition and local position from
     ``monotonically_increasing_id``, and only one count per partition goes
     through a small aggregate to turn local positions into global ones.
-    ``order`` must be a total order (no ties) so recomputation after a lost
-    executor numbers rows the same way.
+    The sorted rows are checkpointed to the shared checkpoint folder, so
+    both uses read the same partitions even when an executor is lost;
+    ``order`` should be a total order (no ties) for a repeatable result.
     """
     sorted_rows = (df.orderBy(*order)
                      .withColumn("_mid", F.monotonically_increasing_id())
-                     .persist(StorageLevel.MEMORY_AND_DISK))
+                     .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = (sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")))

@@ -165,3 +165,26 @@ def sentiment_by_entity_day(spark: SparkSession, base: str) -> DataFrame:
     return (scored_tagged_posts(spark, base)
             .groupBy("entity", F.to_date("ts").alias("day"), "sentiment")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def sentiment_training_job(labelled: DataFrame, model_path: str) -> DataFrame:
+    """Train on labelled rows (``text``, ``label``), save the model with its
+    vocabulary to ``model_path``, and report the fit.
+
+    Rows without text or repeating the header are dropped; the rest train,
+    repeats included.  Returns n_rows, n_terms (vocabulary size) and
+    train_accuracy (share of rows whose prediction equals their label).
+    """
+    rows = S.training_rows(labelled, "text", "label").persist()
+    try:
+        model = S.fit_sentiment(rows, "text", "label")
+        S.save_model(model, model_path)
+        model = S.load_model(model_path)
+        scored = S.predict(model, rows.select("text", "label"), "text", "predicted")
+        truth = S.label_name(S.label_value("label") + 1)
+        n_terms = len(S.vocabulary_of(model))
+        return scored.agg(F.count(F.lit(1)).alias("n_rows"),
+                          F.lit(n_terms).cast("long").alias("n_terms"),
+                          F.avg((F.col("predicted") == truth).cast("double")).alias("train_accuracy"))
+    finally:
+        rows.unpersist()
