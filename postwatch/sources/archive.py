@@ -66,8 +66,8 @@ def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_windows(spark: SparkSession, path: str) -> DataFrame | None:
     """Windows already in the summary store, or None when it is empty."""
-    from postwatch.sources.sinks import _exists
-    if not _exists(spark, path):
+    from postwatch.sources.sinks import has_partitions
+    if not has_partitions(spark, path, "window_id"):
         return None
     return spark.read.schema(SUMMARY_SCHEMA).options(**_JSON).json(path).select("window_start").distinct()
 

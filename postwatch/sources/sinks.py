@@ -37,13 +37,25 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
        .partitionBy("batch_id").format(fmt).save(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether ``path`` holds at least one ``column=<value>`` folder."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(st.getPath().getName().startswith(column + "=") for st in fs.listStatus(hpath))
+
+
 def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Column],
                combine: dict[str, Column] | None = None, finish: dict[str, Column] | None = None,
                buckets: int = 64) -> None:
@@ -63,7 +75,7 @@ def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Colum
     spark = updates.sparkSession
     upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     rows = upd
-    if _exists(spark, path.rstrip("/") + "/_SUCCESS"):
+    if has_partitions(spark, path, "_bucket"):
         touched = upd.select("_bucket").distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
         rows = current.unionByName(upd, allowMissingColumns=True)
