@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import count_literal, extract_domain
-from postwatch.operators.common import ordered_index
+from postwatch.operators.common import INLINE_TERMS_LIMIT, bounded_index, collect_bounded, ordered_index
 from postwatch.operators.matching import literal_counts
 
 
 def entity_names(entities: DataFrame) -> DataFrame:
-    """Distinct display names of the tracked entities."""
-    return entities.select("entity").where(F.col("entity").isNotNull()).distinct()
+    """Display names of the tracked entities (a name repeats once per term)."""
+    return entities.select("entity").where(F.col("entity").isNotNull())
 
 
 def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
@@ -32,14 +32,22 @@ def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
     which is the figure the original counter reported.  ``key`` identifies a
     tagged row together with its ``entity``.  Entities never tagged get
     zeros.
+
+    With a short entity list all three figures come from one aggregation
+    pass; a long list counts names through the substring join instead.
     """
+    listed = collect_bounded(names, INLINE_TERMS_LIMIT)
+    if listed is not None:
+        words = sorted({r.entity for r in listed if r.entity})
+        return finish_tallies(mention_tallies(tagged.withColumnRenamed("entity", "ID"), words, line), words,
+                              tagged.sparkSession)
     own = (tagged.groupBy("entity")
                  .agg(F.count(F.lit(1)).alias("posts"),
                       F.sum(count_literal(F.col(line), F.col("entity"))).alias("occurrences")))
     scanned = (literal_counts(tagged.withColumnRenamed("entity", "_tag"), key + ["_tag"], line,
                               names, "entity", "entity")
                .groupBy("entity").agg(F.sum("n").alias("_scanned")))
-    out = (names.join(own, "entity", "left").join(scanned, "entity", "left")
+    out = (names.distinct().join(own, "entity", "left").join(scanned, "entity", "left")
                 .fillna(0, ["posts", "occurrences", "_scanned"]))
     return out.select(
         "entity",
@@ -48,6 +56,39 @@ def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
         (F.col("posts") + F.col("_scanned")).cast("long").alias("wire_count"))
 
 
+def mention_tallies(elements: DataFrame, names: list[str], line: str = "line") -> DataFrame:
+    """Per name: rows whose ``ID`` is the name, the name's occurrences in
+    those rows' lines, and its occurrences in all lines.
+
+    One aggregation with a bounded, inline name list, so it also runs as a
+    streaming aggregation.
+    """
+    text = F.coalesce(F.col(line), F.lit(""))
+    per_name = F.array(*[F.struct(
+        F.lit(n).alias("entity"),
+        (F.col("ID") == F.lit(n)).cast("long").alias("own"),
+        F.when(F.col("ID") == F.lit(n), count_literal(text, n)).otherwise(F.lit(0)).alias("occ"),
+        count_literal(text, n).alias("scan")) for n in names])
+    return (elements.select(F.explode(per_name).alias("_m"))
+                    .groupBy("_m.entity")
+                    .agg(F.coalesce(F.sum("_m.own"), F.lit(0)).alias("posts"),
+                         F.coalesce(F.sum("_m.occ"), F.lit(0)).alias("occurrences"),
+                         F.coalesce(F.sum("_m.scan"), F.lit(0)).alias("scanned")))
+
+
+def finish_tallies(tallies: DataFrame, names: list[str], spark=None) -> DataFrame:
+    """Tallies as (entity, posts, occurrences, wire_count), zeros for names
+    without rows."""
+    spark = spark or tallies.sparkSession
+    all_names = spark.createDataFrame([(n,) for n in names], "entity string")
+    return (all_names.join(tallies, "entity", "left")
+                     .select("entity",
+                             F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
+                             F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
+                             (F.coalesce("posts", F.lit(0)) + F.coalesce("scanned", F.lit(0)))
+                             .cast("long").alias("wire_count")))
+
+
 def engagement_totals(tagged: DataFrame, upvotes: str = "upvotes",
                       comments: str = "comments") -> DataFrame:
     """Upvotes and comments summed per entity; nulls ignored, 0 if none."""
@@ -72,8 +113,9 @@ def domain_totals(counts: DataFrame) -> DataFrame:
 
 
 def rank_engagement(totals: DataFrame) -> DataFrame:
-    """Totals numbered by entity name, ascending (code-point order)."""
-    ranked = ordered_index(totals, [F.col("entity").asc()], "position")
+    """Totals numbered by entity name, ascending (code-point order).
+    One row per tracked entity, so a single window numbers them."""
+    ranked = bounded_index(totals, [F.col("entity").asc()], "position")
     return ranked.select("position", "entity", "total_upvotes", "total_comments")
 
 
@@ -85,10 +127,10 @@ def rank_domains(counts: DataFrame) -> DataFrame:
     return ranked.select("position", "entity", "domain", "n")
 
 
-def bucket_steps(tagged: DataFrame, ts: str = "ts", bucket: str = "6 hours") -> DataFrame:
-    """Event-time buckets holding at least one row, numbered 1.. in time order."""
-    starts = (tagged.select(F.window(ts, bucket).start.alias("bucket_start")).distinct())
-    return ordered_index(starts, [F.col("bucket_start").asc()], "step")
+def number_buckets(starts: DataFrame) -> DataFrame:
+    """Distinct bucket starts numbered 1.. in time order.  There is one row
+    per bucket of the covered period, so a single window numbers them."""
+    return bounded_index(starts.distinct(), [F.col("bucket_start").asc()], "step")
 
 
 def cumulative_series(tagged: DataFrame, metric: str, ts: str = "ts",
@@ -100,12 +142,12 @@ def cumulative_series(tagged: DataFrame, metric: str, ts: str = "ts",
     entity starts at its first step and is carried through steps where it
     has no posts.
     """
-    keyed = tagged.withColumn("bucket_start", F.window(ts, bucket).start)
-    steps = bucket_steps(tagged, ts, bucket)
-    sums = (keyed.groupBy("entity", "bucket_start")
-                 .agg(F.coalesce(F.sum(metric), F.lit(0)).alias("_sum"))
-                 .join(steps, "bucket_start"))
-    last_step = steps.agg(F.max("step")).first()[0] or 0  # one scalar
+    per_bucket = (tagged.groupBy("entity", F.window(ts, bucket).start.alias("bucket_start"))
+                        .agg(F.coalesce(F.sum(metric), F.lit(0)).alias("_sum"))
+                        .persist())
+    steps = number_buckets(per_bucket.select("bucket_start")).persist()
+    sums = per_bucket.join(steps, "bucket_start")
+    last_step = steps.count()  # steps are numbered 1..count
     firsts = (sums.groupBy("entity").agg(F.min("step").alias("_first"))
                   .select("entity", F.explode(F.sequence("_first", F.lit(last_step))).alias("step")))
     grid = firsts.join(sums.drop("bucket_start"), ["entity", "step"], "left").join(steps, "step")

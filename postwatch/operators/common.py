@@ -54,6 +54,19 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
     return numbered
 
 
+def bounded_index(df: DataFrame, order: list[Column], name: str = "position",
+                  start: int = 1) -> DataFrame:
+    """Number rows in ``order`` with one window over all rows.
+
+    Only for inputs whose size is bounded by a parameter table or by the
+    time axis (tracked entities x classes, six-hour buckets of the covered
+    period), never by the volume of posts or messages; everything else
+    uses :func:`ordered_index`.
+    """
+    w = Window.orderBy(*order)
+    return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by a total ``order``.

@@ -50,13 +50,13 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
     row once.  Rows that no term hits are dropped.  With ``whole_word`` a
     hit must not have a letter, digit or underscore right before or after.
     """
-    pairs = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term")).distinct()
+    pairs = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term"))
     rows = collect_bounded(pairs, INLINE_TERMS_LIMIT)
     if rows is not None:
         groups: OrderedDict[str, list[str]] = OrderedDict()
-        for r in sorted(rows, key=lambda r: (r.label, r.term)):
-            if r.label is not None and r.term is not None:
-                groups.setdefault(r.label, []).append(r.term)
+        for label, term in sorted({(r.label, r.term) for r in rows
+                                   if r.label is not None and r.term is not None}):
+            groups.setdefault(label, []).append(term)
         if not groups:
             return df.withColumn(out_col, F.lit(None).cast("string")).where(F.lit(False))
         hits = []
@@ -79,7 +79,7 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
                    & ~F.regexp_like(after, F.lit(word)))
         grams = grams.where(edge_ok)
     matched = (grams.select("_row", F.col("_grams.sub").alias("term"))
-               .join(pairs.where(F.length("term") > 0), "term")
+               .join(pairs.distinct().where(F.length("term") > 0), "term")
                .select("_row", F.col("label").alias(out_col)).distinct())
     return keyed.join(matched, "_row").drop("_row", "_text")
 
@@ -91,10 +91,10 @@ def literal_counts(df: DataFrame, keys: list[str], text: str, literals: DataFram
     Returns ``keys``, ``out_col`` and ``n`` for every (row, literal) with
     ``n > 0``.  Rows of ``df`` must be unique on ``keys``.
     """
-    lits = literals.select(F.col(literal_col).alias("lit")).where(F.col("lit").isNotNull()).distinct()
+    lits = literals.select(F.col(literal_col).alias("lit")).where(F.col("lit").isNotNull())
     rows = collect_bounded(lits, INLINE_TERMS_LIMIT)
     if rows is not None:
-        words = sorted(r.lit for r in rows if r.lit)
+        words = sorted({r.lit for r in rows if r.lit})
         if not words:
             return df.select(*keys, F.lit(None).cast("string").alias(out_col),
                              F.lit(0).cast("long").alias("n")).where(F.lit(False))
@@ -105,6 +105,7 @@ def literal_counts(df: DataFrame, keys: list[str], text: str, literals: DataFram
                   .select(*keys, f"_h.{out_col}", "_h.n"))
     # Long literal list: find every hit position by an equi-join, then take
     # hits greedily from the left, skipping those overlapping the last taken.
+    lits = lits.distinct()
     lengths = _term_lengths(lits, "lit")
     grams = _substrings(df.select(*keys, text), text, lengths)
     hits = (grams.select(*keys, F.col("_grams.pos").alias("pos"), F.col("_grams.sub").alias("lit"))

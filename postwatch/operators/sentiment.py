@@ -88,7 +88,7 @@ def _prepare_sql(text_col: str) -> str:
 SCORE_TEXT = "_score_text"
 
 
-def sentiment_pipeline(text_col: str = SCORE_TEXT, max_iter: int = 100, reg_param: float = 0.05) -> Pipeline:
+def sentiment_pipeline(text_col: str = SCORE_TEXT, max_iter: int = 50, reg_param: float = 0.05) -> Pipeline:
     """Clean + tokenize (SQL), count vocabulary terms, multinomial logistic
     regression; prediction 0, 1, 2 is negative, neutral, positive."""
     return Pipeline(stages=[
@@ -102,7 +102,7 @@ def sentiment_pipeline(text_col: str = SCORE_TEXT, max_iter: int = 100, reg_para
 
 
 def fit_sentiment(rows: DataFrame, text: str = "clean_text", label: str = "sentiment",
-                  max_iter: int = 100, reg_param: float = 0.05) -> PipelineModel:
+                  max_iter: int = 50, reg_param: float = 0.05) -> PipelineModel:
     """Fit on every given row (no hold-out); labels as :func:`label_value`."""
     data = rows.select(F.col(text).alias(SCORE_TEXT), (label_value(label) + 1).alias("_label"))
     data = data.persist()

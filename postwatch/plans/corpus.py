@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postwatch.functions.text import clean_text as clean, clean_tokens
 from postwatch.operators import sentiment as S
-from postwatch.operators.common import ordered_index
+from postwatch.operators.common import bounded_index
 from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import tag
 from postwatch.plans import inputs
@@ -96,7 +96,8 @@ def full_grid(entities: DataFrame, counts: DataFrame) -> DataFrame:
                         .alias("_order", "sentiment"))
     filled = (grid.join(counts, ["entity", "sentiment"], "left")
                   .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))
-    ranked = ordered_index(filled, [F.col("entity").asc(), F.col("_order").asc()], "position")
+    # tracked entities x three classes: bounded by the parameter table
+    ranked = bounded_index(filled, [F.col("entity").asc(), F.col("_order").asc()], "position")
     return ranked.select("entity", "sentiment",
                          F.concat("entity", F.lit("_"), "sentiment").alias("label"), "n", "position")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from postwatch import schemas
 from postwatch.functions.messages import (cast_count, decode_value, envelope_items, parse_post,
                                           unpack_envelopes as unpack, unpack_snapshots as unpack_snaps)
-from postwatch.functions.text import count_literal
 from postwatch.operators import audits, capture
+from postwatch.operators.aggregates import finish_tallies, mention_tallies
 from postwatch.operators.common import INLINE_TERMS_LIMIT, collect_bounded, ordered_index
 from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import relevant
@@ -185,38 +185,11 @@ def corrupt_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return audits.quarantine_reasons(msgs).select("topic", "partition", "offset", "reason")
 
 
-def mention_tallies(elements: DataFrame, names: list[str]) -> DataFrame:
-    """Per name: elements tagged with it, its occurrences in their lines,
-    and its occurrences in all lines.  One streaming-safe aggregation."""
-    line = F.coalesce(F.col("line"), F.lit(""))
-    per_name = F.array(*[F.struct(
-        F.lit(n).alias("entity"),
-        (F.col("ID") == F.lit(n)).cast("long").alias("own"),
-        F.when(F.col("ID") == F.lit(n), count_literal(line, n)).otherwise(F.lit(0)).alias("occ"),
-        count_literal(line, n).alias("scan")) for n in names])
-    return (elements.select(F.explode(per_name).alias("_m"))
-                    .groupBy("_m.entity")
-                    .agg(F.coalesce(F.sum("_m.own"), F.lit(0)).alias("posts"),
-                         F.coalesce(F.sum("_m.occ"), F.lit(0)).alias("occurrences"),
-                         F.coalesce(F.sum("_m.scan"), F.lit(0)).alias("scanned")))
-
-
 def tracked_names(spark: SparkSession, base: str) -> list[str]:
-    rows = collect_bounded(inputs.entities(spark, base).select("entity").distinct(), INLINE_TERMS_LIMIT)
+    rows = collect_bounded(inputs.entities(spark, base).select("entity"), INLINE_TERMS_LIMIT)
     if rows is None:
         raise ValueError("too many tracked entities for the running counter")
-    return sorted(r.entity for r in rows if r.entity is not None)
-
-
-def finish_tallies(tallies: DataFrame, names: list[str]) -> DataFrame:
-    spark = tallies.sparkSession
-    all_names = spark.createDataFrame([(n,) for n in names], "entity string")
-    return (all_names.join(tallies, "entity", "left")
-                     .select("entity",
-                             F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
-                             F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
-                             (F.coalesce("posts", F.lit(0)) + F.coalesce("scanned", F.lit(0)))
-                             .cast("long").alias("wire_count")))
+    return sorted({r.entity for r in rows if r.entity is not None})
 
 
 def line_envelope_elements(spark: SparkSession, base: str) -> DataFrame:

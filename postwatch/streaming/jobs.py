@@ -22,7 +22,8 @@ from postwatch.operators import sentiment as S
 from postwatch.operators.common import ordered_index, top_k_per_group
 from postwatch.operators.posts import distinct_fetches, relevant, tag
 from postwatch.plans import corpus, inputs
-from postwatch.plans.feeds import finish_tallies, mention_tallies, tracked_names
+from postwatch.operators.aggregates import finish_tallies, mention_tallies
+from postwatch.plans.feeds import tracked_names
 from postwatch.sources import sinks
 from postwatch.sources.tables import rename_posts, stream_table
 from postwatch.sources.topics import read_topic

@@ -41,14 +41,31 @@ def start(df: DataFrame, checkpoint: str, output_mode: str = "append",
           trigger: dict | None = None, path: str | None = None, fmt: str = "parquet",
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           name: str | None = None) -> StreamingQuery:
-    """Start ``df`` as a streaming query to a file sink or a batch writer."""
+    """Start ``df`` as a streaming query to a file sink or a batch writer.
+
+    A drain (``availableNow``) skips the empty micro-batches Spark would
+    otherwise run only to advance the watermark: the drained queries emit
+    in complete, update or row-level append mode, where those batches
+    change nothing.
+    """
+    trigger = trigger or DRAIN_TRIGGER
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or DRAIN_TRIGGER))
+    writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
     if foreach_batch is not None:
-        return writer.foreachBatch(foreach_batch).start()
-    return writer.format(fmt).option("path", path).start()
+        writer = writer.foreachBatch(foreach_batch)
+    else:
+        writer = writer.format(fmt).option("path", path)
+    conf = df.sparkSession.conf
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(key, "true")
+    if trigger.get("availableNow"):
+        conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, before)
 
 
 def drain(*queries: StreamingQuery) -> None:
