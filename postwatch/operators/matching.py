@@ -43,12 +43,14 @@ def _term_lengths(terms: DataFrame, term_col: str) -> list[int]:
 
 def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "entity",
               term_col: str = "term", out_col: str = "entity",
-              whole_word: bool = False) -> DataFrame:
+              whole_word: bool = False, as_array: bool = False) -> DataFrame:
     """Rows of ``df`` with one ``out_col`` per label whose term occurs in ``text``.
 
     ``terms`` maps labels to substrings; a label with several terms tags a
     row once.  Rows that no term hits are dropped.  With ``whole_word`` a
     hit must not have a letter, digit or underscore right before or after.
+    With ``as_array`` every row is kept once and ``out_col`` holds the
+    sorted array of its labels (empty when nothing hits).
     """
     pairs = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term"))
     rows = collect_bounded(pairs, INLINE_TERMS_LIMIT)
@@ -66,7 +68,8 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
                 c = contains_word(text, F.lit(w)) if whole_word else text.contains(F.lit(w))
                 cond = c if cond is None else (cond | c)
             hits.append(F.when(cond, F.lit(label)))
-        return df.withColumn(out_col, F.explode(F.array_compact(F.array(*hits))))
+        labels = F.array_compact(F.array(*hits))
+        return df.withColumn(out_col, labels if as_array else F.explode(labels))
     # Long term list: exact substring equi-join.
     keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", text)
     lengths = _term_lengths(pairs, "term")
@@ -81,6 +84,10 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
     matched = (grams.select("_row", F.col("_grams.sub").alias("term"))
                .join(pairs.distinct().where(F.length("term") > 0), "term")
                .select("_row", F.col("label").alias(out_col)).distinct())
+    if as_array:
+        per_row = matched.groupBy("_row").agg(F.array_sort(F.collect_list(out_col)).alias(out_col))
+        return (keyed.join(per_row, "_row", "left").drop("_row", "_text")
+                     .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>"))))
     return keyed.join(matched, "_row").drop("_row", "_text")
 
 

@@ -72,6 +72,12 @@ def tag(df: DataFrame, entities: DataFrame, line: str = "line") -> DataFrame:
     return tag_terms(df, F.lower(F.col(line)), entities, "entity", "term", "entity")
 
 
+def tag_array(df: DataFrame, entities: DataFrame, line: str = "line",
+              out_col: str = "entities") -> DataFrame:
+    """Every row once, with the sorted array of entities its line names."""
+    return tag_terms(df, F.lower(F.col(line)), entities, "entity", "term", out_col, as_array=True)
+
+
 def tag_whole_words(df: DataFrame, entities: DataFrame, line: str = "line") -> DataFrame:
     """Like :func:`tag`, but a term must not touch a letter, digit or '_'."""
     return tag_terms(df, F.lower(F.col(line)), entities, "entity", "term", "entity",

@@ -16,7 +16,7 @@ from postwatch.functions.text import clean_text as clean, clean_tokens
 from postwatch.operators import sentiment as S
 from postwatch.operators.common import bounded_index
 from postwatch.operators.matching import tag_terms
-from postwatch.operators.posts import tag
+from postwatch.operators.posts import tag_array
 from postwatch.plans import inputs
 from postwatch.session import job_folder
 from postwatch.sources.tables import read_table
@@ -144,14 +144,14 @@ def evaluate_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
 def scored_tagged_posts(spark: SparkSession, base: str) -> DataFrame:
     """Tagged posts with the sentiment of their line, each line scored once.
 
-    Tags are gathered per post before scoring, so a post naming two
-    entities is classified once and both tags get its label.
+    Each post carries the array of its tags through scoring, so a post
+    naming two entities is classified once and both tags get its label,
+    with no shuffle of the text.
     """
     model = sentiment_model(spark, base)
     posts = inputs.posts(spark, base).select("post_id", "ts", "line")
-    tags = tag(posts, inputs.entities(spark, base))
-    per_post = tags.groupBy("post_id", "ts", "line").agg(F.collect_list("entity").alias("_entities"))
-    scored = S.predict(model, per_post, "line")
+    per_post = tag_array(posts, inputs.entities(spark, base), out_col="_entities")
+    scored = S.predict(model, per_post.where(F.size("_entities") > 0), "line")
     return scored.select("post_id", "ts", F.explode("_entities").alias("entity"), "sentiment")
 
 

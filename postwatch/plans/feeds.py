@@ -163,8 +163,7 @@ def keyword_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     lines = decoded(spark, base, schemas.LINE_TOPIC).select("topic", "partition", "offset", "text")
     kws = inputs.keywords(spark, base)
     pairs = kws.select(F.col("keyword").alias("label"), F.lower("keyword").alias("term"))
-    hits = tag_terms(lines, F.lower(F.col("text")), pairs, "label", "term", "keyword")
-    per_msg = hits.groupBy("topic", "partition", "offset").agg(F.collect_list("keyword").alias("ks"))
+    per_msg = tag_terms(lines, F.lower(F.col("text")), pairs, "label", "term", "ks", as_array=True)
     counted = (per_msg.select(F.explode("ks").alias("keyword"), (F.size("ks") == 1).alias("alone"))
                       .groupBy("keyword")
                       .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("alone"), 1)).alias("only")))

@@ -20,7 +20,7 @@ from postwatch.operators import aggregates as agg
 from postwatch.operators import capture
 from postwatch.operators import sentiment as S
 from postwatch.operators.common import ordered_index, top_k_per_group
-from postwatch.operators.posts import distinct_fetches, relevant, tag
+from postwatch.operators.posts import distinct_fetches, relevant, tag, tag_array
 from postwatch.plans import corpus, inputs
 from postwatch.operators.aggregates import finish_tallies, mention_tallies
 from postwatch.plans.feeds import tracked_names
@@ -146,10 +146,10 @@ def run_stream_sentiment(spark: SparkSession, base: str, folders: StreamFolders
     model = S.load_model(_saved_model_path(spark, base))
     entities = inputs.entities(spark, base)
     msgs = decoded_lines(read_topic(spark, base, schemas.LINE_TOPIC, streaming=True, watermark=WATERMARK))
-    lines = msgs.select("topic", "partition", "offset", "line")
-    mentions_anyone = relevant(lines, entities.select(F.col("term").alias("keyword")))
-    scored = S.predict(model, mentions_anyone, "line")
-    counts = tag(scored, entities).groupBy("entity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    lines = tag_array(msgs.select("topic", "partition", "offset", "line"), entities, out_col="_entities")
+    scored = S.predict(model, lines.where(F.size("_entities") > 0), "line")
+    counts = (scored.select(F.explode("_entities").alias("entity"), "sentiment")
+                    .groupBy("entity", "sentiment").agg(F.count(F.lit(1)).alias("n")))
     q = start(counts, f.checkpoint(), "complete", trigger, foreach_batch=_complete_writer(f.output()))
     drain(q)
     return spark.read.parquet(f.output())

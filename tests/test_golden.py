@@ -109,8 +109,12 @@ def test_long_term_lists_take_the_join_path(spark, monkeypatch):
     inline = sorted(tuple(r) for r in tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
     lits = spark.createDataFrame([("aa",), ("ada",)], "l string")
     inline_counts = sorted(tuple(r) for r in literal_counts(rows, ["id"], "t", lits, "l").collect())
+    arrays = sorted((r.id, tuple(r.entity)) for r in tag_terms(rows, F.col("t"), terms, as_array=True).collect())
     monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
     joined = sorted(tuple(r) for r in m.tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
+    joined_arrays = sorted((r.id, tuple(r.entity))
+                           for r in m.tag_terms(rows, F.col("t"), terms, as_array=True).collect())
+    assert arrays == joined_arrays == [(1, ("Ada", "Penn")), (2, ()), (3, ("Aa", "Ada"))]
     joined_counts = sorted(tuple(r) for r in m.literal_counts(rows, ["id"], "t", lits, "l").collect())
     assert inline == joined == [(1, "Ada"), (1, "Penn"), (3, "Aa"), (3, "Ada")]
     assert inline_counts == joined_counts == [(1, "ada", 1), (3, "aa", 2), (3, "ada", 1)]
