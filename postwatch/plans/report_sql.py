@@ -230,3 +230,23 @@ SELECT entity, CAST(rank AS INTEGER) AS rank, token, n FROM (
         GROUP BY ALL))
 WHERE rank <= 20
 """
+
+DOMAIN_ENGAGEMENT = POSTS_AND_TAGS + f"""
+SELECT {DOMAIN} AS domain, count(*) AS posts, CAST(sum(upvotes) AS BIGINT) AS upvotes,
+       CAST(sum(comments) AS BIGINT) AS comments
+FROM tagged GROUP BY ALL
+"""
+
+SUBREDDIT_MENTION_TREND = POSTS_AND_TAGS + """
+, daily AS (SELECT subreddit, entity, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS posts
+            FROM tagged GROUP BY ALL),
+bounds AS (SELECT subreddit, entity, min(day) AS first, max(day) AS last FROM daily GROUP BY ALL),
+span AS (SELECT subreddit, entity, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM bounds),
+filled AS (SELECT s.subreddit, s.entity, s.day, coalesce(d.posts, 0) AS posts
+           FROM span s LEFT JOIN daily d USING (subreddit, entity, day))
+SELECT subreddit, entity, day, CAST(posts AS BIGINT) AS posts,
+       sum(posts) OVER (PARTITION BY subreddit, entity ORDER BY day
+                        RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM filled
+"""

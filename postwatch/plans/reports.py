@@ -294,3 +294,39 @@ def distinct_link_domains(spark: SparkSession, base: str) -> DataFrame:
     view = "postwatch_submission_urls"
     inputs.submissions(spark, base).select("url").createOrReplaceTempView(view)
     return spark.sql(f"SELECT url, extract_domain(url) AS domain FROM (SELECT DISTINCT url FROM {view})")
+
+
+def domain_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Per linked domain of tagged posts: tagged rows, upvotes and comments.
+
+    Ranks sites by the attention their links draw in posts about the
+    tracked people, not only by how often they are linked.  A post tagged
+    with two entities counts for each tag; the null domain is a group.
+    """
+    tagged = agg.with_domain(inputs.tagged_posts(spark, base))
+    return (tagged.groupBy("domain")
+                  .agg(F.count(F.lit(1)).alias("posts"),
+                       F.coalesce(F.sum("upvotes"), F.lit(0)).cast("long").alias("upvotes"),
+                       F.coalesce(F.sum("comments"), F.lit(0)).cast("long").alias("comments")))
+
+
+def subreddit_mention_trend(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Daily tagged posts per (subreddit, entity) with a trailing average.
+
+    Every calendar day from the pair's first to its last tagged day is
+    listed (quiet days count 0); ``avg_7d`` averages the day and the six
+    before it within that span.  Counts are aggregated per day first, so
+    the window sees one row per pair and day.
+    """
+    tagged = inputs.tagged_posts(spark, base)
+    daily = (tagged.groupBy("subreddit", "entity", F.to_date("ts").alias("day"))
+                   .agg(F.count(F.lit(1)).alias("posts")))
+    span = (daily.groupBy("subreddit", "entity").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+                 .select("subreddit", "entity",
+                         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("day")))
+    filled = (span.join(daily, ["subreddit", "entity", "day"], "left")
+                  .withColumn("posts", F.coalesce("posts", F.lit(0)).cast("long")))
+    w = (Window.partitionBy("subreddit", "entity").orderBy(F.col("day").cast("timestamp").cast("long"))
+               .rangeBetween(-(days - 1) * 86400, 0))
+    return filled.select("subreddit", "entity", "day", "posts",
+                         (F.sum("posts").over(w) / F.lit(float(days))).alias("avg_7d"))

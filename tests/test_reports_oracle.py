@@ -41,6 +41,8 @@ CASES = [
     (reports.domain_by_subreddit, sql.DOMAIN_BY_SUBREDDIT),
     (reports.author_activity, sql.AUTHOR_ACTIVITY),
     (reports.entity_term_frequencies, sql.ENTITY_TERM_FREQUENCIES),
+    (reports.domain_engagement, sql.DOMAIN_ENGAGEMENT),
+    (reports.subreddit_mention_trend, sql.SUBREDDIT_MENTION_TREND),
 ]
 
 
