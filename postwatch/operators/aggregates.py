@@ -169,26 +169,39 @@ def daily_engagement(tagged: DataFrame) -> DataFrame:
                        F.coalesce(F.sum("comments"), F.lit(0)).cast("long").alias("comments")))
 
 
-def cooccurrence(tagged: DataFrame, key: str = "post_id") -> DataFrame:
+def cooccurrence(tag_arrays: DataFrame, tags: str = "entities") -> DataFrame:
     """Posts tagged with both entities of each unordered pair.
 
-    A self-join on the post key pairs each post's own tags only; a post has
-    at most as many tags as there are tracked entities, so no group of all
-    pairs is ever built.
+    Each post carries the sorted array of its own tags; pairs are formed
+    inside that array, which is bounded by the tracked-entity list, so no
+    join and no pairing across posts is needed.
     """
-    a = tagged.select(key, F.col("entity").alias("entity_a"))
-    b = tagged.select(key, F.col("entity").alias("entity_b"))
-    return (a.join(b, key).where(F.col("entity_a") < F.col("entity_b"))
-             .groupBy("entity_a", "entity_b").agg(F.count(F.lit(1)).alias("n")))
-
-
-def subreddit_share(posts: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Tagged posts per (subreddit, entity) and their share of the subreddit."""
-    per_sub = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("subreddit_posts"))
-    n = tagged.groupBy("subreddit", "entity").agg(F.count(F.lit(1)).alias("n"))
-    return (n.join(per_sub, "subreddit")
-             .select("subreddit", "entity", "n", "subreddit_posts",
-                     (F.col("n") / F.col("subreddit_posts")).alias("share")))
+    pairs = F.expr(
+        f"flatten(transform(sequence(0, size({tags}) - 1), "
+        f"i -> transform(slice({tags}, i + 2, size({tags})), "
+        f"b -> named_struct('entity_a', {tags}[i], 'entity_b', b))))")
+    return (tag_arrays.where(F.size(tags) >= 2)
+                      .select(F.explode(pairs).alias("_p"))
+                      .groupBy("_p.entity_a", "_p.entity_b").agg(F.count(F.lit(1)).alias("n")))
+
+
+def subreddit_share(tag_arrays: DataFrame, tags: str = "entities") -> DataFrame:
+    """Tagged posts per (subreddit, entity) and their share of the subreddit.
+
+    One pass over the posts: each post is exploded into its tags (an
+    untagged post into one null tag), counted per (subreddit, tag) with its
+    first row marking the post, and the per-subreddit post count is then a
+    sum over those few aggregated rows.
+    """
+    exploded = tag_arrays.select("subreddit", F.posexplode_outer(tags).alias("_pos", "entity"))
+    counts = (exploded.groupBy("subreddit", "entity")
+                      .agg(F.count(F.lit(1)).alias("n"),
+                           F.count(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, 1)).alias("_posts")))
+    per_sub = Window.partitionBy("subreddit")
+    return (counts.withColumn("subreddit_posts", F.sum("_posts").over(per_sub))
+                  .where(F.col("entity").isNotNull())
+                  .select("subreddit", "entity", "n", "subreddit_posts",
+                          (F.col("n") / F.col("subreddit_posts")).alias("share")))
 
 
 def position_label(entity: Column, sentiment: Column) -> Column:

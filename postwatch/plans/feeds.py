@@ -122,9 +122,9 @@ def domain_share(spark: SparkSession, base: str) -> DataFrame:
     offset), and only its items are summed.
     """
     snaps = _non_empty_snapshots(decoded(spark, base, schemas.DOMAIN_SNAPSHOT_TOPIC))
-    newest = snaps.agg(F.max(F.struct("timestamp", "partition", "offset")).alias("m")).select("m.*")
-    latest = snaps.join(newest, ["timestamp", "partition", "offset"], "left_semi")
-    items = unpack_snaps(latest)
+    latest = snaps.agg(F.max_by(F.struct("topic", "partition", "offset", "text"),
+                                F.struct("timestamp", "partition", "offset")).alias("m")).select("m.*")
+    items = unpack_snaps(latest.where(F.col("text").isNotNull()))
     return items.groupBy("domain").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
 
 

@@ -19,7 +19,7 @@ from postwatch.operators import aggregates as agg
 from postwatch.operators.common import top_k_per_group
 from postwatch.operators.matching import literal_counts
 from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, filter_listing as listing,
-                                       merge_feeds as union_feeds, relevant, tag_whole_words)
+                                       merge_feeds as union_feeds, relevant, tag_array, tag_whole_words)
 from postwatch.plans import inputs
 from postwatch.sources.tables import read_posts as read_landed_posts
 
@@ -178,14 +178,14 @@ def top_posts_per_subreddit_day(spark: SparkSession, base: str, k: int = 10) ->
 
 def entity_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Posts tagged with both entities of a pair."""
-    return agg.cooccurrence(inputs.tagged_posts(spark, base).select("post_id", "entity"))
+    posts = inputs.posts(spark, base).select("post_id", "line")
+    return agg.cooccurrence(tag_array(posts, inputs.entities(spark, base)))
 
 
 def subreddit_entity_share(spark: SparkSession, base: str) -> DataFrame:
     """Where each entity is discussed, and its share of each subreddit."""
-    posts = inputs.posts(spark, base)
-    tagged = inputs.tagged_posts(spark, base)
-    return agg.subreddit_share(posts, tagged)
+    posts = inputs.posts(spark, base).select("post_id", "subreddit", "line")
+    return agg.subreddit_share(tag_array(posts, inputs.entities(spark, base)))
 
 
 def late_row_audit(spark: SparkSession, base: str, max_lag_seconds: int = 3600) -> DataFrame:
