@@ -36,15 +36,18 @@ def late_messages(messages: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     fewer) chunk rows, and each message combines the carry with a running
     maximum inside its own chunk.
     """
-    keyed = messages.select("topic", "partition", "offset", "timestamp",
-                            F.floor(F.col("offset") / chunk).alias("_chunk"))
-    chunk_max = keyed.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_cmax"))
+    keyed = (messages.select("topic", "partition", "offset", "timestamp",
+                             F.floor(F.col("offset") / chunk).alias("_chunk"))
+                     .repartition("topic", "partition", "_chunk"))
+    in_chunk = Window.partitionBy("topic", "partition", "_chunk")
+    running = (keyed.withColumn("_inner", F.max("timestamp").over(
+                        in_chunk.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)))
+                    .withColumn("_cmax", F.max("timestamp").over(in_chunk)))
+    chunks = running.select("topic", "partition", "_chunk", "_cmax").dropDuplicates(
+        ["topic", "partition", "_chunk"])
     carry_w = (Window.partitionBy("topic", "partition").orderBy("_chunk")
                      .rowsBetween(Window.unboundedPreceding, -1))
-    carry = chunk_max.select("topic", "partition", "_chunk", F.max("_cmax").over(carry_w).alias("_carry"))
-    inner_w = (Window.partitionBy("topic", "partition", "_chunk").orderBy("offset")
-                     .rowsBetween(Window.unboundedPreceding, -1))
-    running = keyed.withColumn("_inner", F.max("timestamp").over(inner_w))
+    carry = chunks.select("topic", "partition", "_chunk", F.max("_cmax").over(carry_w).alias("_carry"))
     prior = (running.join(carry, ["topic", "partition", "_chunk"])
                     .withColumn("_prior", F.greatest("_inner", "_carry")))
     lag_us = F.unix_micros("_prior") - F.unix_micros("timestamp")
