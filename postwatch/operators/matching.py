@@ -70,10 +70,12 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
             hits.append(F.when(cond, F.lit(label)))
         labels = F.array_compact(F.array(*hits))
         return df.withColumn(out_col, labels if as_array else F.explode(labels))
-    # Long term list: exact substring equi-join.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", text)
+    # Long term list: exact substring equi-join on the distinct texts, then
+    # back to the rows by the text itself, so nothing depends on row ids.
+    keyed = df.withColumn("_text", text)
+    texts = keyed.select("_text").where(F.col("_text").isNotNull()).distinct()
     lengths = _term_lengths(pairs, "term")
-    grams = _substrings(keyed.select("_row", "_text"), "_text", lengths)
+    grams = _substrings(texts, "_text", lengths)
     if whole_word:
         before = F.expr("substring(_text, _grams.pos - 1, 1)")
         after = F.expr("substring(_text, _grams.pos + _grams.len, 1)")
@@ -81,14 +83,14 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
         edge_ok = (((F.col("_grams.pos") == 1) | ~F.regexp_like(before, F.lit(word)))
                    & ~F.regexp_like(after, F.lit(word)))
         grams = grams.where(edge_ok)
-    matched = (grams.select("_row", F.col("_grams.sub").alias("term"))
+    matched = (grams.select("_text", F.col("_grams.sub").alias("term"))
                .join(pairs.distinct().where(F.length("term") > 0), "term")
-               .select("_row", F.col("label").alias(out_col)).distinct())
+               .select("_text", F.col("label").alias(out_col)).distinct())
     if as_array:
-        per_row = matched.groupBy("_row").agg(F.array_sort(F.collect_list(out_col)).alias(out_col))
-        return (keyed.join(per_row, "_row", "left").drop("_row", "_text")
+        per_text = matched.groupBy("_text").agg(F.array_sort(F.collect_list(out_col)).alias(out_col))
+        return (keyed.join(per_text, "_text", "left").drop("_text")
                      .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>"))))
-    return keyed.join(matched, "_row").drop("_row", "_text")
+    return keyed.join(matched, "_text").drop("_text")
 
 
 def literal_counts(df: DataFrame, keys: list[str], text: str, literals: DataFrame,

@@ -171,3 +171,11 @@ def test_ordered_index_spans_partitions(spark):
     df = spark.range(0, 1000).repartition(7).withColumn("k", (F.col("id") * 7919) % 1000)
     got = [(r.k, r.position) for r in ordered_index(df, [F.col("k")]).collect()]
     assert sorted(got) == [(k, k + 1) for k in range(1000)]
+
+
+def test_whole_word_join_path_matches_inline(spark, posts, entities, monkeypatch):
+    import postwatch.operators.matching as m
+    inline = sorted(tuple(r) for r in tag_whole_words(posts, entities).select("post_id", "entity").collect())
+    monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
+    joined = sorted(tuple(r) for r in tag_whole_words(posts, entities).select("post_id", "entity").collect())
+    assert inline == joined and (3, "Ada") not in joined
