@@ -29,7 +29,7 @@ def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
     non-overlapping, case-sensitive count of its name in those rows' lines;
     ``wire_count`` is ``posts`` plus the count of its name in the lines of
     all tagged rows of any entity (a line tagged twice is scanned twice),
-    which is the figure the original counter reported.  ``key`` identifies a
+    which is the figure the live counter reports.  ``key`` identifies a
     tagged row together with its ``entity``.  Entities never tagged get
     zeros.
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the corpus reports (DuckDB dialect), over the landed
+"""Expected results of the corpus reports stated in SQL (DuckDB dialect), over the landed
 tables registered as views under their own names."""
 
 from postwatch.plans.report_sql import CLEANED

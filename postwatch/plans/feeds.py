@@ -197,6 +197,6 @@ def line_envelope_elements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mention_counter(spark: SparkSession, base: str) -> DataFrame:
-    """The original counter's figures from the line envelopes."""
+    """The live counter's figures from the line envelopes."""
     names = tracked_names(spark, base)
     return finish_tallies(mention_tallies(line_envelope_elements(spark, base), names), names)

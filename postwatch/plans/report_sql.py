@@ -1,4 +1,4 @@
-"""Reference SQL for the post reports, for checking them on another engine.
+"""Expected results of the post reports stated in SQL, for checking them on another engine.
 
 Each constant states what one report returns in plain SQL over the landed
 tables registered as views under their own names (submissions,

@@ -33,7 +33,7 @@ def _names(spark, base):
 
 def mention_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per entity: tagged posts, case-sensitive name occurrences in them,
-    and the original counter's wire figure."""
+    and the live counter's wire figure."""
     tagged = inputs.tagged_posts(spark, base).select("post_id", "entity", "line")
     return agg.mention_counts(tagged, _names(spark, base), ["post_id"])
 

@@ -177,7 +177,7 @@ def run_live_sentiment_job(spark: SparkSession, base: str, folders: StreamFolder
 
 def run_mention_counter_job(spark: SparkSession, base: str, folders: StreamFolders | None = None,
                             trigger: dict | None = None) -> DataFrame:
-    """The original counter over the line envelopes, kept across restarts."""
+    """The live mention counter over the line envelopes, kept across restarts."""
     f = _folders(spark, "mention-counter", folders)
     names = tracked_names(spark, base)
     msgs = read_topic(spark, base, schemas.LINE_ENVELOPE_TOPIC, streaming=True, watermark=WATERMARK)

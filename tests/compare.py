@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and a DuckDB reference query."""
+"""Row comparison between a Spark result and a DuckDB statement of the expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Corpus reports against reference SQL; classifier laws and quality bars."""
+"""Corpus reports against their SQL statements; classifier laws and quality bars."""
 
 import os
 

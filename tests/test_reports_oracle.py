@@ -1,4 +1,4 @@
-"""Post reports agree with their reference SQL on two scales and the odd tables."""
+"""Post reports agree with their SQL statements on sf0.01 and the odd tables."""
 
 import os
 
