@@ -272,7 +272,8 @@ def run_write_snapshots(spark: SparkSession, base: str, folders: StreamFolders |
         sinks.write_batch_partition(stamped, out, batch_id)
     q = start(totals, f.checkpoint(), "complete", trigger, foreach_batch=write)
     drain(q)
-    return spark.read.parquet(out).select("batch_id", "emitted_at", "entity", "total_upvotes", "total_comments")
+    return spark.read.parquet(out).select(F.col("batch_id").cast("long").alias("batch_id"), "emitted_at",
+                                          "entity", "total_upvotes", "total_comments")
 
 
 def run_ingest_submissions(spark: SparkSession, base: str, folders: StreamFolders | None = None,
