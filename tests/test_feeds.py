@@ -158,3 +158,54 @@ def test_mention_counter(spark, base):
         wire = len(own) + sum(brute.count(l, n) for _, l in elems)
         want.append((n, len(own), occ, wire))
     assert spark_rows(feeds.mention_counter(spark, base)) == normalise(want)
+
+
+def test_unpack_snapshots(spark, base):
+    import json
+    want = []
+    for m in brute.messages(base, {"user_engagement_analysis_producer", "url_analysis_producer"}):
+        for i, raw in enumerate(brute.json_array(m["text"]) or []):
+            try:
+                o = json.loads(raw) if isinstance(raw, str) else None
+            except ValueError:
+                o = None
+            if not isinstance(o, dict):
+                continue
+            dom = m["topic"] == "url_analysis_producer"
+
+            def num(k):
+                v = o.get(k)
+                return None if v is None else int(v)
+            want.append((m["topic"], m["partition"], m["offset"], i, o.get("ID"),
+                         o.get("domain") if dom else None, num("count") if dom else None,
+                         None if dom else num("sum(upvotes)"), None if dom else num("sum(comments)")))
+    assert spark_rows(feeds.unpack_snapshots(spark, base)) == normalise(want)
+
+
+def test_snapshot_growth(spark, base):
+    import json
+    want = {}
+    for step, (m, arr) in enumerate(_snapshots(base, "user_engagement_analysis_producer"), start=1):
+        for raw in arr:
+            o = json.loads(raw)
+            if o.get("ID") is None:
+                continue
+            want[(step, o["ID"])] = (step, 6 * step, o["ID"], o.get("sum(upvotes)"), o.get("sum(comments)"))
+    assert spark_rows(feeds.snapshot_growth(spark, base)) == normalise(list(want.values()))
+
+
+def test_extractive_summaries(spark, base):
+    import regex
+    tok = regex.compile(r"[\p{L}\p{N}_]{2,}")
+    per = collections.defaultdict(list)
+    for m in brute.captured(base):
+        per[m["window_start"]].append(m)
+    want = []
+    for w, ms in per.items():
+        ms.sort(key=lambda x: (x["timestamp"], x["partition"], x["offset"]))
+        toks = [tok.findall(x["text"].lower()) for x in ms]
+        tf = collections.Counter(t for ts in toks for t in ts)
+        scored = [(-(sum(tf[t] for t in ts) / len(ts) if ts else 0.0), i) for i, ts in enumerate(toks)]
+        picked = sorted(i for _, i in sorted(scored)[:3])
+        want.append((w, len(ms), "\n".join(ms[i]["text"] for i in picked)))
+    assert spark_rows(feeds.extractive_summaries(spark, base)) == normalise(want)
