@@ -131,27 +131,37 @@ def interval_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return store_summaries(spark, base, summarizer=lead_lines())
 
 
-def merge_latest_posts(landed: DataFrame, path: str) -> None:
-    """Upsert landed fetches into the current-posts table at ``path``.
+CURRENT_COLUMNS = ["post_id", "ts", "subreddit", "author", "title", "text", "url", "upvotes", "comments",
+                   "retrieved_at"]
 
-    The newest fetch (greatest retrieved_at) of a post wins whatever order
-    batches arrive in; first_seen and the set of fetch times accumulate, so
-    applying a batch twice changes nothing.
+
+def merge_latest_posts(landed: DataFrame, path: str, buckets: int = 64) -> None:
+    """Upsert landed fetches into the current-posts table under ``path``.
+
+    Two tables, both bucketed by post_id: ``fetches`` holds each distinct
+    (post_id, retrieved_at) once, and ``current`` holds per post its newest
+    fetch, first_seen and n_fetches, recomputed with partial aggregates for
+    the touched buckets only.  The newest fetch wins whatever order batches
+    arrive in, and applying a batch twice changes nothing.
     """
-    rows = (rename_posts(landed).select(
-        "post_id", "ts", "subreddit", "author", "title", "text", "url", "upvotes", "comments",
-        "retrieved_at", F.col("retrieved_at").alias("first_seen"),
-        F.array("retrieved_at").alias("fetch_times")))
-    sinks.merge_into(rows, path, ["post_id"], [F.col("retrieved_at")],
-                     combine={"first_seen": F.min("first_seen"),
-                              "fetch_times": F.collect_list("fetch_times")},
-                     finish={"fetch_times": F.array_sort(F.array_distinct(F.flatten("fetch_times")))})
+    spark = landed.sparkSession
+    fetches_path, current_path = f"{path}/fetches", f"{path}/current"
+    rows = rename_posts(landed).select(*CURRENT_COLUMNS)
+    touched = sinks.merge_into(rows, fetches_path, ["post_id", "retrieved_at"], [],
+                               bucket_by=["post_id"], buckets=buckets)
+    fetches = spark.read.parquet(fetches_path).join(F.broadcast(touched), "_bucket", "left_semi")
+    newest = F.max_by(F.struct(*CURRENT_COLUMNS), "retrieved_at")
+    current = (fetches.groupBy("post_id")
+                      .agg(newest.alias("_n"), F.min("retrieved_at").alias("first_seen"),
+                           F.count(F.lit(1)).alias("n_fetches"))
+                      .select("_n.*", "first_seen", "n_fetches"))
+    sinks.rewrite_buckets(current, current_path, ["post_id"], buckets)
 
 
 def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
-    t = sinks.read_merged(spark, path)
-    return t.select("post_id", "ts", "subreddit", "author", "title", "text", "url", "upvotes", "comments",
-                    "retrieved_at", "first_seen", F.size("fetch_times").cast("long").alias("n_fetches"))
+    t = sinks.read_merged(spark, f"{path}/current")
+    return t.select(*CURRENT_COLUMNS[:-1], "retrieved_at", "first_seen",
+                    F.col("n_fetches").cast("long").alias("n_fetches"))
 
 
 def upsert_latest_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -56,41 +56,48 @@ def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     return any(st.getPath().getName().startswith(column + "=") for st in fs.listStatus(hpath))
 
 
+def _bucket(cols: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
 def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Column],
-               combine: dict[str, Column] | None = None, finish: dict[str, Column] | None = None,
-               buckets: int = 64) -> None:
+               bucket_by: list[str] | None = None, buckets: int = 64) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` keyed by ``key``.
 
-    The table is partitioned into ``buckets`` by a hash of the key; only
-    the buckets an update touches are read, merged and rewritten (dynamic
-    partition overwrite), so a batch costs what it changes, not the
-    table's size.  Per key the row that is greatest in ``newest`` wins, so
-    applying batches in any order, or twice, gives the same table.
-    ``combine`` replaces columns by an aggregate over all versions of a key
-    (for example the first time a key was seen); ``finish`` then rewrites
-    columns of the merged row.  The merged buckets are
-    checkpointed before the overwrite, which cuts their lineage from the
-    files being replaced.
+    The table is partitioned into ``buckets`` by a hash of ``bucket_by``
+    (default: the key); only buckets an update touches are read, merged and
+    rewritten (dynamic partition overwrite), so a batch costs what it
+    changes, not the table's size.  Per key the row greatest in ``newest``
+    wins, so applying batches in any order, or twice, gives the same table.
+    Updates are first cut to one row per key with a per-key limit that
+    Spark applies map-side, so a key repeated across a third of the input
+    never gathers in one task.  The merged buckets are checkpointed before
+    the overwrite, which cuts their lineage from the files being replaced.
+    Returns the touched bucket numbers.
     """
     spark = updates.sparkSession
-    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    bucket_by = bucket_by or key
+    order = [c.desc() for c in newest] or [F.lit(0)]
+    w = Window.partitionBy(*key).orderBy(*order)
+    upd = (updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+                  .withColumn("_bucket", _bucket(bucket_by, buckets)))
+    touched = upd.select("_bucket").distinct()
     rows = upd
     if has_partitions(spark, path, "_bucket"):
-        touched = upd.select("_bucket").distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
         rows = current.unionByName(upd, allowMissingColumns=True)
-    w = Window.partitionBy(*key).orderBy(*[c.desc() for c in newest])
-    ranked = rows.withColumn("_rn", F.row_number().over(w))
-    if combine:
-        wk = Window.partitionBy(*key)
-        for name, expr in combine.items():
-            ranked = ranked.withColumn(name, expr.over(wk))
-    merged = ranked.where(F.col("_rn") == 1).drop("_rn")
-    for name, expr in (finish or {}).items():
-        merged = merged.withColumn(name, expr)
-    merged = merged.checkpoint()
+    merged = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+                  .checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("_bucket").parquet(path))
+    return touched
+
+
+def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: int = 64) -> None:
+    """Replace the buckets ``rows`` fall in with ``rows`` (dynamic overwrite)."""
+    (rows.withColumn("_bucket", _bucket(bucket_by, buckets)).checkpoint()
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(path))
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

@@ -124,3 +124,21 @@ def test_components_on_a_chain(spark):
                                    (5, "d"), (10, "z"), (11, "z"), (12, "lonely")], "post_id long, key string")
     got = dict(connected_components(edges).collect())
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10, 12: 12}
+
+
+def test_upsert_with_a_hot_post(spark, scratch):
+    import datetime as dt
+    # made-up fetches: one post landed 600 times over 50 distinct fetch times, one other post once
+    base = dt.datetime(2026, 3, 1)
+    rows = [(7, base, "politics", "a", "t", "x", "u", False, i % 50, 1, base + dt.timedelta(minutes=i % 50))
+            for i in range(600)]
+    rows.append((8, base, "news", "b", "t2", "", "u2", True, 3, 0, base))
+    schema = ("post_id long, created_utc timestamp, subreddit string, author string, title string, "
+              "selftext string, url string, is_self boolean, score long, num_comments long, retrieved_at timestamp")
+    landed = spark.createDataFrame(rows, schema).repartition(6)
+    path = job_folder(spark, "upsert-hot")
+    publishing.merge_latest_posts(landed, path)
+    publishing.merge_latest_posts(landed.where("score < 10"), path)
+    got = {r.post_id: (r.upvotes, r.n_fetches, r.first_seen, r.retrieved_at)
+           for r in publishing.read_latest_posts(spark, path).collect()}
+    assert got == {7: (49, 50, base, base + dt.timedelta(minutes=49)), 8: (3, 1, base, base)}
