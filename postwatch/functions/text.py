@@ -93,3 +93,8 @@ def contains_word(text: Column, term: Column) -> Column:
     quoted = F.concat(F.lit("\\Q"), F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     pattern = F.concat(F.lit("(?<![\\p{L}\\p{N}_])"), quoted, F.lit("(?![\\p{L}\\p{N}_])"))
     return F.regexp_like(text, pattern)
+
+
+def utc_day(ts="ts") -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

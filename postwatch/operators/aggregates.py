@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import count_literal, extract_domain
+from postwatch.functions.text import count_literal, extract_domain, utc_day
 from postwatch.operators.common import INLINE_TERMS_LIMIT, bounded_index, collect_bounded, ordered_index
 from postwatch.operators.matching import literal_counts
 
@@ -163,7 +163,7 @@ def cumulative_series(tagged: DataFrame, metric: str, ts: str = "ts",
 
 def daily_engagement(tagged: DataFrame) -> DataFrame:
     """Per (entity, UTC day): tagged posts, upvotes and comments."""
-    return (tagged.groupBy("entity", F.to_date("ts").alias("day"))
+    return (tagged.groupBy("entity", utc_day("ts").alias("day"))
                   .agg(F.count(F.lit(1)).alias("posts"),
                        F.coalesce(F.sum("upvotes"), F.lit(0)).cast("long").alias("upvotes"),
                        F.coalesce(F.sum("comments"), F.lit(0)).cast("long").alias("comments")))

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import clean_text as clean, clean_tokens
+from postwatch.functions.text import clean_text as clean, clean_tokens, utc_day
 from postwatch.operators import sentiment as S
 from postwatch.operators.common import bounded_index
 from postwatch.operators.matching import tag_terms
@@ -164,7 +164,7 @@ def sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_by_entity_day(spark: SparkSession, base: str) -> DataFrame:
     """Tagged posts per entity, UTC day and predicted sentiment."""
     return (scored_tagged_posts(spark, base)
-            .groupBy("entity", F.to_date("ts").alias("day"), "sentiment")
+            .groupBy("entity", utc_day("ts").alias("day"), "sentiment")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

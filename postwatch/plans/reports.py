@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.messages import encode_post
-from postwatch.functions.text import capitalised_names, clean_tokens, extract_domain
+from postwatch.functions.text import capitalised_names, clean_tokens, extract_domain, utc_day
 from postwatch.operators import aggregates as agg
 from postwatch.operators.common import top_k_per_group
 from postwatch.operators.matching import literal_counts
@@ -170,7 +170,7 @@ def top_posts_per_entity(spark: SparkSession, base: str, k: int = 3) -> DataFram
 
 def top_posts_per_subreddit_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The day's top-k listing of every subreddit."""
-    posts = inputs.posts(spark, base).withColumn("day", F.to_date("ts"))
+    posts = inputs.posts(spark, base).withColumn("day", utc_day("ts"))
     top = top_k_per_group(posts, ["subreddit", "day"],
                           [F.col("upvotes").desc(), F.col("post_id").asc()], k)
     return top.select("subreddit", "day", F.col("rank").cast("int"), "post_id", "upvotes")
@@ -245,7 +245,7 @@ def approx_distinct_authors(spark: SparkSession, base: str, rsd: float = 0.01) -
     """Estimated distinct authors per entity and day (HyperLogLog++)."""
     tagged = inputs.tagged_posts(spark, base, extra=("author",))
     author = F.when(_known_author(), F.col("author"))
-    return (tagged.groupBy("entity", F.to_date("ts").alias("day"))
+    return (tagged.groupBy("entity", utc_day("ts").alias("day"))
                   .agg(F.approx_count_distinct(author, rsd).cast("double").alias("authors")))
 
 
@@ -319,14 +319,14 @@ def subreddit_mention_trend(spark: SparkSession, base: str, days: int = 7) -> Da
     the window sees one row per pair and day.
     """
     tagged = inputs.tagged_posts(spark, base)
-    daily = (tagged.groupBy("subreddit", "entity", F.to_date("ts").alias("day"))
+    daily = (tagged.groupBy("subreddit", "entity", utc_day("ts").alias("day"))
                    .agg(F.count(F.lit(1)).alias("posts")))
     span = (daily.groupBy("subreddit", "entity").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
                  .select("subreddit", "entity",
                          F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("day")))
     filled = (span.join(daily, ["subreddit", "entity", "day"], "left")
                   .withColumn("posts", F.coalesce("posts", F.lit(0)).cast("long")))
-    w = (Window.partitionBy("subreddit", "entity").orderBy(F.col("day").cast("timestamp").cast("long"))
-               .rangeBetween(-(days - 1) * 86400, 0))
+    w = (Window.partitionBy("subreddit", "entity").orderBy(F.unix_date("day"))
+               .rangeBetween(-(days - 1), 0))
     return filled.select("subreddit", "entity", "day", "posts",
                          (F.sum("posts").over(w) / F.lit(float(days))).alias("avg_7d"))

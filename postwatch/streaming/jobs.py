@@ -132,10 +132,17 @@ def run_stream_mentions(spark: SparkSession, base: str, folders: StreamFolders |
     return spark.read.parquet(f.output())
 
 
+_model_paths: dict[tuple, str] = {}
+
+
 def _saved_model_path(spark: SparkSession, base: str) -> str:
-    path = StreamFolders.fresh(spark, "sentiment-model").output("model")
-    S.save_model(corpus.sentiment_model(spark, base), path)
-    return path
+    """The classifier for ``base``, saved once per session to shared storage."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    if key not in _model_paths:
+        path = StreamFolders.fresh(spark, "sentiment-model").output("model")
+        S.save_model(corpus.sentiment_model(spark, base), path)
+        _model_paths[key] = path
+    return _model_paths[key]
 
 
 def run_stream_sentiment(spark: SparkSession, base: str, folders: StreamFolders | None = None,
