@@ -44,6 +44,24 @@ def latest_posts(submissions: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return rename_posts(newest_fetches(submissions)).select(*POST_COLUMNS, *extra)
 
 
+def listing_posts(submissions: DataFrame, subreddit: str = "all",
+                  as_of: dt.datetime | str | None = None, period: str = "1 day") -> DataFrame:
+    """Posts whose newest fetch is in a day listing, with the listing's
+    filter pushed into the scan.
+
+    The listing tests the newest fetch's values, so it cannot simply run
+    before deduplication.  Instead the pushed-down filter picks candidate
+    posts (any fetch in the listing); all fetches of those posts are kept
+    by a semi-join, reduced to the newest, and tested again.  A post whose
+    newest fetch matches always has a matching fetch, so nothing is lost,
+    and the deduplication only touches candidates.
+    """
+    raw = rename_posts(submissions)
+    candidates = filter_listing(raw, subreddit, as_of, period).select("post_id")
+    fetches = submissions.join(candidates, "post_id", "left_semi")
+    return filter_listing(latest_posts(fetches), subreddit, as_of, period)
+
+
 def with_line(posts: DataFrame) -> DataFrame:
     """Adds ``line``: title and body joined by one space."""
     return posts.withColumn("line", compose_line("title", "text"))

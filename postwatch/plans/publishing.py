@@ -17,7 +17,7 @@ from postwatch.functions.messages import encode_post
 from postwatch.operators import capture
 from postwatch.operators.clusters import repost_clusters as find_clusters
 from postwatch.operators.common import top_k_per_group
-from postwatch.operators.posts import filter_listing, latest_posts, tag, with_line
+from postwatch.operators.posts import latest_posts, listing_posts, tag, with_line
 from postwatch.operators.summaries import summarize_windows as summarize
 from postwatch.plans import feeds, inputs
 from postwatch.session import job_folder
@@ -61,7 +61,7 @@ def top_post_publish(spark: SparkSession, base: str, subreddit: str = "politics"
                      as_of: dt.datetime = LISTING_AS_OF, k: int = 10) -> DataFrame:
     """The day's k highest-scored posts of one subreddit, each published as
     a JSON post message; selection happens before any tagging."""
-    listing = filter_listing(inputs.posts(spark, base), subreddit, as_of, "1 day")
+    listing = listing_posts(inputs.submissions(spark, base), subreddit, as_of, "1 day")
     top = listing.orderBy(F.col("upvotes").desc(), F.col("post_id").asc()).limit(k)
     ranked = top_k_per_group(top.withColumn("_all", F.lit(0)), ["_all"],
                              [F.col("upvotes").desc(), F.col("post_id").asc()], k)

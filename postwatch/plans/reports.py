@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.messages import encode_post
-from postwatch.functions.text import capitalised_names, clean_tokens, extract_domain, utc_day
+from postwatch.functions.text import clean_tokens, extract_domain, utc_day
 from postwatch.operators import aggregates as agg
 from postwatch.operators.common import top_k_per_group
 from postwatch.operators.matching import literal_counts
-from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, filter_listing as listing,
+from postwatch.operators.names import extract_names
+from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, listing_posts,
                                        merge_feeds as union_feeds, relevant, tag_array, tag_whole_words)
 from postwatch.plans import inputs
 from postwatch.sources.tables import read_posts as read_landed_posts
@@ -92,7 +93,7 @@ def project_posts(spark: SparkSession, base: str) -> DataFrame:
 def filter_listing(spark: SparkSession, base: str, subreddit: str = "politics",
                    as_of: dt.datetime = LISTING_AS_OF, period: str = "1 day") -> DataFrame:
     """Posts of one subreddit from the day before ``as_of``."""
-    return listing(inputs.posts(spark, base), subreddit, as_of, period).select(*POST_COLUMNS)
+    return listing_posts(inputs.submissions(spark, base), subreddit, as_of, period).select(*POST_COLUMNS)
 
 
 def filter_relevant(spark: SparkSession, base: str) -> DataFrame:
@@ -142,8 +143,7 @@ def extract_domain_report(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_entities(spark: SparkSession, base: str) -> DataFrame:
     """Capitalised names in each post's line, lower-cased, in order."""
-    posts = inputs.posts(spark, base).select("post_id", "line")
-    return posts.select("post_id", F.posexplode(capitalised_names("line")).alias("pos", "name"))
+    return extract_names(inputs.posts(spark, base).select("post_id", "line"), "post_id", "line")
 
 
 def encode_posts(spark: SparkSession, base: str) -> DataFrame:
