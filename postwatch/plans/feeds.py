@@ -129,9 +129,15 @@ def domain_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def relevant_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Line messages containing a relevance keyword, each once."""
-    lines = decoded(spark, base, schemas.LINE_TOPIC).withColumnRenamed("text", "line")
-    return relevant(lines, inputs.keywords(spark, base))
+    """Line messages containing a relevance keyword, each once.
+
+    Landed copies of a message are identical, so the keyword filter runs
+    before deduplication and only relevant lines are shuffled.
+    """
+    raw = read_log_topic(spark, base, schemas.LINE_TOPIC, dedupe=False)
+    lines = raw.withColumn("line", decode_value("value"))
+    kept = relevant(lines, inputs.keywords(spark, base))
+    return kept.dropDuplicates(["topic", "partition", "offset"])
 
 
 def captured_lines(spark: SparkSession, base: str, capture_s: int = 120, pause_s: int = 30) -> DataFrame:

@@ -31,7 +31,7 @@ def dedupe_messages(df: DataFrame, watermark: str | None = "7 days") -> DataFram
 def read_topic(spark: SparkSession, base: str, topic: str | list[str],
                starting_offsets: str = "earliest", streaming: bool = False,
                transport: str = "files", bootstrap_servers: str | None = None,
-               watermark: str | None = "7 days") -> DataFrame:
+               watermark: str | None = "7 days", dedupe: bool = True) -> DataFrame:
     """Messages of one topic (or several), once each.
 
     ``starting_offsets`` is ``earliest`` (the whole log) or ``latest`` (only
@@ -61,7 +61,7 @@ def read_topic(spark: SparkSession, base: str, topic: str | list[str],
                 .drop("_end"))
     elif starting_offsets != "earliest":
         raise ValueError("starting_offsets is 'earliest' or 'latest'")
-    return dedupe_messages(df, watermark)
+    return dedupe_messages(df, watermark) if dedupe else df
 
 
 def write_topic(df: DataFrame, path: str | None = None, topic: str | None = None,
