@@ -142,10 +142,12 @@ def cumulative_series(tagged: DataFrame, metric: str, ts: str = "ts",
     entity starts at its first step and is carried through steps where it
     has no posts.
     """
+    # per (entity, bucket) sums are small; materialise them once for the
+    # three uses below
     per_bucket = (tagged.groupBy("entity", F.window(ts, bucket).start.alias("bucket_start"))
                         .agg(F.coalesce(F.sum(metric), F.lit(0)).alias("_sum"))
-                        .persist())
-    steps = number_buckets(per_bucket.select("bucket_start")).persist()
+                        .checkpoint())
+    steps = number_buckets(per_bucket.select("bucket_start"))
     sums = per_bucket.join(steps, "bucket_start")
     last_step = steps.count()  # steps are numbered 1..count
     firsts = (sums.groupBy("entity").agg(F.min("step").alias("_first"))
