@@ -352,3 +352,31 @@ def run_hot_post_tagging_job(spark: SparkSession, base: str, folders: StreamFold
     drain(q)
     return spark.read.parquet(rows_path).select("topic", "partition", "offset", "entity", "title", "text",
                                                 "url", "upvotes", "comments")
+
+
+def run_read_topic(spark: SparkSession, base: str, topic: str = schemas.LINE_TOPIC,
+                   starting_offsets: str = "earliest", folders: StreamFolders | None = None,
+                   trigger: dict | None = None) -> DataFrame:
+    """Subscribe to one topic and land its messages once each.
+
+    The checkpoint records the processed offsets, so a restarted run
+    continues after them; ``latest`` skips what the log held at the first
+    start.
+    """
+    f = _folders(spark, "read-topic", folders)
+    msgs = read_topic(spark, base, topic, starting_offsets, streaming=True, watermark=WATERMARK)
+    q = start(msgs.select("topic", "partition", "offset", "timestamp", "key", "value"), f.checkpoint(),
+              "append", trigger, path=f.output())
+    drain(q)
+    return spark.read.parquet(f.output())
+
+
+def run_read_posts(spark: SparkSession, base: str, since: dt.datetime | None = None,
+                   folders: StreamFolders | None = None, trigger: dict | None = None) -> DataFrame:
+    """The landed submission feed as a file stream, from ``since`` on."""
+    from postwatch.sources.tables import read_posts
+    f = _folders(spark, "read-posts", folders)
+    q = start(read_posts(spark, base, since, streaming=True), f.checkpoint(), "append", trigger,
+              path=f.output())
+    drain(q)
+    return spark.read.parquet(f.output())

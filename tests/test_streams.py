@@ -159,3 +159,22 @@ def test_stream_sentiment_matches_batch_model(spark, base):
 def test_capture_stream_equals_batch(spark, base):
     got = jobs.run_capture_windows(spark, base)
     assert spark_rows(got) == spark_rows(feeds.capture_windows(spark, base))
+
+
+def test_topic_stream_resumes_after_a_stop(spark, base):
+    folders = StreamFolders.fresh(spark, "topic-resume")
+    first = jobs.run_read_topic(spark, base, folders=folders)
+    again = jobs.run_read_topic(spark, base, folders=folders)
+    batch = feeds.read_topic(spark, base)
+    assert spark_rows(first) == spark_rows(again) == spark_rows(batch)
+
+
+def test_latest_offsets_skip_the_existing_log(spark, base):
+    assert jobs.run_read_topic(spark, base, starting_offsets="latest").count() == 0
+
+
+def test_post_stream_equals_batch(spark, base):
+    since = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
+    from postwatch.plans import reports
+    got = jobs.run_read_posts(spark, base, since)
+    assert spark_rows(got) == spark_rows(reports.read_posts(spark, base, since))
