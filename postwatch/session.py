@@ -42,6 +42,10 @@ def build_session(master: str | None = None, app_name: str = "postwatch",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local"):
+        # one machine: listing many partition folders from the driver is
+        # faster than a distributed listing job
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

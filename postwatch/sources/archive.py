@@ -39,13 +39,20 @@ def window_id(start: str = "window_start"):
     return F.unix_seconds(F.col(start))
 
 
+def _by_window(df: DataFrame) -> DataFrame:
+    """One writer per window (a window's rows land in one file), spread
+    over several tasks per core: a task that writes hundreds of window
+    folders one after another is the slow part of these writes."""
+    n = df.sparkSession.sparkContext.defaultParallelism * 4
+    return df.repartition(n, "window_id")
+
+
 def write_text_archive(captured: DataFrame, path: str) -> None:
     """Append each captured line to its window's folder; a window written
     again is replaced as a whole."""
     rows = captured.select("window_start", "topic", "partition", "offset", "timestamp", "line",
                            window_id().alias("window_id"))
-    # one writer per window: a window's lines land in one file
-    (rows.repartition("window_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_window(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**_JSON).partitionBy("window_id").json(path))
 
 
@@ -74,8 +81,8 @@ def stored_windows(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_summaries(records: DataFrame, path: str) -> None:
     """Store (window_start, text, summary) records, one folder per window."""
-    (records.select("window_start", "text", "summary", window_id().alias("window_id"))
-            .repartition("window_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_window(records.select("window_start", "text", "summary", window_id().alias("window_id")))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .options(**_JSON).partitionBy("window_id").json(path))
 
 
