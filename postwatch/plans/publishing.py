@@ -164,10 +164,14 @@ def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
                     F.col("n_fetches").cast("long").alias("n_fetches"))
 
 
-def upsert_latest_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every landed fetch into a stored current-posts table."""
+def upsert_latest_posts(spark: SparkSession, base: str, buckets: int = 64) -> DataFrame:
+    """Merge every landed fetch into a stored current-posts table.
+
+    ``buckets`` fixes the table's hash layout at creation; pick about one
+    bucket per gigabyte of current posts.
+    """
     path = job_folder(spark, "latest-posts")
-    merge_latest_posts(inputs.submissions(spark, base), path)
+    merge_latest_posts(inputs.submissions(spark, base), path, buckets)
     return read_latest_posts(spark, path)
 
 

@@ -86,7 +86,12 @@ def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Colum
     if has_partitions(spark, path, "_bucket"):
         current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
         rows = current.unionByName(upd, allowMissingColumns=True)
-    merged = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    # One shuffle by bucket: the per-key window below is partitioned by
+    # (bucket, key), which that shuffle already satisfies, and each bucket
+    # is then written by a single task.  At most two rows meet per key.
+    by_bucket = Window.partitionBy("_bucket", *key).orderBy(*order)
+    merged = (rows.repartition("_bucket")
+                  .withColumn("_rn", F.row_number().over(by_bucket)).where(F.col("_rn") == 1).drop("_rn")
                   .checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("_bucket").parquet(path))
@@ -95,7 +100,7 @@ def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Colum
 
 def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: int = 64) -> None:
     """Replace the buckets ``rows`` fall in with ``rows`` (dynamic overwrite)."""
-    (rows.withColumn("_bucket", _bucket(bucket_by, buckets)).checkpoint()
+    (rows.withColumn("_bucket", _bucket(bucket_by, buckets)).repartition("_bucket").checkpoint()
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(path))
 

@@ -230,15 +230,16 @@ def run_hourly_mention_windows(spark: SparkSession, base: str, folders: StreamFo
     out = f.output()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # one row per entity and hour: a small table, a few buckets
         sinks.merge_into(batch.withColumn("_batch", F.lit(batch_id)), out,
-                         ["entity", "window_start"], [F.col("_batch")])
+                         ["entity", "window_start"], [F.col("_batch")], buckets=16)
     q = start(counts, f.checkpoint(), "update", trigger, foreach_batch=write)
     drain(q)
     return sinks.read_merged(spark, out).select("entity", "window_start", "n")
 
 
 def run_engagement_leaderboard(spark: SparkSession, base: str, folders: StreamFolders | None = None,
-                               trigger: dict | None = None, k: int = 5) -> DataFrame:
+                               trigger: dict | None = None, k: int = 5, buckets: int = 64) -> DataFrame:
     """Each subreddit's current top posts by score on the landed stream.
 
     State keyed by post_id keeps each post's newest fetch; after every
@@ -253,13 +254,14 @@ def run_engagement_leaderboard(spark: SparkSession, base: str, folders: StreamFo
     posts_path, board_path = f.output("posts"), f.output("leaderboard")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_into(batch, posts_path, ["post_id"], [F.col("retrieved_at")])
+        sinks.merge_into(batch, posts_path, ["post_id"], [F.col("retrieved_at")], buckets=buckets)
         touched = batch.select("subreddit").distinct()
         table = sinks.read_merged(spark, posts_path).join(touched, "subreddit", "left_semi")
         board = top_k_per_group(table, ["subreddit"], [F.col("score").desc(), F.col("post_id").asc()], k)
         sinks.merge_into(board.select("subreddit", F.col("rank").cast("int"), "post_id", "score")
                               .withColumn("_batch", F.lit(batch_id)),
-                         board_path, ["subreddit", "rank"], [F.col("_batch")])
+                         board_path, ["subreddit", "rank"], [F.col("_batch")], bucket_by=["subreddit"],
+                         buckets=8)
     q = start(current, f.checkpoint(), "update", trigger, foreach_batch=write)
     drain(q)
     return sinks.read_merged(spark, board_path).select("subreddit", "rank", "post_id", "score")
