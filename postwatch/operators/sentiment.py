@@ -122,9 +122,15 @@ def predict(model: PipelineModel, df: DataFrame, text: str = "text", out: str =
     return scored.select(*cols, label_name(F.col("_prediction")).alias(out))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Model, preprocessing and vocabulary into one folder."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Model, preprocessing and vocabulary into one folder.
+
+    An existing folder is only replaced when ``overwrite`` is asked for.
+    """
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:

@@ -119,7 +119,7 @@ def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
 def save_load_model(spark: SparkSession, base: str) -> DataFrame:
     """Predictions before saving and after reloading in a fresh session."""
     model = sentiment_model(spark, base)
-    path = job_folder(spark, "sentiment-model")
+    path = job_folder(spark, "sentiment-model") + "/model"
     S.save_model(model, path)
     fresh = spark.newSession()
     loaded = S.load_model(path, fresh)
