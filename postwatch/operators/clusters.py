@@ -34,16 +34,26 @@ def repost_keys(posts: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, node: str = "post_id", key: str = "key",
                          max_rounds: int = 500) -> DataFrame:
-    """(node, component) with component = least node of its component."""
+    """(node, component) with component = least node of its component.
+
+    Each round moves labels across one key (node -> key -> node) and then
+    jumps each label to its own label's label, which lies in the same
+    component and is never larger; the jump shortens long chains of links
+    geometrically instead of one link per round.
+    """
     edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("pl"))
-        new = (labels.join(proposed, "n", "left")
-                     .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                             (F.col("pl") < F.col("label")).alias("_moved"))
-                     .checkpoint())
+        stepped = labels.join(proposed, "n", "left").select(
+            "n", F.col("label").alias("_old"), F.least("label", F.coalesce("pl", "label")).alias("label"))
+        parents = stepped.select(F.col("n").alias("label"), F.col("label").alias("_jump"))
+        new = (stepped.join(parents, "label", "left")
+                      .select("n", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                      .withColumn("_moved", F.col("label") < F.col("_old"))
+                      .drop("_old")
+                      .checkpoint())
         moved = new.where(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")
         if moved == 0:

@@ -142,3 +142,11 @@ def test_upsert_with_a_hot_post(spark, scratch):
     got = {r.post_id: (r.upvotes, r.n_fetches, r.first_seen, r.retrieved_at)
            for r in publishing.read_latest_posts(spark, path).collect()}
     assert got == {7: (49, 50, base, base + dt.timedelta(minutes=49)), 8: (3, 1, base, base)}
+
+
+def test_components_on_a_long_chain(spark):
+    # a made-up chain of 200 posts, each linked to the next through its own key
+    rows = [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(199)]
+    edges = spark.createDataFrame(rows, "post_id long, key string")
+    got = {r.post_id: r.component for r in connected_components(edges).collect()}
+    assert set(got.values()) == {0} and len(got) == 200
