@@ -179,3 +179,23 @@ def test_whole_word_join_path_matches_inline(spark, posts, entities, monkeypatch
     monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
     joined = sorted(tuple(r) for r in tag_whole_words(posts, entities).select("post_id", "entity").collect())
     assert inline == joined and (3, "Ada") not in joined
+
+
+def test_hot_post_copies_count_once(spark, entities):
+    # made-up landings: post 1 landed 900 times (300 fetch times, each three
+    # copies); its newest fetch no longer names Bob
+    schema = ("post_id long, created_utc timestamp, subreddit string, title string, selftext string, "
+              "url string, score long, num_comments long, retrieved_at timestamp")
+    rows = []
+    for i in range(300):
+        body = "Bob too" if i < 299 else "[removed]"
+        for _ in range(3):
+            rows.append((1, at(0), "politics", "Ada news", body, "https://a.example/x", i, i // 2,
+                         at(1) + dt.timedelta(minutes=i)))
+    rows.append((2, at(2), "other", "Bob only", "", None, 5, 1, at(3)))
+    landed = spark.createDataFrame(rows, schema).repartition(7)
+    posts = with_line(latest_posts(landed))
+    tagged = tag(posts, entities)
+    assert sorted((r.entity, r.post_id) for r in tagged.collect()) == [("Ada", 1), ("Bob", 2)]
+    totals = {r.entity: (r.total_upvotes, r.total_comments) for r in agg.engagement_totals(tagged).collect()}
+    assert totals == {"Ada": (299, 149), "Bob": (5, 1)}
