@@ -92,11 +92,31 @@ def run_stream_engagement(spark: SparkSession, base: str, folders: StreamFolders
 
 
 def run_stream_domains(spark: SparkSession, base: str, folders: StreamFolders | None = None,
-                       trigger: dict | None = None) -> DataFrame:
-    """All-time link counts per entity and domain, re-emitted in full."""
+                       trigger: dict | None = None, output_mode: str = "complete",
+                       buckets: int = 64) -> DataFrame:
+    """All-time link counts per entity and domain.
+
+    ``complete`` re-emits the whole table after each trigger.  For large
+    streams, where the number of linked domains keeps growing, ``update``
+    emits only the counts a trigger changed and merges them into a table
+    bucketed by (entity, domain), so each trigger writes what changed.
+    """
     f = _folders(spark, "stream-domains", folders)
     msgs = read_topic(spark, base, schemas.POST_ENVELOPE_TOPIC, streaming=True, watermark=WATERMARK)
     counts = post_envelope_elements(msgs).groupBy("entity", "domain").agg(F.count(F.lit(1)).alias("n"))
+    if output_mode == "update":
+        out = f.output("domains-table")
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            # the null domain is a group of its own; key on (is null, value)
+            keyed = (batch.withColumn("_batch", F.lit(batch_id))
+                          .withColumn("_no_domain", F.col("domain").isNull())
+                          .withColumn("_domain_key", F.coalesce(F.col("domain"), F.lit(""))))
+            sinks.merge_into(keyed, out, ["entity", "_no_domain", "_domain_key"], [F.col("_batch")],
+                             buckets=buckets)
+        q = start(counts, f.checkpoint("domains-update"), "update", trigger, foreach_batch=merge)
+        drain(q)
+        return sinks.read_merged(spark, out).select("entity", "domain", "n")
     q = start(counts, f.checkpoint("domains"), "complete", trigger,
               foreach_batch=_complete_writer(f.output("domains")))
     drain(q)

@@ -178,3 +178,11 @@ def test_post_stream_equals_batch(spark, base):
     from postwatch.plans import reports
     got = jobs.run_read_posts(spark, base, since)
     assert spark_rows(got) == spark_rows(reports.read_posts(spark, base, since))
+
+
+def test_domain_stream_update_mode_equals_complete(spark, base):
+    complete = spark_rows(jobs.run_stream_domains(spark, base))
+    folders = StreamFolders.fresh(spark, "domains-update")
+    update = spark_rows(jobs.run_stream_domains(spark, base, folders, output_mode="update", buckets=8))
+    again = spark_rows(jobs.run_stream_domains(spark, base, folders, output_mode="update", buckets=8))
+    assert update == complete == again
