@@ -110,8 +110,12 @@ def lead_lines(n: int = 2):
     It takes the place of a chat model where none can be reached; any
     function from prompt text to summary text can be passed instead.
     """
+    # Runs on the executors: it captures only plain values, so workers
+    # need nothing from this package to run it.
+    marker = capture.PROMPT_MARKER + "\n"
+
     def summarize_prompt(prompt: str) -> str:
-        body = prompt.split(capture.PROMPT_MARKER + "\n", 1)[-1]
+        body = prompt.split(marker, 1)[-1]
         return "\n".join(body.splitlines()[:n])
     return summarize_prompt
 

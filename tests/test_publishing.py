@@ -150,3 +150,10 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "post_id long, key string")
     got = {r.post_id: r.component for r in connected_components(edges).collect()}
     assert set(got.values()) == {0} and len(got) == 200
+
+
+def test_stand_in_summarizer_is_self_contained():
+    # functions run in mapInPandas must not need this package on the workers
+    fn = publishing.lead_lines(2)
+    assert not set(fn.__code__.co_names) & {"capture", "postwatch", "publishing"}
+    assert fn("intro\nParagraphs to summarise\na\nb\nc\n") == "a\nb"
