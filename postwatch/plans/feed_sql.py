@@ -5,6 +5,8 @@ the offset audit; the raw line topic needs UTF-8 repair that plain SQL
 does not offer, so its reports are checked by other means.
 """
 
+from postwatch.plans.report_sql import utc_wall_time
+
 
 def _messages(topic: str) -> str:
     return f"""
@@ -141,3 +143,6 @@ SELECT n.entity,
             + coalesce(sum({_literal_count('i.line', 'n.entity')}), 0) AS BIGINT) AS wire_count
 FROM names n LEFT JOIN items i ON true GROUP BY n.entity
 """
+
+# Timestamps come back as plain UTC values, as Spark returns them.
+SNAPSHOT_STEPS = utc_wall_time(SNAPSHOT_STEPS, ["timestamp"])

@@ -1,6 +1,6 @@
 """Expected results of the publishing jobs stated in SQL (DuckDB dialect)."""
 
-from postwatch.plans.report_sql import POSTS_AND_TAGS
+from postwatch.plans.report_sql import POSTS_AND_TAGS, utc_wall_time
 
 WRITE_TOPIC = POSTS_AND_TAGS + "SELECT post_id, encode(line) AS value FROM posts"
 
@@ -14,3 +14,6 @@ SELECT post_id, created_utc AS ts, subreddit, author, title, selftext AS text, u
        num_comments AS comments, retrieved_at, first_seen, n_fetches
 FROM ranked WHERE rn = 1
 """
+
+# Timestamps come back as plain UTC values, as Spark returns them.
+UPSERT_LATEST_POSTS = utc_wall_time(UPSERT_LATEST_POSTS, ["ts", "retrieved_at", "first_seen"])

@@ -26,6 +26,12 @@ names AS (SELECT DISTINCT entity FROM tracked_entities)
 DOMAIN = r"nullif(regexp_extract(url, 'https?://(?:www\.)?([^/]+)', 1), '')"
 
 
+def utc_wall_time(sql: str, columns: list[str]) -> str:
+    """Return ``columns`` as plain UTC timestamps, the form Spark returns."""
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql})"
+
+
 def _count(text: str, lit: str) -> str:
     return (f"CASE WHEN length({lit}) > 0 THEN (length(coalesce({text}, '')) - "
             f"length(replace(coalesce({text}, ''), {lit}, ''))) // length({lit}) ELSE 0 END")
@@ -250,3 +256,13 @@ SELECT subreddit, entity, day, CAST(posts AS BIGINT) AS posts,
                         RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
 FROM filled
 """
+
+# Timestamps come back as plain UTC values, as Spark returns them.
+UPVOTE_SERIES = utc_wall_time(UPVOTE_SERIES, ["bucket_start"])
+COMMENT_SERIES = utc_wall_time(COMMENT_SERIES, ["bucket_start"])
+DUPLICATE_POST_REPORT = utc_wall_time(DUPLICATE_POST_REPORT, ["first_retrieved", "last_retrieved"])
+FILTER_LISTING = utc_wall_time(FILTER_LISTING, ["ts"])
+LATE_ROW_AUDIT = utc_wall_time(LATE_ROW_AUDIT, ["retrieved_at", "created_utc"])
+PROJECT_POSTS = utc_wall_time(PROJECT_POSTS, ["ts"])
+READ_POSTS = utc_wall_time(READ_POSTS, ["ts", "retrieved_at"])
+TAG_POSTS = utc_wall_time(TAG_POSTS, ["ts"])

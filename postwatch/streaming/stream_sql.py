@@ -2,7 +2,7 @@
 dialect): a drained stream must equal these batch statements."""
 
 from postwatch.plans.feed_sql import _count, _elements
-from postwatch.plans.report_sql import DOMAIN
+from postwatch.plans.report_sql import DOMAIN, utc_wall_time
 
 FETCHES = """
 WITH fetches AS (SELECT DISTINCT ON (post_id, retrieved_at) * FROM submissions)
@@ -72,3 +72,9 @@ READ_TOPIC = """
 SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, key, value
 FROM feed_messages WHERE topic = 'reddit_producer'
 """
+
+# Timestamps come back as plain UTC values, as Spark returns them.
+HOURLY_MENTION_WINDOWS = utc_wall_time(HOURLY_MENTION_WINDOWS, ["window_start"])
+INGEST_SUBMISSIONS = utc_wall_time(INGEST_SUBMISSIONS, ["retrieved_at", "ts"])
+READ_TOPIC = utc_wall_time(READ_TOPIC, ["timestamp"])
+STREAM_TAGGED = utc_wall_time(STREAM_TAGGED, ["retrieved_at"])
