@@ -257,6 +257,13 @@ SELECT subreddit, entity, day, CAST(posts AS BIGINT) AS posts,
 FROM filled
 """
 
+APPROX_TOP_DOMAINS = POSTS_AND_TAGS + f"""
+, d AS (SELECT {DOMAIN} AS domain FROM tagged),
+c AS (SELECT domain, count(*) AS n FROM d WHERE domain IS NOT NULL GROUP BY domain)
+SELECT domain, n / (SELECT sum(n) FROM c) AS share FROM c
+WHERE n / (SELECT sum(n) FROM c) >= 0.01
+"""
+
 # Timestamps come back as plain UTC values, as Spark returns them.
 UPVOTE_SERIES = utc_wall_time(UPVOTE_SERIES, ["bucket_start"])
 COMMENT_SERIES = utc_wall_time(COMMENT_SERIES, ["bucket_start"])

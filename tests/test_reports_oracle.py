@@ -43,6 +43,7 @@ CASES = [
     (reports.entity_term_frequencies, sql.ENTITY_TERM_FREQUENCIES),
     (reports.domain_engagement, sql.DOMAIN_ENGAGEMENT),
     (reports.subreddit_mention_trend, sql.SUBREDDIT_MENTION_TREND),
+    (reports.approx_top_domains, sql.APPROX_TOP_DOMAINS),
 ]
 
 
