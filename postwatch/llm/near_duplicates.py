@@ -29,6 +29,7 @@ from postwatch.llm.text_batches import BY_SPACE, mix, shingles, slices, words
 
 SKETCH = 64  # retained hashes per document
 BLOCK_DOCS = 1024  # documents of a group that are compared in one task
+PACK_DOCS = 512  # documents of small groups that are compared together
 BLOCK_SHINGLES = 1 << 20  # and their distinct word runs
 
 _SIGNATURE = "struct<n:bigint,key:string,sketch:array<bigint>>"
@@ -56,33 +57,48 @@ def signature(size: int):
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two sets share."""
-    both = np.zeros((len(sets), len(sets)), np.float32)
+    """How many values each two sets share.
+
+    Values that few sets hold are counted pair by pair, the others by
+    products of matrices.
+    """
+    n, few = len(sets), 8
+    both = np.zeros((n, n), np.float32)
     value = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    _, column, count = np.unique(value, return_inverse=True, return_counts=True)
-    number = np.cumsum(count > 1) - 1
-    owner, column = owner[count[column] > 1], number[column[count[column] > 1]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    width = max(256, (1 << 22) // len(sets))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    order = np.argsort(value, kind="stable")
+    owner, value = np.repeat(np.arange(n), [len(x) for x in sets])[order], value[order]
+    starts = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1]))) if len(value) else np.zeros(0, np.int64)
+    count = np.diff(np.append(starts, len(value)))
+    column, each = np.repeat(np.arange(len(starts)), count), np.repeat(count, count)
+    rare, rare_column = owner[(each > 1) & (each <= few)], column[(each > 1) & (each <= few)]
+    for step in range(1, few):
+        same = rare_column[step:] == rare_column[:-step]
+        pairs = rare[:-step][same] * n + rare[step:][same]
+        both += np.bincount(pairs, minlength=n * n).reshape(n, n)
+    both += both.T
+    owner, column = owner[each > few], np.cumsum(count > few)[column[each > few]] - 1
+    width, last = max(256, (1 << 22) // n), int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, last, width):
         a, b = np.searchsorted(column, [first, first + width])
-        held = np.zeros((len(sets), width), np.float32)
+        held = np.zeros((n, min(width, last - first)), np.float32)
         held[owner[a:b], column[a:b] - first] = 1
         both += held @ held.T
     return both
 
 
+def likely(sketches: list[np.ndarray], sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs share so many retained values that they may be similar."""
+    enough = np.array([least_overlap(n, similarity) for n in sizes])
+    pairs = _shared(sketches) >= np.minimum(enough[:, None], enough[None, :])
+    np.fill_diagonal(pairs, False)
+    return pairs
+
+
 def linked(ids: np.ndarray, texts: pd.Series, size: int, similarity: float) -> list[tuple[int, int]]:
     """Links that join all similar texts of a group, one fewer than each
     component has members."""
     sets = [x for part in slices(pa.array(texts, pa.string())) for x in shingles(words(part, BY_SPACE), size)]
-    sketches = _shared([x[:SKETCH] for x in sets])
-    enough = np.array([least_overlap(len(x), similarity) for x in sets])
-    likely = sketches >= np.minimum(enough[:, None], enough[None, :])
-    np.fill_diagonal(likely, False)
-    worth = np.flatnonzero(likely.any(axis=1))
+    worth = np.flatnonzero(likely([x[:SKETCH] for x in sets], [len(x) for x in sets], similarity).any(axis=1))
     if not len(worth):
         return []
     length = np.array([len(sets[i]) for i in worth])
@@ -111,6 +127,22 @@ def _compared(members: DataFrame, texts: DataFrame, size: int, similarity: float
     return kept(members.join(texts, "id").groupBy("hub", "block", "minor").applyInPandas(compare, "a bigint, b bigint"))
 
 
+def _packed(small: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Small groups packed together, less documents without a likely partner.
+
+    Most lists join documents by chance.  Comparing sketches, many groups at
+    a time, leaves few documents whose full texts have to be read.
+    """
+    packs = max(1, -(-small.count() // PACK_DOCS))
+    packed = small.select("id", F.pmod(F.xxhash64("hub"), F.lit(packs)).alias("hub")).distinct().join(sketches, "id")
+
+    def promising(group: pd.DataFrame) -> pd.DataFrame:
+        pairs = likely([np.asarray(x) for x in group["sketch"]], group["n"].to_numpy(), similarity)
+        return group.loc[pairs.any(axis=1), ["id", "hub"]]
+
+    return kept(packed.groupBy("hub").applyInPandas(promising, "id bigint, hub bigint"))
+
+
 def _members(first: DataFrame, similarity: float) -> DataFrame:
     """(id, n, hub, blocks): each document with the hubs of its rare values."""
     values = first.select("id", "n", F.explode("sketch").alias("value"), F.size("sketch").alias("held"))
@@ -149,9 +181,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("id") == F.col("hub"), everywhere).otherwise(F.array(_block("id", "blocks")))
-    links = _compared(members.select("id", "hub", F.explode(blocks).alias("block"), F.lit(0).alias("minor")), texts, size, similarity)
-    groups = components(links)
     large = members.where("blocks > 1")
+    tasks = (_packed(members.where("blocks = 1"), first, similarity).select("id", "hub", F.lit(-1).alias("block"))
+             .union(large.select("id", "hub", F.explode(blocks).alias("block"))))
+    links = _compared(tasks.withColumn("minor", F.lit(0)), texts, size, similarity)
+    groups = components(links)
     if not large.isEmpty():
         links = links.union(_compared(_left_over(large, groups), texts, size, similarity))
         groups = components(links)
