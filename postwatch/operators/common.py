@@ -23,7 +23,7 @@ def collect_bounded(df: DataFrame, limit: int) -> list | None:
 
 
 def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
-                  start: int = 1) -> DataFrame:
+                  start: int = 1, kind: str = "int") -> DataFrame:
     """Number the rows of ``df`` consecutively in ``order`` without one task.
 
     A global ``row_number()`` moves every row into a single partition.  Here
@@ -49,7 +49,7 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
     offsets = offsets.fillna(0, ["_offset"])
     numbered = (sorted_rows.withColumn("_part", part).withColumn("_local", local)
                 .join(F.broadcast(offsets), "_part")
-                .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("int"))
+                .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast(kind))
                 .drop("_part", "_local", "_offset", "_mid"))
     return numbered
 
