@@ -102,7 +102,7 @@ def pack_conversations(turns: DataFrame) -> DataFrame:
                    F.coalesce("text", F.lit("")).alias("text"))
     written = stored(turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).cast(_TURNS).alias("turns"))
                      .select("conv_id", F.arrow_udf(write_conversation, _WRITTEN)("turns").alias("w")).select("conv_id", "w.*"), "conversations")
-    ranked = kept(ordered_index(written.select("conv_id", "keys", "ends"), [F.col("keys"), F.col("conv_id")], "rank", 0))
+    ranked = kept(ordered_index(written.select("conv_id", "keys", "ends"), [F.col("keys"), F.col("conv_id")], "rank", 0, "long"))
     paths = ranked.select("rank", F.posexplode("keys").alias("depth", "key"), "ends").select(
         "rank", "key", (F.expr("ends[depth] - if(depth = 0, 0, ends[greatest(depth - 1, 0)])")).alias("length"))
     owners = paths.groupBy("key").agg(F.min("rank").alias("owner"))

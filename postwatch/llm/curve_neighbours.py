@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.llm.storage import kept, stored, table
+from postwatch.operators.common import ordered_index
 
 CURVES = 16
 DIRECTIONS = 4  # dimensions of the space that a curve fills
-CURVE_BITS = 10  # cells along each of them, as a power of two
+CURVE_BITS = 15  # cells along each of them, as a power of two
 SLICES = 32  # parts of a curve; three of them are searched
 SLICE_ROWS = 64  # least rows of a slice
 PART_ROWS = 1 << 16  # rows of a slice that one task compares with its queries
@@ -83,21 +84,15 @@ def _place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(list(curve_places(_unit(batch)))) if len(batch) else pd.Series([], dtype=object)
 
 
-def _slices(places: DataFrame, n_slices: int) -> DataFrame:
-    """Add ``slice``: the part of its curve that each row lies in.
+def _slices(places: DataFrame, n: int, n_slices: int) -> DataFrame:
+    """Add ``slice``: the part of its curve that each of ``n`` rows lies in.
 
-    Rows are counted per stretch of the curve and per hash within it; the
-    running count of these groups places a row in a slice, so equal places,
-    however many, are dealt over slices too and no curve is sorted in one task.
+    All curves are sorted at once, range by range; rows in one place follow
+    each other in an order that differs from curve to curve.
     """
-    stretch = F.shiftright("place", DIRECTIONS * CURVE_BITS - 14)
-    cell = places.withColumn("cell", stretch * 1024 + F.pmod(F.xxhash64("vec_id"), F.lit(1024)))
-    counts = cell.groupBy("curve", "cell").count()
-    order = Window.partitionBy("curve").orderBy("cell")
-    total = F.sum("count").over(Window.partitionBy("curve"))
-    middle = F.sum("count").over(order) - F.col("count") / 2
-    return cell.join(counts.select("curve", "cell", F.floor(middle * n_slices / total).cast("int").alias("slice")),
-                     ["curve", "cell"]).drop("cell", "place")
+    order = [F.col("curve"), F.col("place"), F.xxhash64("vec_id", "curve"), F.col("vec_id")]
+    return (ordered_index(places, order, "at", 0, "long")
+            .withColumn("slice", F.floor(F.col("at") % n * n_slices / n).cast("int")).drop("at", "place"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -113,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     n_slices = int(max(1, min(SLICES, n // SLICE_ROWS)))
     parts = -(-n // (n_slices * PART_ROWS)) or 1
     place = F.pandas_udf(_place, "array<bigint>")("embedding")
-    sliced = kept(_slices(rows.select("vec_id", is_query.alias("asks"), F.posexplode(place).alias("curve", "place")), n_slices))
+    sliced = kept(_slices(rows.select("vec_id", is_query.alias("asks"), F.posexplode(place).alias("curve", "place")), max(n, 1), n_slices))
     part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")
     stands = sliced.select("vec_id", "curve", "slice", part.alias("part"), F.lit(False).alias("asks"))
     around = F.sequence(F.greatest(F.col("slice") - 1, F.lit(0)), F.least(F.col("slice") + 1, F.lit(n_slices - 1)))
