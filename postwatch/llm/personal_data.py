@@ -103,7 +103,7 @@ def _examples(n: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
     pick = lambda options: options[random.integers(len(options))]
     digits = lambda k: "".join(map(str, random.integers(0, 10, k)))
-    word = lambda: "".join(map(chr, random.integers(97, 123, random.integers(2, 9))))
+    word = lambda: "".join(map(chr, random.integers(97, 123, random.integers(2, 9) if random.random() < 0.93 else random.integers(9, 60))))
 
     def email():
         local = word() + pick(["", "." + word(), digits(2), "." + digits(2), "_" + word()])
@@ -135,9 +135,11 @@ def _examples(n: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
             text, tags = text + part + tail, tags + mark + [0] * len(tail)
         start = random.integers(0, WINDOW // 2)
         x[row], y[row] = _symbols(text)[start : start + WINDOW], tags[start : start + WINDOW]
-        if y[row, 0] and y[row, 0] % 2 == 0:  # a span that began before the window
-            cut = np.argmax(y[row] != y[row, 0]) or WINDOW
-            y[row, :cut] = 0 if cut < 6 else y[row, :cut]
+        if random.random() < 0.25:  # a text that ends within the window
+            end = random.integers(16, WINDOW)
+            while end and y[row, end]:
+                end -= 1
+            x[row, end:], y[row, end:] = 0, 0
     return x, y
 
 
