@@ -21,8 +21,7 @@ from postwatch.llm.toxicity import toxicity, train_chain
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject toxic documents, as judged by models of the labelled ones."""
-    labelled = docs.select("doc_id", "text").join(table(spark, folder, "labels"), "doc_id")
-    judged = docs.withColumn("_judged", toxicity(train_chain(labelled)))
+    judged = docs.withColumn("_judged", toxicity(train_chain(docs, table(spark, folder, "labels"))))
     return judged.where(~F.col("_judged.toxic.yes")).drop("_judged")
 
 

@@ -106,17 +106,19 @@ def _border(p: np.ndarray, yes: np.ndarray) -> float:
     return float((p[order[at]] + p[order[min(at + 1, len(p) - 1)]]) / 2)
 
 
-def train_chain(labelled: DataFrame, categories=CATEGORIES, most: int = TRAINING_ROWS) -> list[Link]:
+def train_chain(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, most: int = TRAINING_ROWS) -> list[Link]:
     """Fit one classifier per category on at most ``most`` labelled texts.
 
-    ``labelled`` holds doc_id, text and the label columns.  The rows are
-    those with the least hash of their id, so reruns agree.  A row counts
+    ``labels`` holds doc_id and the label columns.  The rows used are those
+    with the least hash of their id, so reruns agree; they are few enough to
+    be sent to the documents, which stay where they are.  A row counts
     for the categories whose label is not null; a category with fewer than
     ``FOLDS`` examples on either side is never answered with yes.
     """
     found = F.arrow_udf(_training_features, "array<int>")("text")
-    sample = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-              .select(found.alias("f"), *(F.col(c) for _, c, _ in categories)).toArrow())
+    chosen = (labels.select("doc_id", *(c for _, c, _ in categories)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", found.alias("f"), *(F.col(c) for _, c, _ in categories)).toArrow().sort_by("doc_id"))
     rows = [np.asarray(x.values) for x in sample["f"]]
     before = np.zeros((len(rows), 0))
     chain = []
@@ -166,12 +168,9 @@ def toxicity(chain: list[Link], text: str = "text"):
     return F.arrow_udf(judge, f"struct<{kind}>").asNondeterministic()(text)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "documents").select("doc_id", "text").join(table(spark, folder, "labels"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of each category, and whether it is toxic."""
-    chain = train_chain(labelled_documents(spark, folder))
-    return (table(spark, folder, "documents").select("doc_id", toxicity(chain).alias("t"))
+    docs = table(spark, folder, "documents")
+    chain = train_chain(docs, table(spark, folder, "labels"))
+    return (docs.select("doc_id", toxicity(chain).alias("t"))
             .select("doc_id", F.col("t.poor.p").alias("poor"), F.col("t.toxic.p").alias("toxicity"), F.col("t.toxic.yes").alias("toxic")))
