@@ -15,14 +15,13 @@ POST_COLUMNS = ["post_id", "ts", "subreddit", "title", "text", "url", "upvotes",
 FETCH_KEY = ["post_id", "retrieved_at"]
 
 
-def distinct_fetches(submissions: DataFrame, watermark: str | None = "7 days") -> DataFrame:
+def distinct_fetches(submissions: DataFrame, watermark: str | None = None) -> DataFrame:
     """One row per landed fetch: exact re-landings of (post_id, retrieved_at)
-    collapse; refetches stay.  On a stream, state expires with a watermark
-    on retrieved_at, which is part of the key."""
-    if submissions.isStreaming:
-        if watermark:
-            submissions = submissions.withWatermark("retrieved_at", watermark)
-        return submissions.dropDuplicates(FETCH_KEY)
+    collapse; refetches stay.  A stream remembers every key, so fetches count
+    however late they land; a ``watermark`` on retrieved_at lets that state
+    expire where lateness is known to be bounded."""
+    if submissions.isStreaming and watermark:
+        submissions = submissions.withWatermark("retrieved_at", watermark)
     return submissions.dropDuplicates(FETCH_KEY)
 
 

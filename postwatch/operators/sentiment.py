@@ -24,8 +24,8 @@ from postwatch.operators.common import ordered_index
 SENTIMENTS = ["negative", "neutral", "positive"]
 HEADER = ("clean_text", "sentiment")
 
-# Largest vocabulary a model keeps (every token of a realistic corpus).
-MAX_VOCABULARY = 1 << 24
+# The vocabulary keeps every token: this is the most that a vector can hold.
+MAX_VOCABULARY = (1 << 31) - 1
 
 
 def training_rows(corpus: DataFrame, text: str = "clean_text", label: str = "sentiment") -> DataFrame:

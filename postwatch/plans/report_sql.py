@@ -252,8 +252,8 @@ span AS (SELECT subreddit, entity, CAST(unnest(generate_series(first, last, INTE
 filled AS (SELECT s.subreddit, s.entity, s.day, coalesce(d.posts, 0) AS posts
            FROM span s LEFT JOIN daily d USING (subreddit, entity, day))
 SELECT subreddit, entity, day, CAST(posts AS BIGINT) AS posts,
-       sum(posts) OVER (PARTITION BY subreddit, entity ORDER BY day
-                        RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+       avg(posts) OVER (PARTITION BY subreddit, entity ORDER BY day
+                        RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS avg_7d
 FROM filled
 """
 

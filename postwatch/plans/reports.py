@@ -314,9 +314,10 @@ def subreddit_mention_trend(spark: SparkSession, base: str, days: int = 7) -> Da
     """Daily tagged posts per (subreddit, entity) with a trailing average.
 
     Every calendar day from the pair's first to its last tagged day is
-    listed (quiet days count 0); ``avg_7d`` averages the day and the six
-    before it within that span.  Counts are aggregated per day first, so
-    the window sees one row per pair and day.
+    listed (quiet days count 0); ``avg_7d`` averages the day and those of
+    the six before it that lie in that span, so a pair's first days are not
+    averaged with days before it began.  Counts are aggregated per day
+    first, so the window sees one row per pair and day.
     """
     tagged = inputs.tagged_posts(spark, base)
     daily = (tagged.groupBy("subreddit", "entity", utc_day("ts").alias("day"))
@@ -329,4 +330,4 @@ def subreddit_mention_trend(spark: SparkSession, base: str, days: int = 7) -> Da
     w = (Window.partitionBy("subreddit", "entity").orderBy(F.unix_date("day"))
                .rangeBetween(-(days - 1), 0))
     return filled.select("subreddit", "entity", "day", "posts",
-                         (F.sum("posts").over(w) / F.lit(float(days))).alias("avg_7d"))
+                         F.avg("posts").over(w).alias("avg_7d"))

@@ -41,12 +41,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a file stream: each new file is new input."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A landed table as a file stream: each new file is new input.
+
+    A table stored as a folder of part files is watched itself; a table that
+    is one file is picked by name from the folder it lies in.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def read_submissions(spark: SparkSession, base: str, streaming: bool = False) -> DataFrame:

@@ -18,20 +18,22 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def dedupe_messages(df: DataFrame, watermark: str | None = "7 days") -> DataFrame:
-    """One row per message.  On a stream the timestamp is part of the key
-    (repeats are exact copies), so state expires with the watermark."""
-    if df.isStreaming:
-        if watermark:
-            df = df.withWatermark("timestamp", watermark)
-        return df.dropDuplicates(MESSAGE_KEY + ["timestamp"])
+def dedupe_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
+    """One row per message, however late it comes.
+
+    A stream remembers the key of every message, three small values each.
+    Only a caller who can bound how late messages are should pass a
+    ``watermark``: it lets that state expire, and drops what comes later.
+    """
+    if df.isStreaming and watermark:
+        return df.withWatermark("timestamp", watermark).dropDuplicates(MESSAGE_KEY + ["timestamp"])
     return df.dropDuplicates(MESSAGE_KEY)
 
 
 def read_topic(spark: SparkSession, base: str, topic: str | list[str],
                starting_offsets: str = "earliest", streaming: bool = False,
                transport: str = "files", bootstrap_servers: str | None = None,
-               watermark: str | None = "7 days", dedupe: bool = True) -> DataFrame:
+               watermark: str | None = None, dedupe: bool = True) -> DataFrame:
     """Messages of one topic (or several), once each.
 
     ``starting_offsets`` is ``earliest`` (the whole log) or ``latest`` (only

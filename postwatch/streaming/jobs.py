@@ -29,7 +29,8 @@ from postwatch.sources.tables import rename_posts, stream_table
 from postwatch.sources.topics import read_topic
 from postwatch.streaming.runner import LIVE_TRIGGER, StreamFolders, drain, start
 
-WATERMARK = "7 days"
+# No job may drop a row for being late, so keys are remembered for good.
+WATERMARK = None
 
 
 def _folders(spark, job, folders):
@@ -238,11 +239,10 @@ def run_hourly_mention_windows(spark: SparkSession, base: str, folders: StreamFo
     Each post counts once per (entity, hour) however often it is fetched:
     a deduplication keyed by (entity, post, creation time) feeds an hourly
     count.  Updated counts are merged into the output table after every
-    trigger, and the watermark on creation time (7 days) lets state for old
-    hours expire while fetches landing days late still count.
+    trigger.  No watermark limits how late a fetch may land.
     """
     f = _folders(spark, "hourly-mentions", folders)
-    sub = stream_table(spark, base, "submissions").withWatermark("created_utc", WATERMARK)
+    sub = stream_table(spark, base, "submissions")
     lines = sub.select("post_id", "created_utc", compose_line("title", "selftext").alias("line"))
     tagged = tag(lines, inputs.entities(spark, base)).dropDuplicates(["entity", "post_id", "created_utc"])
     counts = (tagged.groupBy("entity", F.window("created_utc", "1 hour").start.alias("window_start"))
