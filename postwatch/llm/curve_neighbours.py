@@ -27,6 +27,7 @@ CURVE_BITS = 15  # cells along each of them, as a power of two
 SLICES = 32  # parts of a curve; three of them are searched
 SLICE_ROWS = 64  # least rows of a slice
 PART_ROWS = 1 << 16  # rows of a slice that one task compares with its queries
+DECIMALS = 12  # of a score; equal vectors tie although products differ in the last bits
 
 
 def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -95,6 +96,18 @@ def _slices(places: DataFrame, n: int, n_slices: int) -> DataFrame:
             .withColumn("slice", F.floor(F.col("at") % n * n_slices / n).cast("int")).drop("at", "place"))
 
 
+def _first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """(vec_id, stands): the ``most`` smallest ids of each distinct vector.
+
+    Copies tie, and ties go to smaller ids, so no other copy can be among
+    the nearest; however many there are, they fill no slice.
+    """
+    same = Window.partitionBy("one", "two").orderBy("vec_id")
+    marks = rows.select("vec_id", F.xxhash64("embedding").alias("one"), F.xxhash64(F.lit(1), "embedding").alias("two"))
+    return (marks.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= most)
+            .select("vec_id", F.lit(True).alias("stands")))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found of each query.
 
@@ -104,13 +117,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     repeated ids count once; fewer candidates than ``k`` are all returned.
     """
     rows = stored(usable(vectors).dropDuplicates(["vec_id"]), "vectors")
-    n = rows.count()
+    place = F.pandas_udf(_place, "array<bigint>")("embedding")
+    placed = stored(rows.select("vec_id", F.coalesce(is_query, F.lit(False)).alias("asks"), place.alias("places"))
+                    .join(_first_copies(rows, k + 1), "vec_id", "left").where("asks or stands"), "places")
+    n = placed.count()
     n_slices = int(max(1, min(SLICES, n // SLICE_ROWS)))
     parts = -(-n // (n_slices * PART_ROWS)) or 1
-    place = F.pandas_udf(_place, "array<bigint>")("embedding")
-    sliced = kept(_slices(rows.select("vec_id", is_query.alias("asks"), F.posexplode(place).alias("curve", "place")), max(n, 1), n_slices))
+    sliced = kept(_slices(placed.select("vec_id", "asks", "stands", F.posexplode("places").alias("curve", "place")), max(n, 1), n_slices))
     part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")
-    stands = sliced.select("vec_id", "curve", "slice", part.alias("part"), F.lit(False).alias("asks"))
+    stands = sliced.where("stands").select("vec_id", "curve", "slice", part.alias("part"), F.lit(False).alias("asks"))
     around = F.sequence(F.greatest(F.col("slice") - 1, F.lit(0)), F.least(F.col("slice") + 1, F.lit(n_slices - 1)))
     asks = (sliced.where("asks").select("vec_id", "curve", F.explode(around).alias("slice"))
             .select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("asks")))
@@ -123,7 +138,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         out = []
         for at in range(0, len(query) if len(found) else 0, 256):
             some = query[at : at + 256]
-            score = unit[some] @ unit[found].T
+            score = np.round(unit[some] @ unit[found].T, DECIMALS)
             score[ids[some][:, None] == ids[found][None, :]] = -np.inf
             best = np.argsort(-score, axis=1, kind="stable")[:, :k]
             out.append(pd.DataFrame({"query_id": np.repeat(ids[some], best.shape[1]), "vec_id": ids[found][best].ravel(),

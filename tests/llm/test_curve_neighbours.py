@@ -45,3 +45,13 @@ def test_odd_vectors_take_no_part(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(0, 1, 1), (0, 2, 2), (0, 3, 9), (0, 4, 3)]
     assert [round(r.score, 9) for r in got] == [1, 1, round(0.5**0.5, 9), 0]
     assert nearest(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 50 == 0).collect() == []
+
+
+def test_ties_of_many_copies_go_to_smaller_ids(spark):
+    random = np.random.default_rng(5)
+    common = random.normal(size=32).astype(np.float32).tolist()
+    rows = [(i, common if i % 2 == 0 else random.normal(size=32).astype(np.float32).tolist(), None) for i in range(6000)]
+    got = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    for query in range(0, 6000, 50):
+        near = [r.vec_id for r in got if r.query_id == query]
+        assert near == [i for i in range(0, 14, 2) if i != query][:5]
