@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import count_literal, extract_domain, utc_day
-from postwatch.operators.common import INLINE_TERMS_LIMIT, bounded_index, collect_bounded, ordered_index
-from postwatch.operators.matching import literal_counts
+from postwatch.operators.common import bounded_index, ordered_index
+from postwatch.operators.matching import for_each
 
 
 def entity_names(entities: DataFrame) -> DataFrame:
@@ -21,7 +21,17 @@ def entity_names(entities: DataFrame) -> DataFrame:
     return entities.select("entity").where(F.col("entity").isNotNull())
 
 
-def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
+def listed_names(names: DataFrame) -> list[str]:
+    """The distinct names of the tracked entities, a list kept by hand."""
+    return sorted(r.entity for r in names.distinct().collect() if r.entity)
+
+
+def name_counts(line: Column, names: list[str]) -> Column:
+    """Array of the non-overlapping, case-sensitive counts of ``names``."""
+    return for_each(names, lambda n: count_literal(line, n)).cast("array<bigint>")
+
+
+def mention_counts(tagged: DataFrame, names: list[str], counts: str | None = None,
                    line: str = "line") -> DataFrame:
     """Per entity: tagged rows, occurrences of its name and the wire count.
 
@@ -29,51 +39,30 @@ def mention_counts(tagged: DataFrame, names: DataFrame, key: list[str],
     non-overlapping, case-sensitive count of its name in those rows' lines;
     ``wire_count`` is ``posts`` plus the count of its name in the lines of
     all tagged rows of any entity (a line tagged twice is scanned twice),
-    which is the figure the live counter reports.  ``key`` identifies a
-    tagged row together with its ``entity``.  Entities never tagged get
-    zeros.
-
-    With a short entity list all three figures come from one aggregation
-    pass; a long list counts names through the substring join instead.
+    which is the figure the live counter reports.  Entities never tagged get
+    zeros.  ``counts`` names a column of :func:`name_counts` to be used
+    instead of ``line``.
     """
-    listed = collect_bounded(names, INLINE_TERMS_LIMIT)
-    if listed is not None:
-        words = sorted({r.entity for r in listed if r.entity})
-        return finish_tallies(mention_tallies(tagged.withColumnRenamed("entity", "ID"), words, line), words,
-                              tagged.sparkSession)
-    own = (tagged.groupBy("entity")
-                 .agg(F.count(F.lit(1)).alias("posts"),
-                      F.sum(count_literal(F.col(line), F.col("entity"))).alias("occurrences")))
-    scanned = (literal_counts(tagged.withColumnRenamed("entity", "_tag"), key + ["_tag"], line,
-                              names, "entity", "entity")
-               .groupBy("entity").agg(F.sum("n").alias("_scanned")))
-    out = (names.distinct().join(own, "entity", "left").join(scanned, "entity", "left")
-                .fillna(0, ["posts", "occurrences", "_scanned"]))
-    return out.select(
-        "entity",
-        F.col("posts").cast("long").alias("posts"),
-        F.col("occurrences").cast("long").alias("occurrences"),
-        (F.col("posts") + F.col("_scanned")).cast("long").alias("wire_count"))
+    return finish_tallies(mention_tallies(tagged.withColumnRenamed("entity", "ID"), names, line, counts), names,
+                          tagged.sparkSession)
 
 
-def mention_tallies(elements: DataFrame, names: list[str], line: str = "line") -> DataFrame:
+def mention_tallies(elements: DataFrame, names: list[str], line: str = "line",
+                    counts: str | None = None) -> DataFrame:
     """Per name: rows whose ``ID`` is the name, the name's occurrences in
     those rows' lines, and its occurrences in all lines.
 
-    One aggregation with a bounded, inline name list, so it also runs as a
-    streaming aggregation.
+    One aggregation without a join, so it also runs on a stream.
     """
-    text = F.coalesce(F.col(line), F.lit(""))
-    per_name = F.array(*[F.struct(
-        F.lit(n).alias("entity"),
-        (F.col("ID") == F.lit(n)).cast("long").alias("own"),
-        F.when(F.col("ID") == F.lit(n), count_literal(text, n)).otherwise(F.lit(0)).alias("occ"),
-        count_literal(text, n).alias("scan")) for n in names])
-    return (elements.select(F.explode(per_name).alias("_m"))
-                    .groupBy("_m.entity")
-                    .agg(F.coalesce(F.sum("_m.own"), F.lit(0)).alias("posts"),
-                         F.coalesce(F.sum("_m.occ"), F.lit(0)).alias("occurrences"),
-                         F.coalesce(F.sum("_m.scan"), F.lit(0)).alias("scanned")))
+    found = F.col(counts) if counts else name_counts(F.col(line), names)
+    name = F.get(F.array(*map(F.lit, names)).cast("array<string>"), F.col("_i"))
+    own = F.col("ID") == F.col("entity")
+    return (elements.select("ID", F.posexplode(found).alias("_i", "_n"))
+                    .select("ID", name.alias("entity"), "_n")
+                    .groupBy("entity")
+                    .agg(F.count(F.when(own, 1)).alias("posts"),
+                         F.coalesce(F.sum(F.when(own, F.col("_n"))), F.lit(0)).alias("occurrences"),
+                         F.coalesce(F.sum("_n"), F.lit(0)).alias("scanned")))
 
 
 def finish_tallies(tallies: DataFrame, names: list[str], spark=None) -> DataFrame:

@@ -32,8 +32,7 @@ def repost_keys(posts: DataFrame) -> DataFrame:
     return link.unionByName(title).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "post_id", key: str = "key",
-                         max_rounds: int = 500) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "post_id", key: str = "key") -> DataFrame:
     """(node, component) with component = least node of its component.
 
     Each round moves labels across one key (node -> key -> node) and then
@@ -43,7 +42,7 @@ def connected_components(edges: DataFrame, node: str = "post_id", key: str = "ke
     """
     edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("pl"))
         stepped = labels.join(proposed, "n", "left").select(
@@ -58,7 +57,6 @@ def connected_components(edges: DataFrame, node: str = "post_id", key: str = "ke
         labels = new.drop("_moved")
         if moved == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def repost_clusters(posts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding literal terms in text: substring tags and non-overlapping counts.
+"""Finding literal terms in text.
 
 A short parameter list (the tracked people, the capture keywords) becomes a
 single projection over the posts: one ``contains`` or ``replace`` per term,
@@ -11,14 +11,23 @@ with the terms, so the work grows with the text, not with text x terms.
 from __future__ import annotations
 
 from collections import OrderedDict
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import contains_word, count_literal
+from postwatch.functions.text import contains_word
 from postwatch.operators.common import INLINE_TERMS_LIMIT, collect_bounded
 
-_MAX_TERM_LENGTHS = 512
+
+def for_each(words: list[str], make: Callable[[Column], Column]) -> Column:
+    """Array of ``make(word)`` for each word: one compiled expression a word
+    for a short list, one loop over the words for a long one."""
+    if len(words) <= INLINE_TERMS_LIMIT:
+        return F.array(*[make(F.lit(w)) for w in words])
+    return F.transform(F.array(*map(F.lit, words)), make)
 
 
 def _substrings(df: DataFrame, text: str, lengths: list[int]) -> DataFrame:
@@ -34,11 +43,7 @@ def _substrings(df: DataFrame, text: str, lengths: list[int]) -> DataFrame:
 
 
 def _term_lengths(terms: DataFrame, term_col: str) -> list[int]:
-    rows = collect_bounded(terms.select(F.length(term_col).alias("n")).distinct()
-                           .where("n > 0"), _MAX_TERM_LENGTHS)
-    if rows is None:
-        raise ValueError("terms have too many distinct lengths to match")
-    return sorted(r.n for r in rows)
+    return sorted(r.n for r in terms.select(F.length(term_col).alias("n")).distinct().where("n > 0").collect())
 
 
 def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "entity",
@@ -53,22 +58,28 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
     sorted array of its labels (empty when nothing hits).
     """
     pairs = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term"))
-    rows = collect_bounded(pairs, INLINE_TERMS_LIMIT)
+    # A stream cannot be joined back to its own texts, so there a long list
+    # is tried term by term within each row.
+    rows = pairs.collect() if df.isStreaming else collect_bounded(pairs, INLINE_TERMS_LIMIT)
     if rows is not None:
         groups: OrderedDict[str, list[str]] = OrderedDict()
         for label, term in sorted({(r.label, r.term) for r in rows
                                    if r.label is not None and r.term is not None}):
             groups.setdefault(label, []).append(term)
         if not groups:
-            return df.withColumn(out_col, F.lit(None).cast("string")).where(F.lit(False))
-        hits = []
-        for label, words in groups.items():
-            cond = None
-            for w in words:
-                c = contains_word(text, F.lit(w)) if whole_word else text.contains(F.lit(w))
-                cond = c if cond is None else (cond | c)
-            hits.append(F.when(cond, F.lit(label)))
-        labels = F.array_compact(F.array(*hits))
+            none = F.array().cast("array<string>")
+            return df.withColumn(out_col, none if as_array else F.explode(none))
+        def hit(word: Column) -> Column:
+            return contains_word(text, word) if whole_word else text.contains(word)
+
+        if len(rows) <= INLINE_TERMS_LIMIT:
+            hits = [F.when(reduce(or_, [hit(F.lit(w)) for w in words]), F.lit(label)) for label, words in groups.items()]
+            labels = F.array_compact(F.array(*hits))
+        else:
+            listed = F.array(*[F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"))
+                               for label, words in groups.items()])
+            labels = F.transform(F.filter(listed, lambda g: F.coalesce(F.exists(g["words"], hit), F.lit(False))),
+                                 lambda g: g["label"])
         return df.withColumn(out_col, labels if as_array else F.explode(labels))
     # Long term list: exact substring equi-join on the distinct texts, then
     # back to the rows by the text itself, so nothing depends on row ids.
@@ -91,38 +102,3 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
         return (keyed.join(per_text, "_text", "left").drop("_text")
                      .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>"))))
     return keyed.join(matched, "_text").drop("_text")
-
-
-def literal_counts(df: DataFrame, keys: list[str], text: str, literals: DataFrame,
-                   literal_col: str, out_col: str = "literal") -> DataFrame:
-    """Non-overlapping, case-sensitive count of each literal in each row.
-
-    Returns ``keys``, ``out_col`` and ``n`` for every (row, literal) with
-    ``n > 0``.  Rows of ``df`` must be unique on ``keys``.
-    """
-    lits = literals.select(F.col(literal_col).alias("lit")).where(F.col("lit").isNotNull())
-    rows = collect_bounded(lits, INLINE_TERMS_LIMIT)
-    if rows is not None:
-        words = sorted({r.lit for r in rows if r.lit})
-        if not words:
-            return df.select(*keys, F.lit(None).cast("string").alias(out_col),
-                             F.lit(0).cast("long").alias("n")).where(F.lit(False))
-        counted = F.array(*[
-            F.struct(F.lit(w).alias(out_col), count_literal(F.col(text), w).alias("n"))
-            for w in words])
-        return (df.select(*keys, F.explode(F.filter(counted, lambda s: s["n"] > 0)).alias("_h"))
-                  .select(*keys, f"_h.{out_col}", "_h.n"))
-    # Long literal list: find every hit position by an equi-join, then take
-    # hits greedily from the left, skipping those overlapping the last taken.
-    lits = lits.distinct()
-    lengths = _term_lengths(lits, "lit")
-    grams = _substrings(df.select(*keys, text), text, lengths)
-    hits = (grams.select(*keys, F.col("_grams.pos").alias("pos"), F.col("_grams.sub").alias("lit"))
-            .join(lits.where(F.length("lit") > 0), "lit"))
-    per = hits.groupBy(*keys, "lit").agg(F.sort_array(F.collect_list("pos")).alias("ps"))
-    greedy = F.aggregate(
-        F.col("ps"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("next")),
-        lambda acc, p: F.when(p >= acc["next"], F.struct((acc["n"] + 1).alias("n"),
-                                                          (p + F.length("lit")).alias("next")))
-        .otherwise(acc))
-    return per.select(*keys, F.col("lit").alias(out_col), greedy["n"].cast("long").alias("n"))

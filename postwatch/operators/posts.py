@@ -90,9 +90,9 @@ def tag(df: DataFrame, entities: DataFrame, line: str = "line") -> DataFrame:
 
 
 def tag_array(df: DataFrame, entities: DataFrame, line: str = "line",
-              out_col: str = "entities") -> DataFrame:
+              out_col: str = "entities", whole_word: bool = False) -> DataFrame:
     """Every row once, with the sorted array of entities its line names."""
-    return tag_terms(df, F.lower(F.col(line)), entities, "entity", "term", out_col, as_array=True)
+    return tag_terms(df, F.lower(F.col(line)), entities, "entity", "term", out_col, whole_word, as_array=True)
 
 
 def tag_whole_words(df: DataFrame, entities: DataFrame, line: str = "line") -> DataFrame:

@@ -15,8 +15,8 @@ from postwatch import schemas
 from postwatch.functions.messages import (cast_count, decode_value, envelope_items, parse_post,
                                           unpack_envelopes as unpack, unpack_snapshots as unpack_snaps)
 from postwatch.operators import audits, capture
-from postwatch.operators.aggregates import finish_tallies, mention_tallies
-from postwatch.operators.common import INLINE_TERMS_LIMIT, collect_bounded, ordered_index
+from postwatch.operators.aggregates import finish_tallies, listed_names, mention_tallies
+from postwatch.operators.common import ordered_index
 from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import relevant
 from postwatch.plans import inputs
@@ -191,10 +191,7 @@ def corrupt_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tracked_names(spark: SparkSession, base: str) -> list[str]:
-    rows = collect_bounded(inputs.entities(spark, base).select("entity"), INLINE_TERMS_LIMIT)
-    if rows is None:
-        raise ValueError("too many tracked entities for the running counter")
-    return sorted({r.entity for r in rows if r.entity is not None})
+    return listed_names(inputs.entities(spark, base).select("entity"))
 
 
 def line_envelope_elements(spark: SparkSession, base: str) -> DataFrame:

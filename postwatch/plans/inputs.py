@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postwatch.operators.posts import latest_posts, tag, with_line
+from postwatch.functions.text import compose_line
+from postwatch.operators.posts import latest_posts, tag_array, with_line
 from postwatch.sources.tables import read_table
 
 
@@ -25,6 +27,24 @@ def posts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFr
     return with_line(latest_posts(submissions(spark, base), extra))
 
 
-def tagged_posts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def posts_with(spark: SparkSession, base: str, extra: tuple[str, ...] = (), whole_word: bool = False,
+               **found: Column) -> DataFrame:
+    """:func:`posts` with ``entities``, the sorted tags of each post, and with
+    the columns ``found``, which may read ``line``.
+
+    All of these are worked out for every landed fetch, where it is read.
+    Picking the newest fetch then moves these small values; titles and bodies
+    move only for reports that return them.
+    """
+    landed = submissions(spark, base).withColumn("line", compose_line("title", "selftext"))
+    for name, column in found.items():
+        landed = landed.withColumn(name, column)
+    landed = tag_array(landed, entities(spark, base), whole_word=whole_word)
+    return with_line(latest_posts(landed, (*extra, "entities", *found)))
+
+
+def tagged_posts(spark: SparkSession, base: str, extra: tuple[str, ...] = (), whole_word: bool = False,
+                 **found: Column) -> DataFrame:
     """One row per (post, tracked entity) the post's line mentions."""
-    return tag(posts(spark, base, extra), entities(spark, base))
+    posts = posts_with(spark, base, extra, whole_word, **found)
+    return posts.withColumn("entity", F.explode("entities")).drop("entities")

@@ -17,10 +17,9 @@ from postwatch.functions.messages import encode_post
 from postwatch.functions.text import clean_tokens, extract_domain, utc_day
 from postwatch.operators import aggregates as agg
 from postwatch.operators.common import top_k_per_group
-from postwatch.operators.matching import literal_counts
 from postwatch.operators.names import extract_names
 from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, listing_posts,
-                                       merge_feeds as union_feeds, relevant, tag_array, tag_whole_words)
+                                       merge_feeds as union_feeds, relevant)
 from postwatch.plans import inputs
 from postwatch.sources.tables import read_posts as read_landed_posts
 
@@ -35,8 +34,9 @@ def _names(spark, base):
 def mention_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per entity: tagged posts, case-sensitive name occurrences in them,
     and the live counter's wire figure."""
-    tagged = inputs.tagged_posts(spark, base).select("post_id", "entity", "line")
-    return agg.mention_counts(tagged, _names(spark, base), ["post_id"])
+    names = agg.listed_names(_names(spark, base))
+    tagged = inputs.tagged_posts(spark, base, counts=agg.name_counts(F.col("line"), names))
+    return agg.mention_counts(tagged, names, "counts")
 
 
 def engagement_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -76,8 +76,11 @@ def comment_series(spark: SparkSession, base: str) -> DataFrame:
 
 def count_occurrences(spark: SparkSession, base: str) -> DataFrame:
     """Case-sensitive, non-overlapping count of each entity name per post."""
-    posts = inputs.posts(spark, base).select("post_id", "line")
-    return literal_counts(posts, ["post_id"], "line", _names(spark, base), "entity", "entity")
+    names = agg.listed_names(_names(spark, base))
+    posts = inputs.posts_with(spark, base, counts=agg.name_counts(F.col("line"), names))
+    name = F.get(F.array(*map(F.lit, names)).cast("array<string>"), F.col("i"))
+    return (posts.select("post_id", F.posexplode("counts").alias("i", "n")).where(F.col("n") > 0)
+                 .select("post_id", name.alias("entity"), "n"))
 
 
 def compose_line(spark: SparkSession, base: str) -> DataFrame:
@@ -123,8 +126,7 @@ def tag_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def whole_word_tagging(spark: SparkSession, base: str) -> DataFrame:
     """Tags where the term stands as a whole word ('penny' is not Penn)."""
-    posts = inputs.posts(spark, base).select("post_id", "line")
-    return tag_whole_words(posts, inputs.entities(spark, base)).select("post_id", "entity")
+    return inputs.tagged_posts(spark, base, whole_word=True).select("post_id", "entity")
 
 
 def top_posts(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -178,14 +180,12 @@ def top_posts_per_subreddit_day(spark: SparkSession, base: str, k: int = 10) ->
 
 def entity_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Posts tagged with both entities of a pair."""
-    posts = inputs.posts(spark, base).select("post_id", "line")
-    return agg.cooccurrence(tag_array(posts, inputs.entities(spark, base)))
+    return agg.cooccurrence(inputs.posts_with(spark, base))
 
 
 def subreddit_entity_share(spark: SparkSession, base: str) -> DataFrame:
     """Where each entity is discussed, and its share of each subreddit."""
-    posts = inputs.posts(spark, base).select("post_id", "subreddit", "line")
-    return agg.subreddit_share(tag_array(posts, inputs.entities(spark, base)))
+    return agg.subreddit_share(inputs.posts_with(spark, base))
 
 
 def late_row_audit(spark: SparkSession, base: str, max_lag_seconds: int = 3600) -> DataFrame:

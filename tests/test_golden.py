@@ -13,7 +13,7 @@ from postwatch.functions.text import count_literal, extract_domain
 from postwatch.operators import aggregates as agg
 from postwatch.operators import capture
 from postwatch.operators.common import ordered_index
-from postwatch.operators.matching import literal_counts, tag_terms
+from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import latest_posts, relevant, tag, tag_whole_words, with_line
 
 T0 = dt.datetime(2024, 1, 1)
@@ -56,9 +56,9 @@ def test_tags(posts, entities):
 
 def test_mentions(posts, entities):
     tagged = tag(posts, entities).select("post_id", "entity", "line")
-    names = entities.select("entity").distinct()
+    names = agg.listed_names(entities.select("entity"))
     got = {r.entity: (r.posts, r.occurrences, r.wire_count)
-           for r in agg.mention_counts(tagged, names, ["post_id"]).collect()}
+           for r in agg.mention_counts(tagged, names).collect()}
     assert got == {"Ada": (4, 3, 8), "Bob": (2, 3, 8)}
 
 
@@ -107,17 +107,32 @@ def test_long_term_lists_take_the_join_path(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "the penny and ada"), (2, "nobody"), (3, "aaaa ada")], "id long, t string")
     terms = spark.createDataFrame([("Penn", "penn"), ("Ada", "ada"), ("Aa", "aa")], "entity string, term string")
     inline = sorted(tuple(r) for r in tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
-    lits = spark.createDataFrame([("aa",), ("ada",)], "l string")
-    inline_counts = sorted(tuple(r) for r in literal_counts(rows, ["id"], "t", lits, "l").collect())
+    counts = agg.name_counts(F.col("t"), ["aa", "ada"])
+    inline_counts = sorted((r.id, *r.n) for r in rows.select("id", counts.alias("n")).collect())
     arrays = sorted((r.id, tuple(r.entity)) for r in tag_terms(rows, F.col("t"), terms, as_array=True).collect())
     monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
     joined = sorted(tuple(r) for r in m.tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
     joined_arrays = sorted((r.id, tuple(r.entity))
                            for r in m.tag_terms(rows, F.col("t"), terms, as_array=True).collect())
     assert arrays == joined_arrays == [(1, ("Ada", "Penn")), (2, ()), (3, ("Aa", "Ada"))]
-    joined_counts = sorted(tuple(r) for r in m.literal_counts(rows, ["id"], "t", lits, "l").collect())
+    counts = agg.name_counts(F.col("t"), ["aa", "ada"])
+    looped_counts = sorted((r.id, *r.n) for r in rows.select("id", counts.alias("n")).collect())
     assert inline == joined == [(1, "Ada"), (1, "Penn"), (3, "Aa"), (3, "Ada")]
-    assert inline_counts == joined_counts == [(1, "ada", 1), (3, "aa", 2), (3, "ada", 1)]
+    assert inline_counts == looped_counts == [(1, 0, 1), (2, 0, 0), (3, 2, 1)]
+
+
+def test_streams_take_long_term_lists(spark, scratch):
+    rows = spark.createDataFrame([(1, "name7 and name69"), (2, "nobody"), (3, None), (4, "name70, other70")], "id long, t string")
+    rows.write.parquet(f"{scratch}/rows")
+    terms = spark.createDataFrame([(f"N{i:02}", f"{word}{i}") for i in range(80) for word in ("name", "other")],
+                                  "entity string, term string")
+    live = tag_terms(spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows"), F.col("t"), terms)
+    query = (live.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state")
+             .trigger(availableNow=True).start(f"{scratch}/out"))
+    query.awaitTermination()
+    got = sorted((r.id, r.entity) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted((r.id, r.entity) for r in tag_terms(rows, F.col("t"), terms).collect())
+    assert got == [(1, "N06"), (1, "N07"), (1, "N69"), (4, "N07"), (4, "N70")]
 
 
 def test_casts(spark):

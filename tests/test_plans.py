@@ -1,5 +1,6 @@
 """Default report plans stay in the JVM: no Python evaluation, pruned scans."""
 
+import re
 
 import pytest
 
@@ -17,6 +18,13 @@ PLAIN_REPORTS = [
     corpus.sentiment_counts,
 ]
 
+TEXT_FREE_REPORTS = [
+    reports.mention_counts, reports.engagement_totals, reports.domain_counts, reports.domain_totals,
+    reports.rank_engagement, reports.count_occurrences, reports.tag_lines, reports.whole_word_tagging,
+    reports.daily_entity_engagement, reports.entity_cooccurrence, reports.subreddit_entity_share,
+    reports.author_activity,
+]
+
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -36,6 +44,13 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
         assert unused not in scan
 
 
+@pytest.mark.parametrize("report", TEXT_FREE_REPORTS, ids=[r.__name__ for r in TEXT_FREE_REPORTS])
+def test_texts_stay_where_they_are_read(spark, sf0001, capsys, report):
+    report(spark, sf0001).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput[^:]*: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any(name in columns for columns in moved for name in ("title#", "selftext#", "text#", "line#"))
+
+
 def test_listing_filter_reaches_the_scan(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = plan_of(reports.filter_listing(spark, sf0001))
