@@ -35,6 +35,9 @@ PY_WIDE_ESCAPE = r"(?<!\\)(?:\\\\)*\\U"
 # inside a string literal.
 PY_NONE = (r"\G((?:[^'\"N]++|'[^'\\]*+(?:\\.[^'\\]*+)*+'"
            r"|\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"|N(?!one\b))*+)None\b")
+# A number outside string literals, found in the same way.
+NUMBER = (r"\G((?:[^'\"\-0-9]++|'[^'\\]*+(?:\\.[^'\\]*+)*+'|\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\")*+)"
+          r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![\w.+-])")
 
 
 def _col(c) -> Column:
@@ -59,9 +62,20 @@ def is_json_object(text) -> Column:
 
 
 def python_literal_to_json(text) -> Column:
-    """Rewrite the parts of a Python dict literal that JSON lacks."""
+    """Rewrite the parts of a Python dict literal that JSON lacks, and quote
+    numbers, so that they keep their written form."""
     hexed = F.regexp_replace(_col(text), PY_HEX_ESCAPE, PY_HEX_REPLACEMENT)
-    return F.regexp_replace(hexed, PY_NONE, "$1null")
+    return F.regexp_replace(F.regexp_replace(hexed, PY_NONE, "$1null"), NUMBER, '$1"$2"')
+
+
+def is_one_value(text, options: dict[str, str]) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it.
+
+    The parser stops after the first value.  In a list with a mark behind
+    it, whatever else the text holds breaks or lengthens the list.
+    """
+    held = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')), "array<string>", options)
+    return F.coalesce((F.size(held) == 2) & (F.get(held, F.lit(1)) == "end"), F.lit(False))
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -77,9 +91,10 @@ def parse_post(text) -> Column:
     null.
     """
     t = _col(text)
-    parsed = F.from_json(python_literal_to_json(t), _with_corrupt(schemas.POST_MESSAGE), JSON_OPTIONS)
+    json = python_literal_to_json(t)
+    parsed = F.from_json(json, _with_corrupt(schemas.POST_MESSAGE), JSON_OPTIONS)
     ok = (t.isNotNull() & is_json_object(t) & ~F.regexp_like(t, F.lit(PY_WIDE_ESCAPE))
-          & parsed.isNotNull() & parsed[CORRUPT].isNull())
+          & parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(json, JSON_OPTIONS))
     ok = F.coalesce(ok, F.lit(False))
     fields = [F.when(ok, parsed[f.name]).alias(f.name) for f in schemas.POST_MESSAGE.fields]
     return F.struct(*fields, (~ok).alias("corrupt"))
@@ -105,13 +120,22 @@ def cast_count(text) -> Column:
 
 
 # Envelopes and snapshots are strict JSON written by Spark or json.dumps.
-STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def envelope_items(text, item_schema: T.DataType) -> Column:
-    """The items of a JSON array envelope; null when the value is no array."""
+    """The items of a JSON array envelope; null when the value is no array.
+
+    Where objects are expected, any other item is null.  One such item makes
+    Spark give up the array, so then the items are parsed one by one.
+    """
     t = _col(text)
-    return F.when(is_json_array(t), F.from_json(t, T.ArrayType(item_schema), STRICT_JSON))
+    items = F.from_json(t, T.ArrayType(item_schema), STRICT_JSON)
+    if isinstance(item_schema, T.StructType):
+        single = F.transform(F.from_json(t, "array<variant>"), lambda v: F.when(
+            F.schema_of_variant(v).startswith("OBJECT"), F.from_json(F.to_json(v), item_schema, STRICT_JSON)))
+        items = F.coalesce(items, single)
+    return F.when(is_json_array(t) & is_one_value(t, STRICT_JSON), items)
 
 
 def unpack_envelopes(df: DataFrame, item_schema: T.StructType, text="text",
@@ -119,7 +143,7 @@ def unpack_envelopes(df: DataFrame, item_schema: T.StructType, text="text",
     """One row per envelope element with its 0-based ``pos``.
 
     ``[]`` and values that are not JSON arrays give no rows; repeated
-    elements stay.
+    elements stay; an element that is no object has null fields.
     """
     items = envelope_items(text, item_schema)
     return (df.select(*keep, F.posexplode(items).alias("pos", "item"))
@@ -135,10 +159,11 @@ def unpack_snapshots(df: DataFrame, text="text",
     """
     items = envelope_items(text, T.StringType())
     exploded = df.select(*keep, F.posexplode(items).alias("pos", "raw"))
-    obj = F.from_json(F.col("raw"), _with_corrupt(schemas.SNAPSHOT_ITEM), JSON_OPTIONS)
+    obj = F.from_json(F.col("raw"), _with_corrupt(schemas.SNAPSHOT_ITEM), STRICT_JSON)
     parsed = exploded.select(*keep, "pos", F.col("raw"), obj.alias("o"))
     good = parsed.where(F.col("raw").isNotNull() & is_json_object(F.col("raw"))
-                        & F.col("o").isNotNull() & F.col(f"o.{CORRUPT}").isNull())
+                        & F.col("o").isNotNull() & F.col(f"o.{CORRUPT}").isNull()
+                        & is_one_value("raw", STRICT_JSON))
     return good.select(
         *keep, "pos",
         F.col("o.ID").alias("entity"),

@@ -4,11 +4,13 @@ The posts, people and links below are made up for the test.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from postwatch.functions.messages import cast_count, decode_value, parse_post
+from postwatch import schemas
+from postwatch.functions.messages import cast_count, decode_value, parse_post, unpack_envelopes, unpack_snapshots
 from postwatch.functions.text import count_literal, extract_domain
 from postwatch.operators import aggregates as agg
 from postwatch.operators import capture
@@ -214,3 +216,28 @@ def test_hot_post_copies_count_once(spark, entities):
     assert sorted((r.entity, r.post_id) for r in tagged.collect()) == [("Ada", 1), ("Bob", 2)]
     totals = {r.entity: (r.total_upvotes, r.total_comments) for r in agg.engagement_totals(tagged).collect()}
     assert totals == {"Ada": (299, 149), "Bob": (5, 1)}
+
+
+def test_posts_keep_written_numbers_and_end_where_they_end(spark):
+    # made-up messages, some damaged on purpose
+    values = ["{'title': 'a -5 1.0', 'upvotes': 12.50, 'comments': -3}", '{"title": "b", "upvotes": 1e2, "comments": null}',
+              "{'title': 'a'} junk", "{'title': 'a'}, {'title': 'b'}", "{'title': 'a'}]", "{'upvotes': 1-2}", "{'upvotes': 012}"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [(r.p.title, r.p.upvotes, r.p.comments, r.p.corrupt) for r in df.select("i", parse_post("v").alias("p")).orderBy("i").collect()]
+    assert got == [("a -5 1.0", "12.50", "-3", False), ("b", "1e2", None, False)] + [(None, None, None, True)] * 5
+
+
+def test_one_bad_element_leaves_its_neighbours(spark):
+    # made-up envelopes, some damaged on purpose
+    values = ['[{"ID": "a", "line": "x"}, 5, "{\\"ID\\": \\"s\\"}", null, {"ID": "b"}]', '[{"ID": "a"}] junk', '[{"ID": "a"}]]', '[]', '{"ID": "a"}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, text string")
+    got = sorted(tuple(r) for r in unpack_envelopes(df, schemas.LINE_ITEM, keep=("i",)).collect())
+    assert got == [(0, 0, "a", "x"), (0, 1, None, None), (0, 2, None, None), (0, 3, None, None), (0, 4, "b", None)]
+
+
+def test_snapshot_items_are_strict(spark):
+    # made-up snapshots, some damaged on purpose
+    items = ['{"ID": "a", "count": 3}', '{"ID": "b"} junk', "{'ID': 'c'}", "7", '{"ID": "d", "sum(upvotes)": -4}']
+    df = spark.createDataFrame([(1, json.dumps(items))], "i int, text string")
+    got = sorted((r.pos, r.entity, r.n, r.upvotes) for r in unpack_snapshots(df, keep=("i",)).collect())
+    assert got == [(0, "a", 3, None), (4, "d", None, -4)]
