@@ -20,6 +20,7 @@ from postwatch.operators.common import ordered_index
 from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import relevant
 from postwatch.plans import inputs
+from postwatch.sources.sinks import store_table
 from postwatch.sources.tables import read_table
 from postwatch.sources.topics import read_topic as read_log_topic
 
@@ -101,21 +102,24 @@ def snapshot_steps(spark: SparkSession, base: str, hours_per_step: int = 6) -> D
                         (F.col("step") * hours_per_step).cast("int").alias("hours"))
 
 
-def snapshot_growth(spark: SparkSession, base: str, hours_per_step: int = 6) -> DataFrame:
-    """Per snapshot step and entity, the running totals the snapshot holds."""
+def snapshot_growth(spark: SparkSession, base: str, hours_per_step: int = 6, folder: str | None = None) -> DataFrame:
+    """Per snapshot step and entity, the running totals the snapshot holds,
+    stored as a table for the growth charts."""
     snaps = _non_empty_snapshots(decoded(spark, base, schemas.ENGAGEMENT_SNAPSHOT_TOPIC))
     steps = ordered_index(snaps.select("topic", "partition", "offset", "timestamp", "text"),
                           [F.col("timestamp"), F.col("partition"), F.col("offset")], "step")
     items = unpack_snaps(steps, keep=("topic", "partition", "offset", "step")).where(F.col("entity").isNotNull())
     last = (items.groupBy("step", "entity")
                  .agg(F.max_by(F.struct("upvotes", "comments"), "pos").alias("_last")))
-    return last.select(F.col("step").cast("int").alias("step"),
-                       (F.col("step") * hours_per_step).cast("int").alias("hours"),
-                       "entity", "_last.upvotes", "_last.comments")
+    series = last.select(F.col("step").cast("int").alias("step"),
+                         (F.col("step") * hours_per_step).cast("int").alias("hours"),
+                         "entity", "_last.upvotes", "_last.comments")
+    return store_table(series, "snapshot-growth", folder)
 
 
-def domain_share(spark: SparkSession, base: str) -> DataFrame:
-    """Links per domain across entities, from the latest domain snapshot.
+def domain_share(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Links per domain across entities, from the latest domain snapshot,
+    stored as a table for charting.
 
     Snapshots are cumulative, so only the newest parseable, non-empty one
     counts; finding it is one partial max over (timestamp, partition,
@@ -125,7 +129,8 @@ def domain_share(spark: SparkSession, base: str) -> DataFrame:
     latest = snaps.agg(F.max_by(F.struct("topic", "partition", "offset", "text"),
                                 F.struct("timestamp", "partition", "offset")).alias("m")).select("m.*")
     items = unpack_snaps(latest.where(F.col("text").isNotNull()))
-    return items.groupBy("domain").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
+    totals = items.groupBy("domain").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
+    return store_table(totals, "domain-share", folder)
 
 
 def relevant_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -184,10 +189,12 @@ def late_message_audit(spark: SparkSession, base: str) -> DataFrame:
     return audits.late_messages(msgs)
 
 
-def corrupt_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Messages no consumer can read, with the reason."""
+def corrupt_message_quarantine(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Messages no consumer can read, with the reason; the stored quarantine
+    table also holds their raw values."""
     msgs = read_table(spark, base, "feed_messages").dropDuplicates(["topic", "partition", "offset"])
-    return audits.quarantine_reasons(msgs).select("topic", "partition", "offset", "reason")
+    bad = audits.quarantine_reasons(msgs).select("topic", "partition", "offset", "reason", "value")
+    return store_table(bad, "quarantine", folder).drop("value")
 
 
 def tracked_names(spark: SparkSession, base: str) -> list[str]:

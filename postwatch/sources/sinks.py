@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postwatch.session import job_folder
+
 _ROW_BITS = 33
 
 
@@ -107,3 +109,14 @@ def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: i
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_bucket")
+
+
+def store_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back.
+
+    Without ``folder`` the table goes to a fresh one under the shared storage
+    root, so no earlier run's table is overwritten.
+    """
+    path = f"{folder or job_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -209,3 +209,15 @@ def test_extractive_summaries(spark, base):
         picked = sorted(i for _, i in sorted(scored)[:3])
         want.append((w, len(ms), "\n".join(ms[i]["text"] for i in picked)))
     assert spark_rows(feeds.extractive_summaries(spark, base)) == normalise(want)
+
+
+def test_jobs_store_their_tables(spark, odd, scratch):
+    got = feeds.corrupt_message_quarantine(spark, odd, f"{scratch}/quarantine")
+    kept = spark.read.parquet(f"{scratch}/quarantine/table")
+    raw = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    key = ["topic", "partition", "offset"]
+    assert got.count() == kept.count() > 0
+    assert kept.join(raw, key).where(~kept.value.eqNullSafe(raw.value)).count() == 0
+    for job, name in ((feeds.domain_share, "share"), (feeds.snapshot_growth, "growth")):
+        want = job(spark, odd, folder=f"{scratch}/{name}")
+        assert spark_rows(spark.read.parquet(f"{scratch}/{name}/table")) == spark_rows(want) != []
