@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from postwatch.plans import corpus, feeds, publishing, reports
+from postwatch.plans import communities, corpus, feeds, publishing, reports
 from postwatch.session import build_session
 from postwatch.streaming import jobs
 
@@ -50,6 +50,12 @@ RUNNABLE = {
     "late_message_audit": feeds.late_message_audit,
     "corrupt_message_quarantine": feeds.corrupt_message_quarantine,
     "mention_counter": feeds.mention_counter,
+    "author_burst_detection": communities.author_burst_detection,
+    "link_spread": communities.link_spread,
+    "trending_terms": communities.trending_terms,
+    "subreddit_author_overlap": communities.subreddit_author_overlap,
+    "author_entity_sentiment": corpus.author_entity_sentiment,
+    "engagement_by_sentiment": corpus.engagement_by_sentiment,
     "sentiment_counts": corpus.sentiment_counts,
     "sentiment_by_entity_day": corpus.sentiment_by_entity_day,
     "predict_sentiment": corpus.predict_sentiment,

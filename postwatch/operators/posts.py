@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import compose_line
@@ -80,6 +80,11 @@ def filter_listing(posts: DataFrame, subreddit: str = "all",
     return out
 
 
+def known_author(author: str = "author") -> Column:
+    """Whether the author is named: neither null nor withdrawn."""
+    return F.col(author).isNotNull() & (F.col(author) != "[deleted]")
+
+
 def tag(df: DataFrame, entities: DataFrame, line: str = "line") -> DataFrame:
     """One row per (row, entity) whose term is a substring of lower(line).
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 import threading
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import clean_text as clean, clean_tokens, utc_day
+from postwatch.functions.text import clean_text as clean, clean_tokens, compose_line, utc_day
 from postwatch.operators import sentiment as S
 from postwatch.operators.common import bounded_index
 from postwatch.operators.matching import tag_terms
-from postwatch.operators.posts import tag_array
+from postwatch.operators.posts import known_author, latest_posts, tag_array
 from postwatch.plans import inputs
 from postwatch.session import job_folder
 from postwatch.sources.tables import read_table
@@ -141,18 +141,18 @@ def evaluate_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     return per.select("sentiment", "n", "correct", (F.col("correct") / F.col("n")).alias("recall"))
 
 
-def scored_tagged_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Tagged posts with the sentiment of their line, each line scored once.
+def scored_tagged_posts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Tagged posts with the sentiment of their line, the same for all its tags.
 
-    Each post carries the array of its tags through scoring, so a post
-    naming two entities is classified once and both tags get its label,
-    with no shuffle of the text.
+    Landed fetches are tagged and scored where they are read, untagged ones
+    as empty texts, so picking the newest fetch moves labels and no texts.
     """
     model = sentiment_model(spark, base)
-    posts = inputs.posts(spark, base).select("post_id", "ts", "line")
-    per_post = tag_array(posts, inputs.entities(spark, base), out_col="_entities")
-    scored = S.predict(model, per_post.where(F.size("_entities") > 0), "line")
-    return scored.select("post_id", "ts", F.explode("_entities").alias("entity"), "sentiment")
+    landed = inputs.submissions(spark, base).withColumn("line", compose_line("title", "selftext"))
+    tagged = tag_array(landed, inputs.entities(spark, base))
+    scored = S.predict(model, tagged.withColumn("line", F.when(F.size("entities") > 0, F.col("line"))), "line")
+    posts = latest_posts(scored, (*extra, "entities", "sentiment"))
+    return posts.withColumn("entity", F.explode("entities"))
 
 
 def sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -168,6 +168,28 @@ def sentiment_by_entity_day(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def engagement_by_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Upvotes and comments that each entity's posts draw, by their sentiment."""
+    return (scored_tagged_posts(spark, base).groupBy("entity", "sentiment")
+            .agg(F.count(F.lit(1)).alias("posts"), F.sum("upvotes").alias("upvotes"),
+                 F.sum("comments").alias("comments"))
+            .withColumn("mean_upvotes", F.col("upvotes") / F.col("posts"))
+            .withColumn("mean_comments", F.col("comments") / F.col("posts")))
+
+
+def author_entity_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Each author's posts about each entity by sentiment, to spot one-sided
+    posters; ``author_posts`` counts a post that names several entities once."""
+    posts = scored_tagged_posts(spark, base, extra=("author",)).where(known_author())
+    first = F.col("entity") == F.get("entities", F.lit(0))
+    counts = posts.groupBy("author", "entity").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count(F.when(F.col("sentiment") == s, 1)).alias(s) for s in S.SENTIMENTS],
+        F.count(F.when(first, 1)).alias("_once"))
+    return (counts.withColumn("author_posts", F.sum("_once").over(Window.partitionBy("author")))
+                  .drop("_once"))
+
+
 def sentiment_training_job(labelled: DataFrame, model_path: str) -> DataFrame:
     """Train on labelled rows (``text``, ``label``), save the model with its
     vocabulary to ``model_path``, and report the fit.

@@ -18,8 +18,8 @@ from postwatch.functions.text import clean_tokens, extract_domain, utc_day
 from postwatch.operators import aggregates as agg
 from postwatch.operators.common import top_k_per_group
 from postwatch.operators.names import extract_names
-from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, listing_posts,
-                                       merge_feeds as union_feeds, relevant)
+from postwatch.operators.posts import (POST_COLUMNS, distinct_fetches, known_author,
+                                       listing_posts, merge_feeds as union_feeds, relevant)
 from postwatch.plans import inputs
 from postwatch.sources.tables import read_posts as read_landed_posts
 
@@ -229,13 +229,9 @@ def domain_by_subreddit(spark: SparkSession, base: str) -> DataFrame:
                  .groupBy("subreddit", "domain").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _known_author():
-    return F.col("author").isNotNull() & (F.col("author") != "[deleted]")
-
-
 def author_activity(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The k authors with most tagged posts per entity."""
-    tagged = inputs.tagged_posts(spark, base, extra=("author",)).where(_known_author())
+    tagged = inputs.tagged_posts(spark, base, extra=("author",)).where(known_author())
     counts = tagged.groupBy("entity", "author").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["entity"], [F.col("n").desc(), F.col("author").asc()], k)
     return top.select("entity", F.col("rank").cast("int"), "author", "n")
@@ -244,7 +240,7 @@ def author_activity(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per entity and day (HyperLogLog++)."""
     tagged = inputs.tagged_posts(spark, base, extra=("author",))
-    author = F.when(_known_author(), F.col("author"))
+    author = F.when(known_author(), F.col("author"))
     return (tagged.groupBy("entity", utc_day("ts").alias("day"))
                   .agg(F.approx_count_distinct(author, rsd).cast("double").alias("authors")))
 
