@@ -15,7 +15,7 @@ import sys
 
 from postwatch.plans import communities, corpus, feeds, publishing, reports
 from postwatch.session import build_session
-from postwatch.streaming import jobs
+from postwatch.streaming import chains, jobs
 
 RUNNABLE = {
     "mention_counts": reports.mention_counts,
@@ -63,6 +63,8 @@ RUNNABLE = {
     "repost_clusters": publishing.repost_clusters,
     "upsert_latest_posts": publishing.upsert_latest_posts,
     "interval_summaries": publishing.write_summaries,
+    "mention_chain": chains.run_live_mention_chain,
+    "top_post_chain": chains.run_top_post_chain,
     "stream_tagged": jobs.run_stream_tagged,
     "stream_engagement": jobs.run_stream_engagement,
     "stream_domains": jobs.run_stream_domains,

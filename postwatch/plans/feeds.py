@@ -77,7 +77,11 @@ def cast_engagement(spark: SparkSession, base: str) -> DataFrame:
 
 def unpack_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Engagement and domain snapshots as one row per item."""
-    msgs = decoded(spark, base, [schemas.ENGAGEMENT_SNAPSHOT_TOPIC, schemas.DOMAIN_SNAPSHOT_TOPIC])
+    return snapshot_items(decoded(spark, base, [schemas.ENGAGEMENT_SNAPSHOT_TOPIC, schemas.DOMAIN_SNAPSHOT_TOPIC]))
+
+
+def snapshot_items(msgs: DataFrame) -> DataFrame:
+    """The items of decoded snapshot messages, with the columns of their topic."""
     items = unpack_snaps(msgs)
     is_domain = F.col("topic") == schemas.DOMAIN_SNAPSHOT_TOPIC
     return items.select(

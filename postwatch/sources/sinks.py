@@ -39,6 +39,23 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
        .partitionBy("batch_id").format(fmt).save(path))
 
 
+def write_running(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the full running result after a micro-batch.
+
+    Two folders take turns, so while one is replaced the other still holds
+    the result before it.
+    """
+    df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+
+
+def read_running(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest running result; no rows before the first one is stored."""
+    if not has_partitions(spark, path, "turn"):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, _batch long").parquet(path)
+    return stored.where(F.col("_batch") == stored.agg(F.max("_batch")).scalar()).drop("_batch", "turn")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

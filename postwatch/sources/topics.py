@@ -9,10 +9,12 @@ row per (topic, partition, offset).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.sources.tables import read_table, stream_table
+from postwatch.sources.tables import read_table, stream_table, table_path
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -86,3 +88,43 @@ def write_topic(df: DataFrame, path: str | None = None, topic: str | None = None
     if "topic" not in df.columns:
         cols.append(F.lit(topic).alias("topic"))
     df.select(*cols).write.mode(mode).parquet(path)
+
+
+@dataclass(frozen=True)
+class FileLog:
+    """A message log kept in files, a folder of landed messages per topic.
+
+    Publishing only adds files.  A batch that is published again after a
+    failure repeats its messages under the same partition and offset, and
+    readers take each of those once.
+    """
+    root: str
+
+    def folder(self, topic: str) -> str:
+        """The folder to pass to readers of landed tables."""
+        return f"{self.root}/{topic}"
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(self.folder(topic), "feed_messages"))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+        return read_topic(spark, self.folder(topic), topic, streaming=True)
+
+    def publish(self, messages: DataFrame, topic: str) -> None:
+        """Append messages (``partition``, ``offset``, ``timestamp``, ``key``, ``value``)."""
+        write_topic(messages, table_path(self.folder(topic), "feed_messages"), topic)
+
+
+@dataclass(frozen=True)
+class KafkaLog:
+    """The same log on a live broker, which gives its own offsets: there a
+    message published twice is known by its key."""
+    bootstrap_servers: str
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        messages = read_topic(spark, "", topic, streaming=True, transport="kafka",
+                              bootstrap_servers=self.bootstrap_servers)
+        own = F.concat_ws(":", "partition", "offset").cast("binary")
+        return messages.withColumn("_id", F.coalesce("key", own)).dropDuplicates(["topic", "_id"]).drop("_id")
+
+    def publish(self, messages: DataFrame, topic: str) -> None:
+        write_topic(messages, topic=topic, transport="kafka", bootstrap_servers=self.bootstrap_servers)

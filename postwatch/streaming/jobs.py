@@ -156,7 +156,7 @@ def run_stream_mentions(spark: SparkSession, base: str, folders: StreamFolders |
 _model_paths: dict[tuple, str] = {}
 
 
-def _saved_model_path(spark: SparkSession, base: str) -> str:
+def saved_model_path(spark: SparkSession, base: str) -> str:
     """The classifier for ``base``, saved once per session to shared storage."""
     key = (spark.sparkContext.applicationId, base.rstrip("/"))
     if key not in _model_paths:
@@ -171,7 +171,7 @@ def run_stream_sentiment(spark: SparkSession, base: str, folders: StreamFolders
     """Counts per entity and predicted sentiment of the raw line stream,
     scored by the saved model; each line is scored once."""
     f = _folders(spark, "stream-sentiment", folders)
-    model = S.load_model(_saved_model_path(spark, base))
+    model = S.load_model(saved_model_path(spark, base))
     entities = inputs.entities(spark, base)
     msgs = decoded_lines(read_topic(spark, base, schemas.LINE_TOPIC, streaming=True, watermark=WATERMARK))
     lines = tag_array(msgs.select("topic", "partition", "offset", "line"), entities, out_col="_entities")
@@ -188,7 +188,7 @@ def run_live_sentiment_job(spark: SparkSession, base: str, folders: StreamFolder
     """Entity-by-sentiment grid of the line envelopes, zeros included,
     rewritten after each trigger."""
     f = _folders(spark, "live-sentiment", folders)
-    model = S.load_model(_saved_model_path(spark, base))
+    model = S.load_model(saved_model_path(spark, base))
     entities = inputs.entities(spark, base)
     msgs = read_topic(spark, base, schemas.LINE_ENVELOPE_TOPIC, streaming=True, watermark=WATERMARK)
     items = unpack_envelopes(msgs.withColumn("text", decode_value("value")), schemas.LINE_ITEM)
