@@ -62,6 +62,8 @@ RUNNABLE = {
     "evaluate_sentiment_model": corpus.evaluate_sentiment_model,
     "repost_clusters": publishing.repost_clusters,
     "upsert_latest_posts": publishing.upsert_latest_posts,
+    "deletion_purge": publishing.deletion_purge,
+    "sentiment_model_selection": corpus.sentiment_model_selection,
     "interval_summaries": publishing.write_summaries,
     "mention_chain": chains.run_live_mention_chain,
     "top_post_chain": chains.run_top_post_chain,

@@ -38,6 +38,25 @@ def newest_fetches(submissions: DataFrame) -> DataFrame:
                        .where(F.col("_rn") == 1).drop("_rn"))
 
 
+def erase_withdrawn(fetches: DataFrame) -> DataFrame:
+    """All fetches, without texts and authors that their post's newest fetch withdrew.
+
+    A text reading exactly '[deleted]' or '[removed]', or the author
+    '[deleted]', in the newest fetch replaces that field in all fetches of
+    the post.  Null and empty values withdraw nothing.  Only the marks of such
+    posts are joined to the fetches, so a post fetched very often is spread
+    over tasks like any other rows.
+    """
+    text = F.when(F.col("selftext").isin("[deleted]", "[removed]"), F.col("selftext"))
+    author = F.when(F.col("author") == "[deleted]", F.col("author"))
+    marks = (fetches.groupBy("post_id").agg(F.max_by(F.struct(text.alias("_text"), author.alias("_author")),
+                                                     "retrieved_at").alias("_newest"))
+                    .select("post_id", "_newest.*").where("_text is not null or _author is not null"))
+    return (fetches.join(marks, "post_id", "left")
+                   .withColumns({"selftext": F.coalesce("_text", "selftext"), "author": F.coalesce("_author", "author")})
+                   .select(fetches.columns))
+
+
 def latest_posts(submissions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Posts under the project's names, one per post_id, from the newest fetch."""
     return rename_posts(newest_fetches(submissions)).select(*POST_COLUMNS, *extra)

@@ -7,6 +7,7 @@ report that scores text, so a run of reports pays for one fit.
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -211,3 +212,40 @@ def sentiment_training_job(labelled: DataFrame, model_path: str) -> DataFrame:
                           F.avg((F.col("predicted") == truth).cast("double")).alias("train_accuracy"))
     finally:
         rows.unpersist()
+
+
+# Settings compared by cross-validation: strengths of the L2 penalty.
+PENALTIES = (0.01, 0.05, 0.2)
+
+
+def select_sentiment_model(rows: DataFrame, model_path: str, penalties: tuple[float, ...] = PENALTIES,
+                           parts: int = 5) -> DataFrame:
+    """Compare settings by cross-validation, then fit and save the best.
+
+    Rows with the same text fall in the same part, and each part is predicted
+    by a model, vocabulary included, of all other parts.  Accuracy counts the
+    rows labelled exactly with one of the three sentiments.  The first of
+    equally accurate settings is chosen, fitted on all rows and saved to
+    ``model_path``.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("clean_text"), F.lit(parts))).persist()
+    found = []
+    try:
+        for penalty in penalties:
+            scored = [S.predict(S.fit_sentiment(rows.where(F.col("_part") != k), reg_param=penalty),
+                                rows.where((F.col("_part") == k) & F.col("sentiment").isin(S.SENTIMENTS)),
+                                "clean_text", "predicted").select("sentiment", "predicted") for k in range(parts)]
+            n, right = reduce(DataFrame.unionByName, scored).agg(
+                F.count(F.lit(1)), F.count(F.when(F.col("predicted") == F.col("sentiment"), 1))).first()
+            found.append((f"L2 penalty {penalty}", n, right / n if n else 0.0))
+        best = max(range(len(found)), key=lambda i: found[i][2])
+        S.save_model(S.fit_sentiment(rows, reg_param=penalties[best]), model_path)
+    finally:
+        rows.unpersist()
+    return rows.sparkSession.createDataFrame([(*row, i == best) for i, row in enumerate(found)],
+                                             "setting string, n long, accuracy double, chosen boolean")
+
+
+def sentiment_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of each setting of the classifier, and which is kept."""
+    return select_sentiment_model(training(spark, base), job_folder(spark, "selected-model") + "/model")

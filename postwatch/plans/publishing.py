@@ -17,7 +17,7 @@ from postwatch.functions.messages import encode_post
 from postwatch.operators import capture
 from postwatch.operators.clusters import repost_clusters as find_clusters
 from postwatch.operators.common import top_k_per_group
-from postwatch.operators.posts import latest_posts, listing_posts, tag, with_line
+from postwatch.operators.posts import FETCH_KEY, erase_withdrawn, latest_posts, listing_posts, tag, with_line
 from postwatch.operators.summaries import summarize_windows as summarize
 from postwatch.plans import feeds, inputs
 from postwatch.session import job_folder
@@ -179,6 +179,22 @@ def upsert_latest_posts(spark: SparkSession, base: str, buckets: int = 64) -> Da
     return read_latest_posts(spark, path)
 
 
+def purge_deletions(landed: DataFrame, path: str, buckets: int = 64) -> None:
+    """Add landed fetches to the stored ones at ``path`` without withdrawn values.
+
+    The stored files of every bucket that the fetches touch are replaced, so
+    no readable copy of a withdrawn text or author stays behind.
+    """
+    sinks.merge_into(landed, path, FETCH_KEY, [], bucket_by=["post_id"], buckets=buckets, finish=erase_withdrawn)
+
+
+def deletion_purge(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed fetch, stored without what its post's newest fetch withdrew."""
+    path = job_folder(spark, "purged-fetches")
+    purge_deletions(inputs.submissions(spark, base), path)
+    return sinks.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
+
+
 def repost_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Posts linked by a shared external link or the same normalised title."""
     posts = with_line(latest_posts(inputs.submissions(spark, base), extra=("is_self",)))

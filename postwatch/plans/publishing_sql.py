@@ -17,3 +17,12 @@ FROM ranked WHERE rn = 1
 
 # Timestamps come back as plain UTC values, as Spark returns them.
 UPSERT_LATEST_POSTS = utc_wall_time(UPSERT_LATEST_POSTS, ["ts", "retrieved_at", "first_seen"])
+
+DELETION_PURGE = """
+WITH fetches AS (SELECT DISTINCT post_id, retrieved_at, author, title, selftext FROM submissions),
+newest AS (SELECT * FROM fetches QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY retrieved_at DESC) = 1)
+SELECT f.post_id, timezone('UTC', f.retrieved_at) AS retrieved_at,
+       CASE WHEN n.author = '[deleted]' THEN n.author ELSE f.author END AS author, f.title,
+       CASE WHEN n.selftext IN ('[deleted]', '[removed]') THEN n.selftext ELSE f.selftext END AS selftext
+FROM fetches f JOIN newest n USING (post_id)
+"""

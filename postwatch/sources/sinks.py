@@ -7,6 +7,8 @@ leaves the same files behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +81,15 @@ def _bucket(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
+def newest_per_key(rows: DataFrame, key: list[str], newest: list[Column]) -> DataFrame:
+    """One row per key, the greatest in ``newest``; repeats are cut map-side."""
+    w = Window.partitionBy(*key).orderBy(*([c.desc() for c in newest] or [F.lit(0)]))
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Column],
-               bucket_by: list[str] | None = None, buckets: int = 64) -> DataFrame:
+               bucket_by: list[str] | None = None, buckets: int = 64,
+               finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` keyed by ``key``.
 
     The table is partitioned into ``buckets`` by a hash of ``bucket_by``
@@ -88,42 +97,38 @@ def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Colum
     rewritten (dynamic partition overwrite), so a batch costs what it
     changes, not the table's size.  Per key the row greatest in ``newest``
     wins, so applying batches in any order, or twice, gives the same table.
-    Updates are first cut to one row per key with a per-key limit that
-    Spark applies map-side, so a key repeated across a third of the input
-    never gathers in one task.  The merged buckets are checkpointed before
-    the overwrite, which cuts their lineage from the files being replaced.
-    Returns the touched bucket numbers.
+    The updates are cut to one row per key and checkpointed, so they are
+    worked out once.  ``finish`` may change the merged rows of the touched
+    buckets before they are stored.  Returns the touched bucket numbers.
     """
     spark = updates.sparkSession
-    bucket_by = bucket_by or key
-    order = [c.desc() for c in newest] or [F.lit(0)]
-    w = Window.partitionBy(*key).orderBy(*order)
-    upd = (updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-                  .withColumn("_bucket", _bucket(bucket_by, buckets)))
-    touched = upd.select("_bucket").distinct()
-    rows = upd
+    rows = (newest_per_key(updates, key, newest)
+            .withColumn("_bucket", _bucket(bucket_by or key, buckets)).checkpoint())
+    touched = rows.select("_bucket").distinct()
     if has_partitions(spark, path, "_bucket"):
         current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-        rows = current.unionByName(upd, allowMissingColumns=True)
-    # One shuffle by bucket: the per-key window below is partitioned by
-    # (bucket, key), which that shuffle already satisfies, and each bucket
-    # is then written by a single task.  At most two rows meet per key.
-    by_bucket = Window.partitionBy("_bucket", *key).orderBy(*order)
-    merged = (rows.repartition("_bucket")
-                  .withColumn("_rn", F.row_number().over(by_bucket)).where(F.col("_rn") == 1).drop("_rn")
-                  .checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("_bucket").parquet(path))
+        rows = newest_per_key(current.unionByName(rows, allowMissingColumns=True), key, newest)
+    _replace_buckets(finish(rows) if finish else rows, path)
     return touched
 
 
-def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: int = 64) -> None:
-    """Replace the buckets ``rows`` fall in with ``rows`` (dynamic overwrite)."""
-    (rows.withColumn("_bucket", _bucket(bucket_by, buckets)).repartition("_bucket").checkpoint()
+def _replace_buckets(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` over the buckets they fall in.
+
+    Rebalancing gathers each bucket and splits a large one over several
+    tasks, so no task grows with the table.  The checkpoint cuts the lineage
+    from the files being replaced.
+    """
+    (rows.hint("rebalance", "_bucket").checkpoint()
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(path))
 
 
+def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: int = 64) -> None:
+    """Replace the buckets ``rows`` fall in with ``rows`` (dynamic overwrite)."""
+    _replace_buckets(rows.withColumn("_bucket", _bucket(bucket_by, buckets)), path)
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_bucket")
 

@@ -9,6 +9,7 @@ from compare import assert_same, spark_rows
 from postwatch.functions.text import clean_text, clean_tokens
 from postwatch.operators import sentiment as S
 from postwatch.plans import corpus, corpus_sql as sql, inputs
+from postwatch.session import job_folder
 
 CASES = [
     (corpus.tokenize, sql.TOKENIZE),
@@ -84,3 +85,13 @@ def test_predictions_cover_every_post(spark, sf001):
     posts = inputs.posts(spark, sf001)
     assert preds.count() == posts.count() == preds.select("post_id").distinct().count()
     assert preds.where(~F.col("sentiment").isin(S.SENTIMENTS)).count() == 0
+
+
+def test_chosen_setting_is_the_most_accurate_and_saved(spark, sf001):
+    path = job_folder(spark, "selection-case") + "/model"
+    rows = corpus.select_sentiment_model(corpus.training(spark, sf001), path).collect()
+    labelled = corpus.training(spark, sf001).where(F.col("sentiment").isin(S.SENTIMENTS)).count()
+    chosen = [r for r in rows if r.chosen]
+    assert len(rows) == 3 and len(chosen) == 1 and all(r.n == labelled for r in rows)
+    assert chosen[0].accuracy == max(r.accuracy for r in rows) and chosen[0].accuracy >= 0.70
+    assert len(S.vocabulary_of(S.load_model(path))) == corpus.build_vocabulary(spark, sf001).count()

@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import spark_rows
+from compare import assert_same, spark_rows
 from postwatch.operators import capture
 from postwatch.operators.clusters import connected_components
-from postwatch.plans import feeds, inputs, publishing
+from postwatch.plans import feeds, inputs, publishing, publishing_sql
 from postwatch.session import job_folder
 from postwatch.sources import archive, sinks
 from postwatch.sources.tables import read_table
@@ -157,3 +157,20 @@ def test_stand_in_summarizer_is_self_contained():
     fn = publishing.lead_lines(2)
     assert not set(fn.__code__.co_names) & {"capture", "postwatch", "publishing"}
     assert fn("intro\nParagraphs to summarise\na\nb\nc\n") == "a\nb"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_purge_leaves_no_withdrawn_value(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert_same(publishing.deletion_purge(spark, folder), folder, publishing_sql.DELETION_PURGE)
+
+
+def test_purge_in_any_order_and_twice(spark, odd):
+    path = job_folder(spark, "purge-case")
+    fetches = inputs.submissions(spark, odd)
+    newest = fetches.groupBy("post_id").agg(F.max("retrieved_at").alias("retrieved_at"))
+    late = fetches.join(newest, ["post_id", "retrieved_at"], "left_anti")
+    for part in (fetches.join(newest, ["post_id", "retrieved_at"], "left_semi"), late, fetches):
+        publishing.purge_deletions(part, path, buckets=4)
+    found = sinks.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
+    assert_same(found, odd, publishing_sql.DELETION_PURGE)
