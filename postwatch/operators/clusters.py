@@ -23,13 +23,27 @@ def normalised_title(title="title"):
 
 
 def repost_keys(posts: DataFrame) -> DataFrame:
-    """(post_id, key) edges: a shared non-self link or a non-empty title."""
+    """(post_id, key) edges: a non-self link or a non-empty title."""
     link = (posts.where(F.col("url").isNotNull() & (F.col("url") != "") & ~F.coalesce("is_self", F.lit(False)))
                  .select("post_id", F.concat(F.lit("u:"), "url").alias("key")))
     title = (posts.select("post_id", normalised_title("title").alias("_t"))
                   .where(F.col("_t").isNotNull() & (F.col("_t") != ""))
                   .select("post_id", F.concat(F.lit("t:"), "_t").alias("key")))
-    return link.unionByName(title).distinct()
+    return link.unionByName(title)
+
+
+def repost_links(posts: DataFrame) -> DataFrame:
+    """(post_id, key) edges of the posts that share a link or title, with the
+    least post that has it as ``key``.
+
+    Links and titles are compared once, here.  Those of a single post go, and
+    the rest are named by a post id: keys that get the same name both belong to
+    that post, so they lie in one component anyway.
+    """
+    texts = repost_keys(posts)
+    shared = (texts.groupBy("key").agg(F.min("post_id").alias("_least"), F.max("post_id").alias("_greatest"))
+                   .where(F.col("_least") < F.col("_greatest")))
+    return texts.join(shared, "key").select("post_id", F.col("_least").alias("key"))
 
 
 def connected_components(edges: DataFrame, node: str = "post_id", key: str = "key") -> DataFrame:
@@ -61,7 +75,7 @@ def connected_components(edges: DataFrame, node: str = "post_id", key: str = "ke
 
 def repost_clusters(posts: DataFrame) -> DataFrame:
     """Posts in clusters of two or more: post_id, cluster_id, size."""
-    comp = connected_components(repost_keys(posts))
+    comp = connected_components(repost_links(posts))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (comp.join(sizes.where(F.col("size") >= 2), "component")
                 .select("post_id", F.col("component").alias("cluster_id"), "size"))

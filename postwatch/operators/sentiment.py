@@ -49,11 +49,11 @@ def label_name(index: Column) -> Column:
 
 def term_stats(rows: DataFrame, text: str = "clean_text") -> DataFrame:
     """Per distinct token: occurrences and rows containing it."""
-    toks = rows.select(F.monotonically_increasing_id().alias("_doc"), clean_tokens(text).alias("_t"))
-    per_doc = (toks.select("_doc", F.explode("_t").alias("term"))
-                   .groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_n")))
-    return per_doc.groupBy("term").agg(F.sum("_n").cast("long").alias("n"),
-                                       F.count(F.lit(1)).cast("long").alias("docs"))
+    words = rows.select(F.array_sort(clean_tokens(text)).alias("_t"))
+    first = F.transform("_t", lambda t, i: F.struct(
+        t.alias("term"), ((i == 0) | (F.get("_t", i - 1) != t)).cast("long").alias("first")))
+    return (words.select(F.inline(first)).groupBy("term")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("first").alias("docs")))
 
 
 def build_vocabulary(rows: DataFrame, text: str = "clean_text") -> DataFrame:

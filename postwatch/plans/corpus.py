@@ -73,10 +73,8 @@ def build_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vectorize(spark: SparkSession, base: str) -> DataFrame:
-    """Vocabulary term counts per training row."""
-    rows = training(spark, base)
-    vocab = S.term_stats(rows).select("term")
-    return S.vectorize(rows, "row_id", "clean_text", vocab)
+    """Term counts per training row, whose own terms are the vocabulary."""
+    return S.vectorize(training(spark, base), "row_id", "clean_text")
 
 
 def sentiment_grid(spark: SparkSession, base: str) -> DataFrame:

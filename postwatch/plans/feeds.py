@@ -109,11 +109,9 @@ def snapshot_steps(spark: SparkSession, base: str, hours_per_step: int = 6) -> D
 def snapshot_growth(spark: SparkSession, base: str, hours_per_step: int = 6, folder: str | None = None) -> DataFrame:
     """Per snapshot step and entity, the running totals the snapshot holds,
     stored as a table for the growth charts."""
-    snaps = _non_empty_snapshots(decoded(spark, base, schemas.ENGAGEMENT_SNAPSHOT_TOPIC))
-    steps = ordered_index(snaps.select("topic", "partition", "offset", "timestamp", "text"),
-                          [F.col("timestamp"), F.col("partition"), F.col("offset")], "step")
-    items = unpack_snaps(steps, keep=("topic", "partition", "offset", "step")).where(F.col("entity").isNotNull())
-    last = (items.groupBy("step", "entity")
+    steps = snapshot_steps(spark, base).select("partition", "offset", "step")
+    items = unpack_snaps(decoded(spark, base, schemas.ENGAGEMENT_SNAPSHOT_TOPIC)).where(F.col("entity").isNotNull())
+    last = (items.join(steps, ["partition", "offset"]).groupBy("step", "entity")
                  .agg(F.max_by(F.struct("upvotes", "comments"), "pos").alias("_last")))
     series = last.select(F.col("step").cast("int").alias("step"),
                          (F.col("step") * hours_per_step).cast("int").alias("hours"),

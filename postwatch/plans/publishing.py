@@ -28,20 +28,21 @@ from postwatch.sources.topics import write_topic as publish
 LISTING_AS_OF = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
 
 
-def _as_messages(df: DataFrame, topic: str) -> DataFrame:
-    """Rows with ``value`` given the message-log columns: a partition per
-    Spark partition and increasing offsets within it."""
-    return df.select("*", F.lit(topic).alias("topic"),
-                     F.spark_partition_id().alias("partition"),
-                     F.monotonically_increasing_id().alias("offset"),
-                     F.current_timestamp().alias("timestamp"))
+def publish_messages(df: DataFrame, path: str, topic: str) -> None:
+    """Append rows with a ``value`` to the log at ``path``, a partition per
+    Spark partition, with offsets that go on where the stored ones end."""
+    spark = df.sparkSession
+    end = spark.read.parquet(path).agg(F.max("offset")).first()[0] if sinks.has_files(spark, path) else None
+    publish(df.select("*", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+                      (F.monotonically_increasing_id() + F.lit(0 if end is None else end + 1)).alias("offset"),
+                      F.current_timestamp().alias("timestamp")), path, topic)
 
 
 def write_topic(spark: SparkSession, base: str) -> DataFrame:
     """Publish each post's line as one UTF-8 message, then read them back."""
     posts = inputs.posts(spark, base).select("post_id", F.encode("line", "UTF-8").alias("value"))
     path = job_folder(spark, "line-topic")
-    publish(_as_messages(posts, schemas.LINE_TOPIC), path, schemas.LINE_TOPIC)
+    publish_messages(posts, path, schemas.LINE_TOPIC)
     return spark.read.parquet(path).select("post_id", "value")
 
 
@@ -53,7 +54,7 @@ def write_envelopes(spark: SparkSession, base: str, max_rows: int = 500) -> Data
     env = sinks.bounded_envelopes(tagged, F.struct(F.col("entity").alias("ID"), "line"), max_rows)
     env = env.select(F.encode("value", "UTF-8").alias("value"), "n_items")
     path = job_folder(spark, "line-envelopes")
-    publish(_as_messages(env, schemas.LINE_ENVELOPE_TOPIC), path, schemas.LINE_ENVELOPE_TOPIC)
+    publish_messages(env, path, schemas.LINE_ENVELOPE_TOPIC)
     return spark.read.parquet(path).select(F.decode("value", "UTF-8").alias("value"), "n_items")
 
 
@@ -67,7 +68,7 @@ def top_post_publish(spark: SparkSession, base: str, subreddit: str = "politics"
                              [F.col("upvotes").desc(), F.col("post_id").asc()], k)
     msgs = ranked.select("post_id", F.col("rank").cast("int").alias("rank"), encode_post().alias("value"))
     path = job_folder(spark, "post-topic")
-    publish(_as_messages(msgs, schemas.POST_TOPIC), path, schemas.POST_TOPIC)
+    publish_messages(msgs, path, schemas.POST_TOPIC)
     return spark.read.parquet(path).select("post_id", "rank", "value")
 
 

@@ -245,20 +245,18 @@ def approx_distinct_authors(spark: SparkSession, base: str, rsd: float = 0.01) -
                   .agg(F.approx_count_distinct(author, rsd).cast("double").alias("authors")))
 
 
-def approx_top_domains(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
+def approx_top_domains(spark: SparkSession, base: str, min_share: float = 0.01, tracked: int = 10000) -> DataFrame:
     """Domains taking at least ``min_share`` of tagged links.
 
-    Counts are exact and distributed (partial aggregation per task, one
-    row per domain after the shuffle); only the grand total reaches the
-    driver, as one number.
+    One pass with a sketch of at most ``tracked`` domains per task; a count
+    may be off by a few ``tracked``-ths of all links.
     """
     tagged = agg.with_domain(inputs.tagged_posts(spark, base)).where(F.col("domain").isNotNull())
-    counts = tagged.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return counts.select("domain", F.lit(0.0).alias("share")).where(F.lit(False))
-    return (counts.select("domain", (F.col("n") / F.lit(total)).alias("share"))
-                  .where(F.col("share") >= min_share))
+    most = round(2 / min_share)  # more than can reach the share
+    found = tagged.agg(F.expr(f"approx_top_k(domain, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("_all"))
+    return (found.select("_all", F.inline("top"))
+                 .select(F.col("item").alias("domain"), (F.col("count") / F.col("_all")).alias("share"))
+                 .where(F.col("share") >= min_share))
 
 
 def engagement_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:

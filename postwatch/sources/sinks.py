@@ -14,23 +14,19 @@ from pyspark.sql import functions as F
 
 from postwatch.session import job_folder
 
-_ROW_BITS = 33
-
-
 def bounded_envelopes(items: DataFrame, item: Column, max_rows: int = 500) -> DataFrame:
-    """Pack rows into JSON arrays of at most ``max_rows`` items.
+    """Pack tagged messages into JSON arrays of at most ``max_rows`` items.
 
-    Rows are numbered within their own Spark partition and cut into runs
-    of ``max_rows``, so each envelope is built from one bounded group and
-    no global numbering or single task is needed.  Empty envelopes cannot
-    arise.  Returns ``value`` (the JSON array) and ``n_items``.
+    Items meet by the partition and offset of their message, ``max_rows``
+    offsets at a time, so a group is bounded by the number of tags a message
+    can have, and the same items always give the same envelopes, whatever
+    order they come in.  Returns ``value`` (the JSON array) and ``n_items``.
     """
-    mid = F.monotonically_increasing_id()
-    chunk = F.struct(F.shiftright(mid, _ROW_BITS).alias("p"),
-                     F.floor(mid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) / max_rows).alias("c"))
-    grouped = (items.select(chunk.alias("_chunk"), item.alias("_item"))
-                    .groupBy("_chunk").agg(F.collect_list("_item").alias("_items")))
-    return grouped.select(F.to_json("_items").alias("value"), F.size("_items").cast("int").alias("n_items"))
+    grouped = (items.groupBy("topic", "partition", F.floor(F.col("offset") / max_rows).alias("_run"))
+                    .agg(F.array_sort(F.collect_list(F.struct("offset", item.alias("item")))).alias("_items")))
+    starts = F.sequence(F.lit(1), F.size("_items"), F.lit(max_rows))
+    cut = grouped.select(F.explode(F.transform(starts, lambda i: F.slice("_items", i, max_rows))).alias("_items"))
+    return cut.select(F.to_json(F.col("_items.item")).alias("value"), F.size("_items").alias("n_items"))
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -64,9 +60,10 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that holds stored files."""
     fs, hpath = _fs_path(spark, path)
-    return fs.exists(hpath)
+    return fs.exists(hpath) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:

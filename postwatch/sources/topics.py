@@ -32,15 +32,23 @@ def dedupe_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY)
 
 
+def log_ends(spark: SparkSession, base: str, topics: list[str]) -> DataFrame:
+    """The last landed offset of each partition, a row per partition."""
+    return (read_table(spark, base, "feed_messages").where(F.col("topic").isin(topics))
+            .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
+
+
 def read_topic(spark: SparkSession, base: str, topic: str | list[str],
                starting_offsets: str = "earliest", streaming: bool = False,
                transport: str = "files", bootstrap_servers: str | None = None,
-               watermark: str | None = None, dedupe: bool = True) -> DataFrame:
+               watermark: str | None = None, dedupe: bool = True, ends: DataFrame | None = None) -> DataFrame:
     """Messages of one topic (or several), once each.
 
     ``starting_offsets`` is ``earliest`` (the whole log) or ``latest`` (only
     messages arriving after the subscription).  A streaming read resumes
-    from its checkpoint after a restart, so nothing is lost or repeated.
+    from its checkpoint after a restart, so nothing is lost or repeated; from
+    landed files, ``latest`` then needs the ``ends`` (:func:`log_ends`) of the
+    first start.
     """
     topics = [topic] if isinstance(topic, str) else list(topic)
     if transport == "kafka":
@@ -58,8 +66,7 @@ def read_topic(spark: SparkSession, base: str, topic: str | list[str],
     df = df.where(F.col("topic").isin(topics)).select(*MESSAGE_COLUMNS)
     if starting_offsets == "latest":
         # Only messages after the current end of each partition.
-        ends = (read_table(spark, base, "feed_messages").where(F.col("topic").isin(topics))
-                .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
+        ends = log_ends(spark, base, topics) if ends is None else ends
         df = (df.join(F.broadcast(ends), ["topic", "partition"], "left")
                 .where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))
                 .drop("_end"))

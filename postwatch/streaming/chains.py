@@ -34,14 +34,13 @@ from postwatch.operators import aggregates as agg
 from postwatch.operators import sentiment as S
 from postwatch.operators.posts import tag_array
 from postwatch.plans import feeds, inputs
-from postwatch.sources.sinks import read_running, write_running
+from postwatch.sources.sinks import read_running
 from postwatch.sources.topics import FileLog, KafkaLog, read_topic
-from postwatch.streaming.jobs import post_envelope_elements, saved_model_path
+from postwatch.streaming.jobs import MENTIONS, post_envelope_elements, running_writer, saved_model_path
 from postwatch.streaming.runner import StreamFolders, drain, start
 
 Stage = Callable[[dict | None], StreamingQuery]
 
-MENTIONS = "entity string, posts long, occurrences long, wire_count long"
 LABELS = "entity string, " + ", ".join(f"{s} long" for s in S.SENTIMENTS)
 
 
@@ -59,8 +58,7 @@ def _publisher(messages: DataFrame, log: FileLog | KafkaLog, topic: str, checkpo
 
 
 def _running(results: DataFrame, checkpoint: str, path: str, finish=lambda batch: batch) -> Stage:
-    return lambda trigger: start(results, checkpoint, "complete", trigger,
-                                 foreach_batch=lambda batch, i: write_running(finish(batch), path, i))
+    return lambda trigger: start(results, checkpoint, "complete", trigger, foreach_batch=running_writer(path, finish))
 
 
 def mention_chain(spark: SparkSession, base: str, lines: DataFrame, log: FileLog | KafkaLog, folders: StreamFolders,

@@ -26,12 +26,15 @@ from postwatch.operators.aggregates import finish_tallies, mention_tallies
 from postwatch.plans.feeds import tracked_names
 from postwatch.sources import sinks
 from postwatch.sources.tables import rename_posts, stream_table
-from postwatch.sources.topics import read_topic
+from postwatch.sources.topics import log_ends, read_topic
 from postwatch.streaming.runner import LIVE_TRIGGER, StreamFolders, drain, start
 
 # No job may drop a row for being late, so keys are remembered for good.
 WATERMARK = None
 
+MENTIONS = "entity string, posts long, occurrences long, wire_count long"
+TOTALS = "entity string, total_upvotes long, total_comments long"
+
 
 def _folders(spark, job, folders):
     return folders or StreamFolders.fresh(spark, job)
@@ -74,10 +77,9 @@ def run_stream_tagged(spark: SparkSession, base: str, folders: StreamFolders | N
     return spark.read.parquet(f.output())
 
 
-def _complete_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def running_writer(path: str, finish=lambda batch: batch):
+    """A batch writer that keeps the newest full result at ``path``."""
+    return lambda batch, batch_id: sinks.write_running(finish(batch), path, batch_id)
 
 
 def run_stream_engagement(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -87,9 +89,9 @@ def run_stream_engagement(spark: SparkSession, base: str, folders: StreamFolders
     msgs = read_topic(spark, base, schemas.POST_ENVELOPE_TOPIC, streaming=True, watermark=WATERMARK)
     totals = agg.engagement_totals(post_envelope_elements(msgs))
     q = start(totals, f.checkpoint("engagement"), "complete", trigger,
-              foreach_batch=_complete_writer(f.output("engagement")))
+              foreach_batch=running_writer(f.output("engagement")))
     drain(q)
-    return agg.rank_engagement(spark.read.parquet(f.output("engagement")))
+    return agg.rank_engagement(sinks.read_running(spark, f.output("engagement"), TOTALS))
 
 
 def run_stream_domains(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -119,9 +121,9 @@ def run_stream_domains(spark: SparkSession, base: str, folders: StreamFolders |
         drain(q)
         return sinks.read_merged(spark, out).select("entity", "domain", "n")
     q = start(counts, f.checkpoint("domains"), "complete", trigger,
-              foreach_batch=_complete_writer(f.output("domains")))
+              foreach_batch=running_writer(f.output("domains")))
     drain(q)
-    return spark.read.parquet(f.output("domains")).select("entity", "domain", "n")
+    return sinks.read_running(spark, f.output("domains"), "entity string, domain string, n long")
 
 
 def run_engagement_domain_job(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -145,12 +147,9 @@ def run_stream_mentions(spark: SparkSession, base: str, folders: StreamFolders |
     msgs = decoded_lines(read_topic(spark, base, schemas.LINE_TOPIC, streaming=True, watermark=WATERMARK))
     tagged = tag(msgs.select("topic", "partition", "offset", "line"), inputs.entities(spark, base))
     tallies = mention_tallies(tagged.withColumnRenamed("entity", "ID"), names)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish_tallies(batch, names).write.mode("overwrite").parquet(f.output())
-    q = start(tallies, f.checkpoint(), "complete", trigger, foreach_batch=write)
-    drain(q)
-    return spark.read.parquet(f.output())
+    write = running_writer(f.output(), lambda batch: finish_tallies(batch, names))
+    drain(start(tallies, f.checkpoint(), "complete", trigger, foreach_batch=write))
+    return sinks.read_running(spark, f.output(), MENTIONS)
 
 
 _model_paths: dict[tuple, str] = {}
@@ -178,9 +177,9 @@ def run_stream_sentiment(spark: SparkSession, base: str, folders: StreamFolders
     scored = S.predict(model, lines.where(F.size("_entities") > 0), "line")
     counts = (scored.select(F.explode("_entities").alias("entity"), "sentiment")
                     .groupBy("entity", "sentiment").agg(F.count(F.lit(1)).alias("n")))
-    q = start(counts, f.checkpoint(), "complete", trigger, foreach_batch=_complete_writer(f.output()))
+    q = start(counts, f.checkpoint(), "complete", trigger, foreach_batch=running_writer(f.output()))
     drain(q)
-    return spark.read.parquet(f.output())
+    return sinks.read_running(spark, f.output(), "entity string, sentiment string, n long")
 
 
 def run_live_sentiment_job(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -194,13 +193,9 @@ def run_live_sentiment_job(spark: SparkSession, base: str, folders: StreamFolder
     items = unpack_envelopes(msgs.withColumn("text", decode_value("value")), schemas.LINE_ITEM)
     scored = S.predict(model, items.select(F.col("ID").alias("entity"), "line"), "line")
     counts = scored.groupBy("entity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        corpus.full_grid(entities, batch).select("entity", "sentiment", "label", "n") \
-            .write.mode("overwrite").parquet(f.output())
-    q = start(counts, f.checkpoint(), "complete", trigger, foreach_batch=write)
-    drain(q)
-    return spark.read.parquet(f.output())
+    write = running_writer(f.output(), lambda batch: corpus.full_grid(entities, batch).drop("position"))
+    drain(start(counts, f.checkpoint(), "complete", trigger, foreach_batch=write))
+    return sinks.read_running(spark, f.output(), "entity string, sentiment string, label string, n long")
 
 
 def run_mention_counter_job(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -211,12 +206,9 @@ def run_mention_counter_job(spark: SparkSession, base: str, folders: StreamFolde
     msgs = read_topic(spark, base, schemas.LINE_ENVELOPE_TOPIC, streaming=True, watermark=WATERMARK)
     items = unpack_envelopes(msgs.withColumn("text", decode_value("value")), schemas.LINE_ITEM)
     tallies = mention_tallies(items, names)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish_tallies(batch, names).write.mode("overwrite").parquet(f.output())
-    q = start(tallies, f.checkpoint(), "complete", trigger, foreach_batch=write)
-    drain(q)
-    return spark.read.parquet(f.output())
+    write = running_writer(f.output(), lambda batch: finish_tallies(batch, names))
+    drain(start(tallies, f.checkpoint(), "complete", trigger, foreach_batch=write))
+    return sinks.read_running(spark, f.output(), MENTIONS)
 
 
 def run_capture_windows(spark: SparkSession, base: str, folders: StreamFolders | None = None,
@@ -383,10 +375,16 @@ def run_read_topic(spark: SparkSession, base: str, topic: str = schemas.LINE_TOP
 
     The checkpoint records the processed offsets, so a restarted run
     continues after them; ``latest`` skips what the log held at the first
-    start.
+    start, which is stored beside the checkpoint.
     """
     f = _folders(spark, "read-topic", folders)
-    msgs = read_topic(spark, base, topic, starting_offsets, streaming=True, watermark=WATERMARK)
+    ends = None
+    if starting_offsets == "latest":
+        path = f.output("first-start")
+        if not sinks.has_files(spark, path):
+            log_ends(spark, base, [topic]).write.mode("append").parquet(path)
+        ends = spark.read.parquet(path)
+    msgs = read_topic(spark, base, topic, starting_offsets, streaming=True, watermark=WATERMARK, ends=ends)
     q = start(msgs.select("topic", "partition", "offset", "timestamp", "key", "value"), f.checkpoint(),
               "append", trigger, path=f.output())
     drain(q)

@@ -27,14 +27,24 @@ def test_write_topic_round_trip(spark, base):
 
 
 def test_envelopes_are_bounded_and_complete(spark, base):
-    lines = feeds.decoded(spark, base, "reddit_producer").select(F.col("text").alias("line"))
+    lines = feeds.decoded(spark, base, "reddit_producer").withColumnRenamed("text", "line")
     tagged = publishing.tag(lines, inputs.entities(spark, base)).repartition(5)
-    env = sinks.bounded_envelopes(tagged, F.struct(F.col("entity").alias("ID"), "line"), 13).collect()
+    item = F.struct(F.col("entity").alias("ID"), "line")
+    env = sinks.bounded_envelopes(tagged, item, 13).collect()
+    assert sorted(env) == sorted(sinks.bounded_envelopes(tagged.orderBy(F.desc("offset")), item, 13).collect())
     assert env and all(1 <= e.n_items <= 13 for e in env)
     items = sorted((i["ID"], i["line"]) for e in env for i in json.loads(e.value))
     assert items == sorted((r.entity, r.line) for r in tagged.collect())
 
 
+def test_offsets_go_on_where_the_log_ends(spark, base):
+    path = job_folder(spark, "offsets-case")
+    lines = inputs.posts(spark, base).select(F.encode("line", "UTF-8").alias("value"))
+    for _ in range(2):
+        publishing.publish_messages(lines, path, "lines")
+    assert spark.read.parquet(path).select("partition", "offset").distinct().count() == 2 * lines.count()
+
+
 def test_write_envelopes_default_bound(spark, base):
     rows = publishing.write_envelopes(spark, base).collect()
     assert all(1 <= r.n_items <= 500 and len(json.loads(r.value)) == r.n_items for r in rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postwatch.plans import feeds, reports
 from postwatch.session import job_folder
+from postwatch.sources.topics import log_ends
 from postwatch.streaming import jobs
 from postwatch.streaming.runner import StreamFolders
 
@@ -31,6 +32,22 @@ def growing(spark, odd):
     return base, land
 
 
+def test_latest_continues_after_a_stop(spark, growing):
+    base, land = growing
+    land(0)
+    before = feeds.read_topic(spark, base).count()
+    folders = StreamFolders.fresh(spark, "latest")
+
+    def run():
+        return jobs.run_read_topic(spark, base, starting_offsets="latest", folders=folders)
+    assert run().count() == 0
+    ends = {r.partition: r._end for r in log_ends(spark, base, ["reddit_producer"]).collect()}
+    for k in range(1, FILES):
+        land(k)
+    new = [r for r in feeds.read_topic(spark, base).collect() if r.offset > ends.get(r.partition, -1)]
+    assert new and run().count() == len(new) < before + len(new)
+
+
 def test_streams_lose_nothing(spark, growing):
     base, land = growing
     runs = {"tagged": jobs.run_stream_tagged, "ingest": jobs.run_ingest_submissions, "hours": jobs.run_hourly_mention_windows,
