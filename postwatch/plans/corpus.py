@@ -20,7 +20,7 @@ from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import known_author, latest_posts, tag_array
 from postwatch.plans import inputs
 from postwatch.session import job_folder
-from postwatch.sources.tables import read_table
+from postwatch.sources.tables import last_change, read_table
 
 _models: dict[tuple, PipelineModel] = {}
 _lock = threading.Lock()
@@ -34,12 +34,17 @@ def training(spark: SparkSession, base: str) -> DataFrame:
     return S.training_rows(corpus(spark, base))
 
 
+def corpus_version(spark: SparkSession, base: str) -> tuple:
+    """Names the corpus as it is now, so a changed one gets a new model."""
+    return spark.sparkContext.applicationId, base.rstrip("/"), last_change(spark, base, "sentiment_corpus")
+
+
 def sentiment_model(spark: SparkSession, base: str, holdout: bool = False) -> PipelineModel:
     """The classifier fitted on ``base``'s corpus, fitted once per session.
 
     With ``holdout`` rows whose row_id is divisible by 5 are left out.
     """
-    key = (spark.sparkContext.applicationId, base.rstrip("/"), holdout)
+    key = (*corpus_version(spark, base), holdout)
     with _lock:
         model = _models.get(key)
         if model is None:

@@ -39,6 +39,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
+def _status(spark: SparkSession, base: str, name: str):
+    """The file system's entry for a landed table, or None if it is missing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(path) if fs.exists(path) else None
+
+
+def last_change(spark: SparkSession, base: str, name: str) -> int:
+    """When a landed table last changed, in milliseconds since 1970."""
+    status = _status(spark, base, name)
+    return status.getModificationTime() if status else 0
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a file stream: each new file is new input.
@@ -49,9 +62,8 @@ def stream_table(spark: SparkSession, base: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+    status = _status(spark, base, name)
+    if status and status.isDirectory():
         return reader.parquet(table_path(base, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 

@@ -157,7 +157,7 @@ _model_paths: dict[tuple, str] = {}
 
 def saved_model_path(spark: SparkSession, base: str) -> str:
     """The classifier for ``base``, saved once per session to shared storage."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    key = corpus.corpus_version(spark, base)
     if key not in _model_paths:
         path = StreamFolders.fresh(spark, "sentiment-model").output("model")
         S.save_model(corpus.sentiment_model(spark, base), path)

@@ -95,3 +95,14 @@ def test_chosen_setting_is_the_most_accurate_and_saved(spark, sf001):
     assert len(rows) == 3 and len(chosen) == 1 and all(r.n == labelled for r in rows)
     assert chosen[0].accuracy == max(r.accuracy for r in rows) and chosen[0].accuracy >= 0.70
     assert len(S.vocabulary_of(S.load_model(path))) == corpus.build_vocabulary(spark, sf001).count()
+
+
+def test_a_changed_corpus_gets_a_new_model(spark, sf0001):
+    base = job_folder(spark, "changing-corpus")
+    rows = spark.read.parquet(f"{sf0001}/sentiment_corpus.parquet")
+    rows.write.parquet(f"{base}/sentiment_corpus.parquet")
+    first = corpus.sentiment_model(spark, base)
+    assert corpus.sentiment_model(spark, base) is first
+    more = rows.limit(1).withColumn("clean_text", F.lit("unheardof"))
+    more.write.mode("append").parquet(f"{base}/sentiment_corpus.parquet")
+    assert "unheardof" in S.vocabulary_of(corpus.sentiment_model(spark, base))
