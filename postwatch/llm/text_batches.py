@@ -95,7 +95,7 @@ def shingles(w: Words, size: int) -> Iterator[np.ndarray]:
     shorter text is one run, a text without words has none."""
     n = len(w.mark)
     runs = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         runs[: n - k] = mix(runs[: n - k] * _STEP + w.mark[k:])
     for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist()):
         if b - a >= size:

@@ -61,5 +61,12 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, block):
     assert got == all_pairs(docs, size)
 
 
+def test_partitions_of_very_few_words(spark):
+    docs = [(1, "two words"), (2, "now three words"), (3, "two  Words")]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(docs, 3), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(table, 5).collect()}
+    assert got == all_pairs(docs, 5)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
