@@ -19,6 +19,12 @@ from postwatch.llm.storage import stored, table
 from postwatch.llm.toxicity import toxicity, train_chain
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Store ``docs`` with a unique number ``_row``, by which a stage finds
+    its rows again: ids may be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject toxic documents, as judged by models of the labelled ones."""
     judged = docs.withColumn("_judged", toxicity(train_chain(docs, table(spark, folder, "labels"))))
@@ -26,8 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates."""
+    rows = numbered(docs, "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    keep = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(keep, "_row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +56,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as their source's share of the words asks for."""
-    return docs.join(mix(docs).where("copies > 0").select("doc_id", "copies"), "doc_id")
+    rows = numbered(docs, "documents_to_mix")
+    drawn = rows.withColumn("doc_id", F.xxhash64("doc_id", "text"))  # ids alone may not tell documents apart
+    copies = mix(drawn, carried=("_row",)).where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -96,7 +96,8 @@ def pack_conversations(turns: DataFrame) -> DataFrame:
 
     Rows of a conversation are ordered by turn, then role and text; null
     turns come first, null roles and texts are empty, repeated rows are
-    turns of their own.  Other columns do not matter.
+    turns of their own.  Turns without a conv_id form one conversation.
+    Other columns do not matter.
     """
     row = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                    F.coalesce("text", F.lit("")).alias("text"))
@@ -114,7 +115,7 @@ def pack_conversations(turns: DataFrame) -> DataFrame:
                                  F.sum("length").alias("position")))
     none = F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")
     return (ranked.select("conv_id", "rank").join(branches.select("rank", "start"), "rank").join(seen, "rank", "left")
-            .join(written.select("conv_id", "text"), "conv_id")
+            .join(written.select(F.col("conv_id").alias("written_id"), "text"), F.col("written_id").eqNullSafe(F.col("conv_id")))
             .select("conv_id", "start", F.coalesce("position", F.lit(0)).alias("position"),
                     F.expr("substring(text, cast(coalesce(position, 0) + 1 as int))").alias("text"),
                     F.coalesce("sees", none).alias("sees")))

@@ -63,9 +63,11 @@ def tilts(totals: DataFrame, steps: int = 60) -> DataFrame:
 
 
 def mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...] = WEIGHTS,
-        most: int = MOST_COPIES) -> DataFrame:
+        most: int = MOST_COPIES, carried: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every document.
 
+    Columns named in ``carried`` follow, to tell apart rows that share an id.
+
     Each document first gets the whole part of its rate in copies.  The
     words still missing are dealt as one more copy to documents in an order
     drawn from their ids, and again among documents small enough for the
@@ -73,7 +75,7 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...]
     copies; a null source is a source of its own; an empty table gives none.
     """
     size = word_count() if size is None else size
-    rows = kept(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size")))
+    rows = kept(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), *carried))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     plan = kept(tilts(source_targets(totals.drop("n"), weights, most))
                 .join(totals.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
@@ -83,7 +85,7 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...]
              .withColumn("copies", whole))
     for turn in range(TOP_UPS):
         mixed = _top_up(kept(mixed), most, turn)
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", *carried)
 
 
 def _top_up(mixed: DataFrame, most: int, turn: int) -> DataFrame:

@@ -54,6 +54,13 @@ def test_digests(spark):
         assert got[c].formatted_chars == sum(len(format_turn(*t)) for t in talk)
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: read_turns(r.formatted) for r in unpack_conversations(pack_conversations(turns)).collect()}
+    assert got == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "a")]}
+
+
 def test_ties_repeats_and_no_rows(spark):
     schema = "conv_id long, turn long, role string, text string"
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]

@@ -1,0 +1,27 @@
+"""Stages on documents whose ids are missing or repeated."""
+
+from collections import Counter
+
+import corpus_pipeline
+
+KIND = "doc_id long, text string, source string, n_chars long"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, text, "web", len(text or "")) for i, text in rows], KIND)
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    same, other = "one text that several rows repeat word by word", "a text of its own that has no id at all"
+    docs = documents(spark, [(7, same), (7, same), (3, same), (None, same), (None, other), (None, None), (9, "short"), (9, "different")])
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(
+        [(3, same), (None, other), (None, None), (9, "short"), (9, "different")])
+
+
+def test_the_mix_takes_each_row_once(spark):
+    rows = [(None, "three words here"), (None, "three other words"), (4, "twice the same"), (4, "twice the same"), (5, "and another one")]
+    got = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    assert got.columns == [*KIND.replace(" long", "").replace(" string", "").split(", "), "copies"]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(rows)
