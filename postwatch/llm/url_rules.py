@@ -58,19 +58,37 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host_of(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)\z", "/$1/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The full URL that ``link`` names on the page at ``url``."""
+    site = r"(?s)\A(.*?://[^/?#]*)"
+    scheme, host, path = F.regexp_extract(url, r"\A([^:/?#]*:)//", 1), F.regexp_extract(url, site, 1), path_of(url)
+    path = F.when(path == "", "/").otherwise(path)
+    full = (F.when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(scheme, link))
+            .when(link.startswith("/"), F.concat(host, link)).when(link.startswith("#"), url)
+            .when(link.startswith("?"), F.concat(host, path, link))
+            .otherwise(F.concat(host, F.regexp_extract(path, r"(?s)\A(.*/)", 1), link)))
+    return F.when(full.contains("://"), F.concat(
+        F.regexp_extract(full, site, 1), _without_dots(path_of(full)), F.regexp_extract(full, r"(?s)\A[^?#]*(.*)", 1)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b) addresses that pages connect by a canonical link or a refresh."""
     def target(tag: str, value: str) -> Column:
         found = F.trim(F.regexp_extract(F.regexp_extract("html", tag, 0), value, 1))
-        found = F.replace(found, F.lit("&amp;"), F.lit("&"))
-        scheme, host = F.regexp_extract("url", r"\A([^:/?#]*:)//", 1), F.regexp_extract("url", r"(?s)\A(.*?://[^/?#]*)", 1)
-        return F.when(found == "", None).when(found.startswith("//"), F.concat(scheme, found)).when(
-            found.startswith("/"), F.concat(host, found)).otherwise(found)
+        return F.when(found != "", F.replace(found, F.lit("&amp;"), F.lit("&")))
 
     linked = F.array(target(_LINK, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"),
                      target(_REFRESH, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"))
-    return (pages.select(address(F.col("url")).alias("a"), F.explode(linked).alias("to"))
-            .select("a", address(F.col("to")).alias("b")).where("a <> b"))
+    return (pages.select("url", F.explode(linked).alias("link")).where("link is not null")
+            .select(address(F.col("url")).alias("a"), address(resolved(F.col("link"), F.col("url"))).alias("b")).where("a <> b"))
 
 
 def judge(pages: DataFrame, redirects: DataFrame | None = None, rules=RULES) -> DataFrame:

@@ -1,6 +1,8 @@
 """Rules on hosts and paths, and verdicts carried over links."""
 
-from postwatch.llm.url_rules import judge
+from pyspark.sql import functions as F
+
+from postwatch.llm.url_rules import judge, resolved
 
 
 def verdicts(spark, pages, redirects=None):
@@ -32,5 +34,24 @@ def test_aliases_of_blocked_pages_are_blocked(spark):
     assert [verdicts(spark, pages, redirects[:1])[i][3] for i in range(5)] == ["block", "block", "allow", "block", "allow"]
 
 
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://a.com/x/y.html?q=1#top"
+    want = {"index.html": "http://a.com/x/index.html", "?id=3": "http://a.com/x/y.html?id=3", "../z?u=http://b.com/": "http://a.com/z?u=http://b.com/",
+            "./": "http://a.com/x/", "..": "http://a.com/", "../../../z": "http://a.com/z", "/b/./c": "http://a.com/b/c", "//b.com/c": "http://b.com/c",
+            "https://b.com/c?d": "https://b.com/c?d", "#part": page, "mailto:me": None, "é.html": "http://a.com/x/é.html"}
+    rows = spark.createDataFrame([(link, page) for link in want], "link string, url string")
+    assert {r.link: r.full for r in rows.select("link", resolved(F.col("link"), F.col("url")).alias("full")).collect()} == want
+    bare = spark.createDataFrame([("index.html", "http://a.com"), ("?id=3", "http://a.com")], "link string, url string")
+    assert {r[0] for r in bare.select(resolved(F.col("link"), F.col("url"))).collect()} == {"http://a.com/index.html", "http://a.com/?id=3"}
+
+
+def test_relative_links_lead_to_blocked_pages(spark):
+    refresh = "<meta http-equiv='refresh' content='0; url=index.html'>"
+    pages = [("http://one.com/a/old.html", refresh), ("http://two.com/b?x=1", "<link rel='canonical' href='?id=3'>"), ("http://three.com/a/old.html", refresh)]
+    redirects = [("http://one.com/a/index.html", "http://bad.net/"), ("http://two.com/b?id=3", "http://bad.net/")]
+    got = verdicts(spark, pages, redirects)
+    assert [got[i][3] for i in range(3)] == ["block", "block", "allow"]
+
+
 def test_no_pages(spark):
     assert verdicts(spark, []) == {}
