@@ -6,7 +6,8 @@ links have little; that ratio is smoothed over neighbouring lines and split
 into two clusters, and lines in the higher one are content.  The element
 that holds the content then gives the region: all its blocks belong to the
 text, short ones too, but for parts that are marked as something else
-(menus, forms, adverts, notices, comments).
+(menus, forms, adverts, notices, comments).  A class, an id or a form marks a
+part only loosely, so it does not count around the article itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr br img""".split())
 # Elements that never hold the article's text.
-ASIDE = frozenset("""head title nav footer aside form script style noscript template iframe object svg math canvas audio video
+ASIDE = frozenset("""head title nav footer aside script style noscript template iframe object svg math canvas audio video
     button select textarea menu dialog""".split())
-# Roles and words in class or id that mark the same.
-ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
+# Roles that mark the same, and words in class or id that often do.
+ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 ASIDE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|
     overlay|newsletter|subscribe|subscription|signup|login|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|
     masthead|header|share|sharing|social|related|recommended|comments?|commentlist|respond|disqus|replies|reply|pagination|pager|
@@ -46,22 +48,34 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "option": {"option"}, "body": {"head"}}
 
 
+class Line(NamedTuple):
+    """A block of text, the tags before it and the numbers of the elements around it."""
+
+    text: str
+    tags: int
+    path: tuple[int, ...]
+    doubtful: tuple[int, ...]  # those that may be something else than the article
+    title: bool
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, path of open elements) for each block of text."""
+    """Collects a line for each block of text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # name and number of each open element
         self.aside: list[int] = []  # depths at which a part begins that is left out
+        self.doubtful: set[int] = set()  # elements that only a name or a form marks
         self.article: set[int] = set()
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.words: list[str] = []
         self.tags = self.count = 0
 
     def _end_line(self):
         text = " ".join("".join(self.words).split())
         if text and not self.aside:
-            self.lines.append((text, self.tags, tuple(n for name, n in self.open if name in REGIONS)))
+            self.lines.append(Line(text, self.tags, tuple(n for name, n in self.open if name in REGIONS),
+                                   tuple(n for _, n in self.open if n in self.doubtful), any(name == "h1" for name, _ in self.open)))
         if text:
             self.tags = 0
         self.words = []
@@ -71,16 +85,20 @@ class _Lines(HTMLParser):
             return False
         if tag == "header":  # an article's own header holds its title
             return not any(n in self.article for _, n in self.open)
+        return tag in ASIDE or (attrs.get("role") or "").lower() in ASIDE_ROLES or "hidden" in attrs
+
+    def _doubtful(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if tag in ("html", "body", "main", "header") or tag in HEADINGS:
+            return False
         named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return (tag in ASIDE or (attrs.get("role") or "").lower() in ASIDE_ROLES or "hidden" in attrs
-                or bool(ASIDE_WORDS.search(named)))
+        return tag == "form" or (attrs.get("role") or "").lower() == "form" or bool(ASIDE_WORDS.search(named))
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
                 self.words.append(" ")
-            if tag in VOID or not self._left_out(tag, dict(attrs)):
+            if tag in VOID or not (self._left_out(tag, dict(attrs)) or self._doubtful(tag, dict(attrs))):
                 return
         self._end_line()
         if tag in VOID:
@@ -93,8 +111,11 @@ class _Lines(HTMLParser):
         attrs = dict(attrs)
         if self._left_out(tag, attrs):
             self.aside.append(len(self.open))
-        elif tag in ("article", "main") or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
-            self.article.add(self.count)
+        else:
+            if self._doubtful(tag, attrs):
+                self.doubtful.add(self.count)
+            if tag in ("article", "main") or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
+                self.article.add(self.count)
         self.open.append((tag, self.count))
 
     def handle_startendtag(self, tag, attrs):
@@ -126,9 +147,9 @@ class _Lines(HTMLParser):
         return self
 
 
-def text_to_tags(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def text_to_tags(lines: list[Line]) -> np.ndarray:
     """Logarithm of characters per tag of each line, smoothed over its neighbours."""
-    ratio = np.log1p([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.log1p([len(line.text) / max(1, line.tags) for line in lines])
     reach = int(3 * SMOOTHED_LINES)
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHED_LINES) ** 2)
     weight = np.convolve(np.ones(len(ratio)), bell)[reach : reach + len(ratio)]
@@ -136,14 +157,67 @@ def text_to_tags(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
 
 
 def threshold(values: np.ndarray) -> float:
-    """The border between two clusters: midway between their means."""
+    """The border between two clusters: midway between their means.
+
+    Means less than a factor of two apart are one cluster, above the border.
+    """
     border = values.mean()
     for _ in range(50):
         low, high = values[values < border], values[values >= border]
         if not len(low) or not len(high) or (new := (low.mean() + high.mean()) / 2) == border:
             break
         border = new
-    return float(border)
+    low, high = values[values < border], values[values >= border]
+    return float(border if len(low) and len(high) and high.mean() - low.mean() >= np.log(2) else values.min())
+
+
+def _content(lines: list[Line]) -> list[bool]:
+    """Which lines are running prose."""
+    smooth = text_to_tags(lines)
+    return (smooth >= threshold(smooth)).tolist()
+
+
+def _around_article(lines: list[Line], article: set[int], doubtful: set[int]) -> set[int]:
+    """Doubtful elements that are the article or stand around it.
+
+    Such an element holds most of the page's prose.  Long comments may do so
+    too, but then the article's prose stands before them; a long notice may
+    stand first, but holds neither a title nor an article.  An element without
+    either is taken only if the page has no article elsewhere.
+    """
+    content = _content(lines)
+    held: dict[int, int] = {}
+    for line, chosen in zip(lines, content):
+        for element in line.doubtful if chosen else ():
+            held[element] = held.get(element, 0) + len(line.text)
+    total = sum(len(line.text) for line, chosen in zip(lines, content) if chosen)
+    around: set[int] = set()
+    for element in sorted(n for n, size in held.items() if size * 2 > total):  # outer ones first
+        inside = [k for k, line in enumerate(lines) if element in line.doubtful]
+        outside = [k for k, line in enumerate(lines) if element not in line.doubtful and around.issuperset(line.doubtful)]
+        prose = [k for k in outside if content[k] and not lines[k].title]
+        within = {n for k in inside for n in article.intersection(lines[k].path)}
+        if any(lines[k].title for k in inside) or any(n == element or n > element and n not in doubtful for n in within):
+            fits = not prose or prose[0] > inside[0]
+        else:
+            fits = not prose and not any(lines[k].title and k > inside[0] or article.intersection(lines[k].path) - within for k in outside)
+        if fits:
+            around.add(element)
+    return around
+
+
+def _region(lines: list[Line], article: set[int]) -> int | None:
+    """The element that holds the article: one marked so, or the innermost with nearly all content."""
+    held: dict[int, int] = {}
+    content = [line for line, chosen in zip(lines, _content(lines)) if chosen]
+    for line in content:
+        for element in line.path:
+            held[element] = held.get(element, 0) + len(line.text)
+    total = sum(len(line.text) for line in content)
+    articles = {n for n in article if held.get(n, 0) * 2 >= total}
+    if articles:  # the outermost one, so that nothing of the article is lost
+        return min(articles)
+    return max((n for n, size in held.items() if size * 10 >= total * 9), default=None)
 
 
 def main_text(html: str | None) -> str:
@@ -151,21 +225,13 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     lines = parser.finish().lines
+    if any(line.doubtful for line in lines):
+        around = _around_article(lines, parser.article, parser.doubtful)
+        lines = [line for line in lines if around.issuperset(line.doubtful)]
     if not lines:
         return ""
-    smooth = text_to_tags(lines)
-    content = smooth >= threshold(smooth)
-    held: dict[int, int] = {}
-    for (text, _, path), chosen in zip(lines, content):
-        for element in path if chosen else ():
-            held[element] = held.get(element, 0) + len(text)
-    total = sum(len(text) for (text, _, _), chosen in zip(lines, content) if chosen)
-    articles = {n for n in parser.article if held.get(n, 0) * 2 >= total}
-    if articles:  # the outermost one, so that nothing of the article is lost
-        region = min(articles)
-    else:  # else the innermost element that holds nearly all content
-        region = max((n for n, size in held.items() if size * 10 >= total * 9), default=None)
-    return "\n".join(text for text, _, path in lines if region is None or region in path)
+    region = _region(lines, parser.article)
+    return "\n".join(line.text for line in lines if region is None or region in line.path)
 
 
 def _extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,6 +23,38 @@ def test_main_text(html):
     assert main_text(html) == PAGES[html]
 
 
+BODY = "".join(f"<p>{LONG} {i}</p>" for i in range(8))
+TEXT = "\n".join(f"{LONG} {i}" for i in range(8))
+MENU = "<nav><a>Home</a></nav>"
+REPLIES = "".join(f"<div class='comment'><p>{MORE}</p></div>" for _ in range(30))
+
+
+@pytest.mark.parametrize("page", [
+    "<article class='post category-social'>{}</article>",
+    "<div class='content with-sidebar'>{}<div class='sidebar'><p>" + MORE + "</p></div></div>",
+    "<article class='post no-comments'><header><h1>Title</h1></header>{}</article><div class='about'><p>" + MORE + "</p></div>",
+    "<form>" + MENU + "<div class='content'>{}</div><div class='related'><p>" + MORE + "</p></div></form>",
+    "<form id='page-with-menu'><article class='post no-comments'>{}</article></form>",
+])
+def test_a_name_or_form_around_the_article_does_not_hide_it(page):
+    title = "Title\n" if "Title" in page else ""
+    assert main_text(f"<body>{MENU}{page.format(BODY)}<footer>{MORE}</footer></body>") == title + TEXT
+
+
+@pytest.mark.parametrize("page", [
+    "<article>{}<section id='comments'>" + REPLIES + "</section></article>",
+    "<div><div>{}</div><div id='comments'>" + REPLIES + "</div></div>",
+    "<div class='cookie-notice'>" + BODY * 3 + "</div><div>{}</div>",
+])
+def test_long_comments_and_notices_stay_out(page):
+    assert main_text(f"<body>{MENU}{page.format(BODY)}</body>") == TEXT
+
+
+def test_an_advert_longer_than_the_article_stays_out():
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{MENU}<div class='ad'>{LONG}</div><{tag}><h1>Title</h1><p><b>Short.</b></{tag}></body>") == "Title\nShort."
+
+
 def test_no_block_of_a_long_article_is_lost():
     blocks = [f"{LONG} {i}" if i % 3 else str(i) for i in range(5000)]
     assert main_text("<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>") == "\n".join(blocks)
