@@ -4,7 +4,7 @@ A page is read as a stream of parser events and turned into lines, one per
 block of text.  Running prose has much text per tag, menus and lists of
 links have little; that ratio is smoothed over neighbouring lines and split
 into two clusters, and lines in the higher one are content.  The element
-that holds the content then gives the region: all its blocks belong to the
+that holds all content then gives the region: all its blocks belong to the
 text, short ones too, but for parts that are marked as something else
 (menus, forms, adverts, notices, comments).  A class, an id or a form marks a
 part only loosely, so it does not count around the article itself.
@@ -207,17 +207,17 @@ def _around_article(lines: list[Line], article: set[int], doubtful: set[int]) ->
 
 
 def _region(lines: list[Line], article: set[int]) -> int | None:
-    """The element that holds the article: one marked so, or the innermost with nearly all content."""
-    held: dict[int, int] = {}
+    """The innermost element that holds all content, or all articles with content."""
     content = [line for line, chosen in zip(lines, _content(lines)) if chosen]
-    for line in content:
-        for element in line.path:
-            held[element] = held.get(element, 0) + len(line.text)
-    total = sum(len(line.text) for line in content)
-    articles = {n for n in article if held.get(n, 0) * 2 >= total}
-    if articles:  # the outermost one, so that nothing of the article is lost
-        return min(articles)
-    return max((n for n, size in held.items() if size * 10 >= total * 9), default=None)
+    marked = [line for line in content if article.intersection(line.path)]
+    if sum(len(line.text) for line in marked) * 2 >= sum(len(line.text) for line in content):
+        outermost = {min(article.intersection(line.path)) for line in marked}
+        if len(outermost) == 1:  # so that nothing of the article is lost
+            return outermost.pop()
+        content = marked
+    else:  # the title belongs to the content that follows it
+        content += [line for line in lines[: lines.index(content[0])] if line.title][-1:]
+    return max(set(content[0].path).intersection(*(line.path for line in content)), default=None)
 
 
 def main_text(html: str | None) -> str:

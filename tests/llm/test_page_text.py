@@ -55,6 +55,16 @@ def test_an_advert_longer_than_the_article_stays_out():
         assert main_text(f"<body>{MENU}<div class='ad'>{LONG}</div><{tag}><h1>Title</h1><p><b>Short.</b></{tag}></body>") == "Title\nShort."
 
 
+def test_nothing_around_most_of_the_content_is_lost():
+    many = "".join(f"<p>{LONG} {i}</p>" for i in range(20))
+    text = "\n".join(f"{LONG} {i}" for i in range(20))
+    for lead in ("lead", MORE):
+        assert main_text(f"<div><h1>Title</h1><div><p>{lead}</p></div><div>{many}</div></div>") == f"Title\n{lead}\n{text}"
+    assert main_text(f"<div><div>{many}</div><div><p>{MORE}</p></div></div>") == f"{text}\n{MORE}"
+    parts = f"<body>{MENU}<div><article>{many}</article><article>{BODY}</article></div></body>"
+    assert main_text(parts) == f"{text}\n{TEXT}"
+
+
 def test_no_block_of_a_long_article_is_lost():
     blocks = [f"{LONG} {i}" if i % 3 else str(i) for i in range(5000)]
     assert main_text("<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>") == "\n".join(blocks)
