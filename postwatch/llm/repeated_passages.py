@@ -54,7 +54,7 @@ def _packed(stretches: dict[str, np.ndarray], text: np.ndarray) -> tuple[int, by
     """Stretches as compressed bytes; numbers go byte by byte, which packs best."""
     planes = [v.astype(_FIELDS[k]).view(np.uint8).reshape(len(v), -1).T.tobytes() for k, v in stretches.items()]
     raw = b"".join([np.int64(len(stretches["owner"])).tobytes(), *planes, text.tobytes()])
-    return len(raw), pa.compress(raw, "zstd", asbytes=True)
+    return len(raw), pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
 def _unpacked(size: int, packed: bytes) -> tuple[dict[str, np.ndarray], np.ndarray]:
