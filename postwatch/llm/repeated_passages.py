@@ -51,8 +51,8 @@ def _flat(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def _packed(stretches: dict[str, np.ndarray], text: np.ndarray) -> tuple[int, bytes]:
-    """Stretches as compressed bytes; numbers go byte by byte, which packs best."""
-    planes = [v.astype(_FIELDS[k]).view(np.uint8).reshape(len(v), -1).T.tobytes() for k, v in stretches.items()]
+    """Stretches as compressed bytes; numbers go as steps, byte by byte, which packs best."""
+    planes = [np.diff(v, prepend=0).astype(_FIELDS[k]).view(np.uint8).reshape(len(v), -1).T.tobytes() for k, v in stretches.items()]
     raw = b"".join([np.int64(len(stretches["owner"])).tobytes(), *planes, text.tobytes()])
     return len(raw), pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
@@ -62,7 +62,7 @@ def _unpacked(size: int, packed: bytes) -> tuple[dict[str, np.ndarray], np.ndarr
     n, at, fields = int(raw[:8].view(np.int64)[0]), 8, {}
     for name, kind in _FIELDS.items():
         width = np.dtype(kind).itemsize
-        fields[name] = np.ascontiguousarray(raw[at : at + n * width].reshape(width, n).T).view(kind).ravel()
+        fields[name] = np.cumsum(np.ascontiguousarray(raw[at : at + n * width].reshape(width, n).T).view(kind).ravel(), dtype=kind)
         at += n * width
     return fields, raw[at:]
 
@@ -160,22 +160,28 @@ def _sorted_bucket(length: int):
     return find
 
 
-_KEPT = "struct<spans:array<struct<first:bigint,last:bigint>>,kept:binary,n_bytes:bigint>"
+_KEPT = "struct<spans:array<struct<first:bigint,last:bigint>>,kept:binary>"
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, found in zip(texts.cast(pa.binary()), spans.to_pylist()):
-        text, runs = text.as_py() or b"", []
+def _squeezed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel to their spans."""
+    codec = pa.Codec("zstd", 3)
+    return pa.array([codec.compress(x.as_buffer(), asbytes=True) if x.is_valid else None for x in texts.cast(pa.binary())], pa.binary())
+
+
+def _without_spans(sizes: pa.Array, squeezed: pa.Array, spans: pa.Array) -> pa.Array:
+    codec, out = pa.Codec("zstd", 3), []
+    for size, text, found in zip(sizes.to_pylist(), squeezed.to_pylist(), spans.to_pylist()):
+        text, runs = codec.decompress(text, size, asbytes=True) if size else b"", []
         for span in sorted(found or [], key=lambda x: x["first"]):
             if runs and span["first"] <= runs[-1]["last"]:
                 runs[-1]["last"] = max(runs[-1]["last"], span["last"])
             else:
                 runs.append(dict(span))
         edges = [0, *(x for run in runs for x in (run["first"], run["last"])), len(text)]
-        out.append({"spans": runs, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), "n_bytes": len(text)})
+        out.append({"spans": runs, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
     span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
-    return pa.array(out, pa.struct([("spans", pa.list_(span)), ("kept", pa.binary()), ("n_bytes", pa.int64())]))
+    return pa.array(out, pa.struct([("spans", pa.list_(span)), ("kept", pa.binary())]))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -190,14 +196,18 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < SHORTEST:
         raise ValueError(f"length must be at least {SHORTEST}")
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"), F.xxhash64("text").alias("mark"), "text")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    mark = F.lit(0).cast("long") if shared.isEmpty() else F.xxhash64("text")  # tells apart rows that share an id
+    size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0))
+    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"), mark.alias("mark"), "text", size.alias("n_bytes"))
+    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     stretches = rows.select("owner", "mark", "text").mapInArrow(_stretches(length, total // BUCKET_BYTES + 1), _STRETCHES)
     spans = (stretches.groupBy("bucket").applyInArrow(_sorted_bucket(length), _FOUND)
              .groupBy("owner", "mark").agg(F.collect_list(F.struct("first", "last")).alias("found")))
+    squeezed = rows.select("doc_id", "owner", "mark", "n_bytes", F.arrow_udf(_squeezed, "binary")("text").alias("text"))
     cut = F.arrow_udf(_without_spans, _KEPT)
-    return (rows.join(spans, ["owner", "mark"], "left").select("doc_id", cut("text", "found").alias("cut"))
-            .select("doc_id", "cut.n_bytes", "cut.spans", "cut.kept"))
+    return (squeezed.join(spans, ["owner", "mark"], "left").select("doc_id", "n_bytes", cut("n_bytes", "text", "found").alias("cut"))
+            .select("doc_id", "n_bytes", "cut.spans", "cut.kept"))
 
 
 def document_remainders(spark: SparkSession, folder: str) -> DataFrame:
