@@ -1,25 +1,24 @@
 """Finding literal terms in text.
 
-A short parameter list (the tracked people, the capture keywords) becomes a
-single projection over the posts: one ``contains`` or ``replace`` per term,
-evaluated in whole-stage codegen with no shuffle and no join.  A list too
-long for that is matched exactly through an equi-join instead: every
-substring of the text whose length equals some term's length is joined
-with the terms, so the work grows with the text, not with text x terms.
+All terms become one search pattern, merged by their common beginnings, and
+every row is searched once where it is read: no join, no shuffle, and the
+same path for one term or thousands.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
+import json
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import contains_word
-from postwatch.operators.common import INLINE_TERMS_LIMIT, collect_bounded
+from postwatch.operators.common import INLINE_TERMS_LIMIT
+
+WORD = r"[\p{L}\p{N}_]"
 
 
 def for_each(words: list[str], make: Callable[[Column], Column]) -> Column:
@@ -30,20 +29,50 @@ def for_each(words: list[str], make: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(*map(F.lit, words)), make)
 
 
-def _substrings(df: DataFrame, text: str, lengths: list[int]) -> DataFrame:
-    """Every (position, substring) of ``text`` for the given lengths."""
-    parts = []
-    for n in lengths:
-        parts.append(F.expr(
-            f"if(length({text}) >= {n}, "
-            f"transform(sequence(1, length({text}) - {n} + 1), "
-            f"i -> named_struct('pos', i, 'len', {n}, 'sub', substring({text}, i, {n}))), "
-            f"array())"))
-    return df.withColumn("_grams", F.explode(F.concat(*parts)))
+def _quoted(text: str) -> str:
+    return "".join("\\" + c if c.isascii() and not c.isalnum() and c.isprintable() and c != " " else c for c in text)
+
+
+def _merged(terms: list[str], end: str) -> str:
+    """Pattern for the longest of the sorted ``terms`` that is followed by ``end``."""
+    start = commonprefix([terms[0], terms[-1]])
+    groups = defaultdict(list)
+    for term in terms:
+        groups[term[len(start) : len(start) + 1]].append(term[len(start) :])
+    ends = [end] if groups.pop("", None) else []
+    rest = [_merged(group, end) for group in groups.values()]
+    if not rest:
+        return _quoted(start) + end
+    return f"{_quoted(start)}(?:{'|'.join(rest + ends)})"
+
 
+def _is_word(char: str) -> bool:
+    return char == "_" or unicodedata.category(char)[0] in "LN"
 
-def _term_lengths(terms: DataFrame, term_col: str) -> list[int]:
-    return sorted(r.n for r in terms.select(F.length(term_col).alias("n")).distinct().where("n > 0").collect())
+
+def found_labels(text: Column, pairs: list[tuple[str, str]], whole_word: bool = False) -> Column:
+    """Sorted labels of the (label, term) ``pairs`` whose term occurs in ``text``.
+
+    The pattern finds the longest term at each place.  Shorter terms that it
+    begins with stand there too, so each term brings their labels as well.
+    An empty term occurs in every text, a null text holds nothing.
+    """
+    labels = defaultdict(set)
+    for label, term in pairs:
+        labels[term].add(label)
+    if not labels:
+        return F.array().cast("array<string>")
+    brings = {}
+    for term in labels:
+        inside = [term[:n] for n in range(len(term)) if term[:n] in labels and not (whole_word and _is_word(term[n]))]
+        brings[term] = sorted(labels[term].union(*(labels[t] for t in inside)))
+    before, after = (f"(?<!{WORD})", f"(?!{WORD})") if whole_word else ("", "")
+    firsts = "".join(sorted({_quoted(t[:1]) for t in labels})) if "" not in labels else ""
+    pattern = before + (f"(?=[{firsts}])" if firsts else "") + f"(?=({_merged(sorted(labels), after)}))"
+    known = F.from_json(F.lit(json.dumps(brings)), "map<string,array<string>>")
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)))
+    all_labels = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda term: F.element_at(known, term)))))
+    return F.coalesce(all_labels, F.array().cast("array<string>"))
 
 
 def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "entity",
@@ -55,50 +84,10 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
     row once.  Rows that no term hits are dropped.  With ``whole_word`` a
     hit must not have a letter, digit or underscore right before or after.
     With ``as_array`` every row is kept once and ``out_col`` holds the
-    sorted array of its labels (empty when nothing hits).
+    sorted array of its labels (empty when nothing hits).  The terms are a
+    parameter table and become part of the plan; rows with a null label or
+    term are left out.
     """
-    pairs = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term"))
-    # A stream cannot be joined back to its own texts, so there a long list
-    # is tried term by term within each row.
-    rows = pairs.collect() if df.isStreaming else collect_bounded(pairs, INLINE_TERMS_LIMIT)
-    if rows is not None:
-        groups: OrderedDict[str, list[str]] = OrderedDict()
-        for label, term in sorted({(r.label, r.term) for r in rows
-                                   if r.label is not None and r.term is not None}):
-            groups.setdefault(label, []).append(term)
-        if not groups:
-            none = F.array().cast("array<string>")
-            return df.withColumn(out_col, none if as_array else F.explode(none))
-        def hit(word: Column) -> Column:
-            return contains_word(text, word) if whole_word else text.contains(word)
-
-        if len(rows) <= INLINE_TERMS_LIMIT:
-            hits = [F.when(reduce(or_, [hit(F.lit(w)) for w in words]), F.lit(label)) for label, words in groups.items()]
-            labels = F.array_compact(F.array(*hits))
-        else:
-            listed = F.array(*[F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"))
-                               for label, words in groups.items()])
-            labels = F.transform(F.filter(listed, lambda g: F.coalesce(F.exists(g["words"], hit), F.lit(False))),
-                                 lambda g: g["label"])
-        return df.withColumn(out_col, labels if as_array else F.explode(labels))
-    # Long term list: exact substring equi-join on the distinct texts, then
-    # back to the rows by the text itself, so nothing depends on row ids.
-    keyed = df.withColumn("_text", text)
-    texts = keyed.select("_text").where(F.col("_text").isNotNull()).distinct()
-    lengths = _term_lengths(pairs, "term")
-    grams = _substrings(texts, "_text", lengths)
-    if whole_word:
-        before = F.expr("substring(_text, _grams.pos - 1, 1)")
-        after = F.expr("substring(_text, _grams.pos + _grams.len, 1)")
-        word = r"[\p{L}\p{N}_]"
-        edge_ok = (((F.col("_grams.pos") == 1) | ~F.regexp_like(before, F.lit(word)))
-                   & ~F.regexp_like(after, F.lit(word)))
-        grams = grams.where(edge_ok)
-    matched = (grams.select("_text", F.col("_grams.sub").alias("term"))
-               .join(pairs.distinct().where(F.length("term") > 0), "term")
-               .select("_text", F.col("label").alias(out_col)).distinct())
-    if as_array:
-        per_text = matched.groupBy("_text").agg(F.array_sort(F.collect_list(out_col)).alias(out_col))
-        return (keyed.join(per_text, "_text", "left").drop("_text")
-                     .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>"))))
-    return keyed.join(matched, "_text").drop("_text")
+    rows = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term")).dropna().distinct().collect()
+    labels = found_labels(text, [(r.label, r.term) for r in rows], whole_word)
+    return df.withColumn(out_col, labels if as_array else F.explode(labels))

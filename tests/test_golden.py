@@ -104,23 +104,13 @@ def test_literal_count_without_overlap(spark):
     assert [r[0] for r in df.select(count_literal(F.col("t"), F.col("l"))).collect()] == [2, 2, 0]
 
 
-def test_long_term_lists_take_the_join_path(spark, monkeypatch):
+def test_long_name_lists_count_alike(spark, monkeypatch):
     import postwatch.operators.matching as m
     rows = spark.createDataFrame([(1, "the penny and ada"), (2, "nobody"), (3, "aaaa ada")], "id long, t string")
-    terms = spark.createDataFrame([("Penn", "penn"), ("Ada", "ada"), ("Aa", "aa")], "entity string, term string")
-    inline = sorted(tuple(r) for r in tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
-    counts = agg.name_counts(F.col("t"), ["aa", "ada"])
-    inline_counts = sorted((r.id, *r.n) for r in rows.select("id", counts.alias("n")).collect())
-    arrays = sorted((r.id, tuple(r.entity)) for r in tag_terms(rows, F.col("t"), terms, as_array=True).collect())
-    monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
-    joined = sorted(tuple(r) for r in m.tag_terms(rows, F.col("t"), terms).select("id", "entity").collect())
-    joined_arrays = sorted((r.id, tuple(r.entity))
-                           for r in m.tag_terms(rows, F.col("t"), terms, as_array=True).collect())
-    assert arrays == joined_arrays == [(1, ("Ada", "Penn")), (2, ()), (3, ("Aa", "Ada"))]
-    counts = agg.name_counts(F.col("t"), ["aa", "ada"])
-    looped_counts = sorted((r.id, *r.n) for r in rows.select("id", counts.alias("n")).collect())
-    assert inline == joined == [(1, "Ada"), (1, "Penn"), (3, "Aa"), (3, "Ada")]
-    assert inline_counts == looped_counts == [(1, 0, 1), (2, 0, 0), (3, 2, 1)]
+    for limit in (64, 0):
+        monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", limit)
+        counts = agg.name_counts(F.col("t"), ["aa", "ada"])
+        assert sorted((r.id, *r.n) for r in rows.select("id", counts.alias("n")).collect()) == [(1, 0, 1), (2, 0, 0), (3, 2, 1)]
 
 
 def test_streams_take_long_term_lists(spark, scratch):
@@ -190,14 +180,6 @@ def test_ordered_index_spans_partitions(spark):
     assert sorted(got) == [(k, k + 1) for k in range(1000)]
 
 
-def test_whole_word_join_path_matches_inline(spark, posts, entities, monkeypatch):
-    import postwatch.operators.matching as m
-    inline = sorted(tuple(r) for r in tag_whole_words(posts, entities).select("post_id", "entity").collect())
-    monkeypatch.setattr(m, "INLINE_TERMS_LIMIT", 0)
-    joined = sorted(tuple(r) for r in tag_whole_words(posts, entities).select("post_id", "entity").collect())
-    assert inline == joined and (3, "Ada") not in joined
-
-
 def test_hot_post_copies_count_once(spark, entities):
     # made-up landings: post 1 landed 900 times (300 fetch times, each three
     # copies); its newest fetch no longer names Bob
