@@ -21,7 +21,7 @@ from postwatch.operators.posts import FETCH_KEY, erase_withdrawn, latest_posts,
 from postwatch.operators.summaries import summarize_windows as summarize
 from postwatch.plans import feeds, inputs
 from postwatch.session import job_folder
-from postwatch.sources import archive, sinks
+from postwatch.sources import archive, merged, sinks
 from postwatch.sources.tables import read_table, rename_posts
 from postwatch.sources.topics import write_topic as publish
 
@@ -149,22 +149,23 @@ def merge_latest_posts(landed: DataFrame, path: str, buckets: int = 64) -> None:
     the touched buckets only.  The newest fetch wins whatever order batches
     arrive in, and applying a batch twice changes nothing.
     """
-    spark = landed.sparkSession
     fetches_path, current_path = f"{path}/fetches", f"{path}/current"
     rows = rename_posts(landed).select(*CURRENT_COLUMNS)
-    touched = sinks.merge_into(rows, fetches_path, ["post_id", "retrieved_at"], [],
-                               bucket_by=["post_id"], buckets=buckets)
-    fetches = spark.read.parquet(fetches_path).join(F.broadcast(touched), "_bucket", "left_semi")
+    touched = merged.merge_into(rows, fetches_path, ["post_id", "retrieved_at"], [],
+                                bucket_by=["post_id"], buckets=buckets)
+    if not touched:
+        return
+    fetches = merged.read_merged(landed.sparkSession, fetches_path, touched)
     newest = F.max_by(F.struct(*CURRENT_COLUMNS), "retrieved_at")
     current = (fetches.groupBy("post_id")
                       .agg(newest.alias("_n"), F.min("retrieved_at").alias("first_seen"),
                            F.count(F.lit(1)).alias("n_fetches"))
                       .select("_n.*", "first_seen", "n_fetches"))
-    sinks.rewrite_buckets(current, current_path, ["post_id"], buckets)
+    merged.replace_buckets(current, current_path, touched, ["post_id"], buckets)
 
 
 def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
-    t = sinks.read_merged(spark, f"{path}/current")
+    t = merged.read_merged(spark, f"{path}/current")
     return t.select(*CURRENT_COLUMNS[:-1], "retrieved_at", "first_seen",
                     F.col("n_fetches").cast("long").alias("n_fetches"))
 
@@ -183,17 +184,17 @@ def upsert_latest_posts(spark: SparkSession, base: str, buckets: int = 64) -> Da
 def purge_deletions(landed: DataFrame, path: str, buckets: int = 64) -> None:
     """Add landed fetches to the stored ones at ``path`` without withdrawn values.
 
-    The stored files of every bucket that the fetches touch are replaced, so
-    no readable copy of a withdrawn text or author stays behind.
+    Buckets that the fetches touch are written anew and their old files
+    emptied, so no readable copy of a withdrawn text or author stays behind.
     """
-    sinks.merge_into(landed, path, FETCH_KEY, [], bucket_by=["post_id"], buckets=buckets, finish=erase_withdrawn)
+    merged.merge_into(landed, path, FETCH_KEY, [], bucket_by=["post_id"], buckets=buckets, finish=erase_withdrawn)
 
 
 def deletion_purge(spark: SparkSession, base: str) -> DataFrame:
     """Every landed fetch, stored without what its post's newest fetch withdrew."""
     path = job_folder(spark, "purged-fetches")
     purge_deletions(inputs.submissions(spark, base), path)
-    return sinks.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
+    return merged.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
 
 
 def repost_clusters(spark: SparkSession, base: str) -> DataFrame:

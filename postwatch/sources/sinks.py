@@ -1,4 +1,4 @@
-"""Writers: message envelopes, per-batch snapshots and an idempotent merge.
+"""Writers: message envelopes, per-batch snapshots and running results.
 
 All writers are deterministic in their input and overwrite exactly the
 partitions they own, so a micro-batch that is run again after a failure
@@ -7,13 +7,12 @@ leaves the same files behind.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.session import job_folder
 
+
 def bounded_envelopes(items: DataFrame, item: Column, max_rows: int = 500) -> DataFrame:
     """Pack tagged messages into JSON arrays of at most ``max_rows`` items.
 
@@ -54,7 +53,7 @@ def read_running(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stored.where(F.col("_batch") == stored.agg(F.max("_batch")).scalar()).drop("_batch", "turn")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -62,74 +61,18 @@ def _fs_path(spark: SparkSession, path: str):
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder that holds stored files."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return fs.exists(hpath) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     """Whether ``path`` holds at least one ``column=<value>`` folder."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if not fs.exists(hpath):
         return False
     return any(st.getPath().getName().startswith(column + "=") for st in fs.listStatus(hpath))
 
 
-def _bucket(cols: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def newest_per_key(rows: DataFrame, key: list[str], newest: list[Column]) -> DataFrame:
-    """One row per key, the greatest in ``newest``; repeats are cut map-side."""
-    w = Window.partitionBy(*key).orderBy(*([c.desc() for c in newest] or [F.lit(0)]))
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def merge_into(updates: DataFrame, path: str, key: list[str], newest: list[Column],
-               bucket_by: list[str] | None = None, buckets: int = 64,
-               finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``path`` keyed by ``key``.
-
-    The table is partitioned into ``buckets`` by a hash of ``bucket_by``
-    (default: the key); only buckets an update touches are read, merged and
-    rewritten (dynamic partition overwrite), so a batch costs what it
-    changes, not the table's size.  Per key the row greatest in ``newest``
-    wins, so applying batches in any order, or twice, gives the same table.
-    The updates are cut to one row per key and checkpointed, so they are
-    worked out once.  ``finish`` may change the merged rows of the touched
-    buckets before they are stored.  Returns the touched bucket numbers.
-    """
-    spark = updates.sparkSession
-    rows = (newest_per_key(updates, key, newest)
-            .withColumn("_bucket", _bucket(bucket_by or key, buckets)).checkpoint())
-    touched = rows.select("_bucket").distinct()
-    if has_partitions(spark, path, "_bucket"):
-        current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-        rows = newest_per_key(current.unionByName(rows, allowMissingColumns=True), key, newest)
-    _replace_buckets(finish(rows) if finish else rows, path)
-    return touched
-
-
-def _replace_buckets(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` over the buckets they fall in.
-
-    Rebalancing gathers each bucket and splits a large one over several
-    tasks, so no task grows with the table.  The checkpoint cuts the lineage
-    from the files being replaced.
-    """
-    (rows.hint("rebalance", "_bucket").checkpoint()
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(path))
-
-
-def rewrite_buckets(rows: DataFrame, path: str, bucket_by: list[str], buckets: int = 64) -> None:
-    """Replace the buckets ``rows`` fall in with ``rows`` (dynamic overwrite)."""
-    _replace_buckets(rows.withColumn("_bucket", _bucket(bucket_by, buckets)), path)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
-
-
 def store_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and read it back.
 

@@ -24,7 +24,7 @@ from postwatch.operators.posts import distinct_fetches, relevant, tag, tag_array
 from postwatch.plans import corpus, inputs
 from postwatch.operators.aggregates import finish_tallies, mention_tallies
 from postwatch.plans.feeds import tracked_names
-from postwatch.sources import sinks
+from postwatch.sources import merged, sinks
 from postwatch.sources.tables import rename_posts, stream_table
 from postwatch.sources.topics import log_ends, read_topic
 from postwatch.streaming.runner import LIVE_TRIGGER, StreamFolders, drain, start
@@ -115,11 +115,11 @@ def run_stream_domains(spark: SparkSession, base: str, folders: StreamFolders |
             keyed = (batch.withColumn("_batch", F.lit(batch_id))
                           .withColumn("_no_domain", F.col("domain").isNull())
                           .withColumn("_domain_key", F.coalesce(F.col("domain"), F.lit(""))))
-            sinks.merge_into(keyed, out, ["entity", "_no_domain", "_domain_key"], [F.col("_batch")],
-                             buckets=buckets)
+            merged.merge_into(keyed, out, ["entity", "_no_domain", "_domain_key"], [F.col("_batch")],
+                              buckets=buckets)
         q = start(counts, f.checkpoint("domains-update"), "update", trigger, foreach_batch=merge)
         drain(q)
-        return sinks.read_merged(spark, out).select("entity", "domain", "n")
+        return merged.read_merged(spark, out).select("entity", "domain", "n")
     q = start(counts, f.checkpoint("domains"), "complete", trigger,
               foreach_batch=running_writer(f.output("domains")))
     drain(q)
@@ -243,40 +243,49 @@ def run_hourly_mention_windows(spark: SparkSession, base: str, folders: StreamFo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # one row per entity and hour: a small table, a few buckets
-        sinks.merge_into(batch.withColumn("_batch", F.lit(batch_id)), out,
+        merged.merge_into(batch.withColumn("_batch", F.lit(batch_id)), out,
                          ["entity", "window_start"], [F.col("_batch")], buckets=16)
     q = start(counts, f.checkpoint(), "update", trigger, foreach_batch=write)
     drain(q)
-    return sinks.read_merged(spark, out).select("entity", "window_start", "n")
+    return merged.read_merged(spark, out).select("entity", "window_start", "n")
 
 
 def run_engagement_leaderboard(spark: SparkSession, base: str, folders: StreamFolders | None = None,
                                trigger: dict | None = None, k: int = 5, buckets: int = 64) -> DataFrame:
     """Each subreddit's current top posts by score on the landed stream.
 
-    State keyed by post_id keeps each post's newest fetch; after every
-    trigger the changed posts are merged into a current-posts table and the
-    leaderboards of the subreddits they belong to are recomputed.
+    State keyed by post_id keeps each post's newest fetch and every
+    subreddit it was seen in.  The posts table is stored by subreddit, so a
+    trigger reads and writes only the subreddits it changes; a post that
+    moved stays in its old subreddit as a row without a score, which takes
+    it off that board.  Boards are stored whole, one row per subreddit.
     """
     f = _folders(spark, "leaderboard", folders)
     sub = distinct_fetches(stream_table(spark, base, "submissions"), WATERMARK)
     current = (sub.groupBy("post_id")
-                  .agg(F.max_by(F.struct("retrieved_at", "subreddit", "score"), "retrieved_at").alias("c"))
-                  .select("post_id", "c.retrieved_at", "c.subreddit", "c.score"))
-    posts_path, board_path = f.output("posts"), f.output("leaderboard")
+                  .agg(F.max_by(F.struct("retrieved_at", "subreddit", "score"), "retrieved_at").alias("now"),
+                       F.collect_set("subreddit").alias("seen_in"))
+                  .select("post_id", "now", "seen_in"))
+    posts_path, boards_path = f.output("posts"), f.output("boards")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_into(batch, posts_path, ["post_id"], [F.col("retrieved_at")], buckets=buckets)
-        touched = batch.select("subreddit").distinct()
-        table = sinks.read_merged(spark, posts_path).join(touched, "subreddit", "left_semi")
-        board = top_k_per_group(table, ["subreddit"], [F.col("score").desc(), F.col("post_id").asc()], k)
-        sinks.merge_into(board.select("subreddit", F.col("rank").cast("int"), "post_id", "score")
-                              .withColumn("_batch", F.lit(batch_id)),
-                         board_path, ["subreddit", "rank"], [F.col("_batch")], bucket_by=["subreddit"],
-                         buckets=8)
+        score = F.when(F.col("subreddit") == F.col("now.subreddit"), F.col("now.score"))
+        rows = (batch.withColumn("subreddit", F.explode("seen_in"))
+                     .select("subreddit", "post_id", F.col("now.retrieved_at").alias("retrieved_at"), score.alias("score")))
+        touched = merged.merge_into(rows, posts_path, ["subreddit", "post_id"], [F.col("retrieved_at")],
+                                    bucket_by=["subreddit"], buckets=buckets)
+        if not touched:
+            return
+        changed = rows.select("subreddit").distinct()
+        stored = merged.read_merged(spark, posts_path, touched).join(changed, "subreddit", "left_semi").where("score is not null")
+        top = top_k_per_group(stored, ["subreddit"], [F.col("score").desc(), F.col("post_id").asc()], k)
+        boards = changed.join(top.groupBy("subreddit").agg(F.collect_list(F.struct("rank", "post_id", "score")).alias("board")),
+                              "subreddit", "left")
+        merged.merge_into(boards.withColumn("_batch", F.lit(batch_id)), boards_path, ["subreddit"], [F.col("_batch")], buckets=8)
     q = start(current, f.checkpoint(), "update", trigger, foreach_batch=write)
     drain(q)
-    return sinks.read_merged(spark, board_path).select("subreddit", "rank", "post_id", "score")
+    return merged.read_merged(spark, boards_path).select("subreddit", F.inline("board")).select(
+        "subreddit", F.col("rank").cast("int").alias("rank"), "post_id", "score")
 
 
 def run_write_snapshots(spark: SparkSession, base: str, folders: StreamFolders | None = None,

@@ -11,7 +11,7 @@ from postwatch.operators import capture
 from postwatch.operators.clusters import connected_components
 from postwatch.plans import feeds, inputs, publishing, publishing_sql
 from postwatch.session import job_folder
-from postwatch.sources import archive, sinks
+from postwatch.sources import archive, merged, sinks
 from postwatch.sources.tables import read_table
 
 
@@ -182,5 +182,5 @@ def test_purge_in_any_order_and_twice(spark, odd):
     late = fetches.join(newest, ["post_id", "retrieved_at"], "left_anti")
     for part in (fetches.join(newest, ["post_id", "retrieved_at"], "left_semi"), late, fetches):
         publishing.purge_deletions(part, path, buckets=4)
-    found = sinks.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
+    found = merged.read_merged(spark, path).select("post_id", "retrieved_at", "author", "title", "selftext")
     assert_same(found, odd, publishing_sql.DELETION_PURGE)
