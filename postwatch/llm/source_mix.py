@@ -71,7 +71,8 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...]
     Each document first gets the whole part of its rate in copies.  The
     words still missing are dealt as one more copy to documents in an order
     drawn from their ids, and again among documents small enough for the
-    remainder.  Reruns agree.  Null or empty texts have size 0 and no
+    remainder.  Last, a source takes one copy too much if that brings it
+    nearer to its target.  Reruns agree.  Null or empty texts have size 0 and no
     copies; a null source is a source of its own; an empty table gives none.
     """
     size = word_count() if size is None else size
@@ -85,15 +86,14 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...]
              .withColumn("copies", whole))
     for turn in range(TOP_UPS):
         mixed = _top_up(kept(mixed), most, turn)
+    mixed = _overshoot(kept(mixed.withColumn("at", F.monotonically_increasing_id())), most)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", *carried)
 
 
 def _top_up(mixed: DataFrame, most: int, turn: int) -> DataFrame:
     """Give one more copy to documents as long as their source lacks words."""
-    lacking = (mixed.groupBy(F.col("source").alias("s"))
-               .agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("lacking")))
     order = F.xxhash64("doc_id", F.lit(turn))
-    queue = (mixed.join(lacking, F.col("s").eqNullSafe(F.col("source"))).drop("s")
+    queue = (mixed.join(_lacking(mixed), F.col("s").eqNullSafe(F.col("source"))).drop("s")
              .withColumn("open", (F.col("size") > 0) & (F.col("copies") < most) & (F.col("size") <= F.col("lacking")))
              .withColumn("order", order).withColumn("group", F.pmod(F.shiftright(order, 20), F.col("groups"))))
     asked = F.when(F.col("open"), F.col("size")).otherwise(0)
@@ -108,6 +108,22 @@ def _top_up(mixed: DataFrame, most: int, turn: int) -> DataFrame:
             .drop("s", "g", "ahead", "own", "open", "order", "group", "lacking"))
 
 
+def _lacking(mixed: DataFrame) -> DataFrame:
+    """Words that each source (``s``) still lacks."""
+    return (mixed.groupBy(F.col("source").alias("s"))
+            .agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("lacking")))
+
+
+def _overshoot(mixed: DataFrame, most: int) -> DataFrame:
+    """Give one more copy to the document that leaves its source nearest to
+    the target, if any leaves it nearer than now."""
+    missed = F.abs(F.col("size") - F.col("lacking"))
+    best = (mixed.join(_lacking(mixed), F.col("s").eqNullSafe(F.col("source")))
+            .where((F.col("size") > 0) & (F.col("copies") < most) & (missed < F.col("lacking")))
+            .groupBy("s").agg(F.min(F.struct(missed, F.xxhash64("doc_id"), "doc_id", "at")).alias("best")).select("best.at", F.lit(1).alias("more")))
+    return mixed.join(best, "at", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("at", "more")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document."""
     return (mix(table(spark, folder, "documents"))

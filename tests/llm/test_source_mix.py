@@ -49,6 +49,16 @@ def test_sources_reach_their_targets(spark):
     assert sorted(map(tuple, mix(docs.repartition(3)).collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
+def test_a_document_larger_than_the_target_is_taken_if_that_is_nearer(spark):
+    rows = [(1, "w " * 5000, "a"), (2, "w " * 300, "b"), (3, "w " * 300, "b"), (4, "w " * 3500, "c"), (4, "w " * 3500, "c")]
+    taken, target = {}, {}
+    for r in mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 1, 8)).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.copies * r.size
+        target[r.source] = r.target
+    assert target["a"] < 5000 and taken["a"] == (5000 if target["a"] > 2500 else 0)
+    assert abs(taken["c"] - target["c"]) <= 1750
+
+
 def test_no_rows(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
     only_empty = spark.createDataFrame([(1, None, None), (2, "", "a")], "doc_id long, text string, source string")
