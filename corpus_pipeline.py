@@ -19,47 +19,64 @@ from postwatch.llm.storage import stored, table
 from postwatch.llm.toxicity import toxicity, train_chain
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Store ``docs`` with a unique number ``_row``, by which a stage finds
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` doesn't have."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, name: str, row: str) -> DataFrame:
+    """Store ``docs`` with a unique number ``row``, by which a stage finds
     its rows again: ids may be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject toxic documents, as judged by models of the labelled ones."""
-    judged = docs.withColumn("_judged", toxicity(train_chain(docs, table(spark, folder, "labels"))))
-    return judged.where(~F.col("_judged.toxic.yes")).drop("_judged")
+    judged = unused(docs, "judged")
+    marked = docs.withColumn(judged, toxicity(train_chain(docs, table(spark, folder, "labels"))))
+    return marked.where(~F.col(f"{judged}.toxic.yes")).drop(judged)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    rows = numbered(docs, "numbered_documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    keep = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(keep, "_row", "left_semi").select(docs.columns)
+    row = unused(docs, "row")
+    rows = numbered(docs, "numbered_documents", row)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    keep = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(keep, row, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of texts; documents left without a word go."""
-    marked = mark_contamination(docs, table(spark, folder, "benchmark"), name="_found")
-    cut = F.when(F.col("_found.n_hit") > 0, without_passages("text", "_found.spans")).otherwise(F.col("text"))
-    return (marked.where("_found.n_hit = 0 or _found.n_hit < _found.n_words")
+    found = unused(docs, "found")
+    marked = mark_contamination(docs, table(spark, folder, "benchmark"), name=found)
+    hit = F.col(f"{found}.n_hit")
+    cut = F.when(hit > 0, without_passages("text", f"{found}.spans")).otherwise(F.col("text"))
+    return (marked.where((hit == 0) | (hit < F.col(f"{found}.n_words")))
             .withColumn("text", cut).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
-    return (docs.withColumn("_found", personal_data()).withColumn("text", F.coalesce("_found.masked", "text"))
+    found = unused(docs, "found")
+    return (docs.withColumn(found, personal_data()).withColumn("text", F.coalesce(f"{found}.masked", "text"))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents as often as their source's share of the words asks for."""
-    rows = numbered(docs, "documents_to_mix")
+    """Take documents as often as their source's share of the words asks for.
+
+    The number of copies takes the place of a column ``copies`` that the
+    documents may already have."""
+    docs = docs.drop("copies")
+    row = unused(docs, "row")
+    rows = numbered(docs, "documents_to_mix", row)
     drawn = rows.withColumn("doc_id", F.xxhash64("doc_id", "text"))  # ids alone may not tell documents apart
-    copies = mix(drawn, carried=("_row",)).where("copies > 0").select("_row", "copies")
-    return rows.join(copies, "_row").select(*docs.columns, "copies")
+    copies = mix(drawn, carried=(row,)).where("copies > 0").select(row, "copies")
+    return rows.join(copies, row).select(*docs.columns, "copies")
 
 
 STAGES = [
