@@ -7,12 +7,16 @@ into two clusters, and lines in the higher one are content.  The element
 that holds all content then gives the region: all its blocks belong to the
 text, short ones too, but for parts that are marked as something else
 (menus, forms, adverts, notices, comments).  A class, an id or a form marks a
-part only loosely, so it does not count around the article itself.
+part only loosely, so it does not count around the article itself, and most
+such names don't count for a part of the article that reads like the rest.
+Elements are kept as ranges of lines, so deep nesting costs no more than
+flat pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -40,6 +44,9 @@ ASIDE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|b
     overlay|newsletter|subscribe|subscription|signup|login|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|
     masthead|header|share|sharing|social|related|recommended|comments?|commentlist|respond|disqus|replies|reply|pagination|pager|
     toolbar|skip)(?:$|[\s_-])""", re.X | re.I)
+# Those of them that hold no article text even where they hold prose.
+FIRM_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|
+    subscribe|subscription|signup|login|sidebar|footer|comments?|commentlist|respond|disqus|replies|reply)(?:$|[\s_-])""", re.X | re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can be the region of the content; others are parts of it.
 REGIONS = frozenset("html body main article section div td".split())
@@ -49,33 +56,56 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Line(NamedTuple):
-    """A block of text, the tags before it and the numbers of the elements around it."""
+    """A block of text, the tags before it and the innermost element around it."""
 
     text: str
     tags: int
-    path: tuple[int, ...]
-    doubtful: tuple[int, ...]  # those that may be something else than the article
+    element: int
     title: bool
 
 
+class Element:
+    """An element with the range of lines and of elements inside it."""
+
+    __slots__ = ("article", "end", "first", "last", "name", "parent")
+
+    def __init__(self, name: str, parent: int, first: int, article: bool):
+        self.name, self.parent, self.first, self.article = name, parent, first, article
+        self.last = self.end = -1  # set when it closes
+
+    def holds(self, first: int, last: int) -> bool:
+        return self.first <= first and last < self.last
+
+
 class _Lines(HTMLParser):
-    """Collects a line for each block of text."""
+    """Collects a line for each block of text.
 
-    def __init__(self):
+    Elements numbered in ``ignored`` don't hide what they hold.
+    """
+
+    def __init__(self, ignored: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []  # name and number of each open element
-        self.aside: list[int] = []  # depths at which a part begins that is left out
-        self.doubtful: set[int] = set()  # elements that only a name or a form marks
-        self.article: set[int] = set()
+        self.elements: list[Element] = []
+        self.open: list[int] = []
+        self.named: Counter[str] = Counter()  # open elements by name
+        self.aside: list[int] = []  # open elements that are left out
+        self.ignored = ignored
+        self.unclosed: set[int] = set()  # elements left out without an end tag of their own
+        self.hidden: Counter[int] = Counter()  # characters in the outermost of them
+        self.doubtful: list[int] = []  # elements that only a name or a form marks
+        self.loose: list[int] = []  # those of them that prose in an article can outweigh
+        self.article: list[int] = []
+        self.articles_open = 0
         self.lines: list[Line] = []
         self.words: list[str] = []
-        self.tags = self.count = 0
+        self.tags = 0
 
     def _end_line(self):
         text = " ".join("".join(self.words).split())
-        if text and not self.aside:
-            self.lines.append(Line(text, self.tags, tuple(n for name, n in self.open if name in REGIONS),
-                                   tuple(n for _, n in self.open if n in self.doubtful), any(name == "h1" for name, _ in self.open)))
+        if text and self.aside:
+            self.hidden[self.aside[0]] += len(text)
+        elif text:
+            self.lines.append(Line(text, self.tags, self.open[-1] if self.open else -1, self.named["h1"] > 0))
         if text:
             self.tags = 0
         self.words = []
@@ -84,7 +114,7 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", "main") or tag in HEADINGS:
             return False
         if tag == "header":  # an article's own header holds its title
-            return not any(n in self.article for _, n in self.open)
+            return not self.articles_open
         return tag in ASIDE or (attrs.get("role") or "").lower() in ASIDE_ROLES or "hidden" in attrs
 
     def _doubtful(self, tag: str, attrs: dict[str, str | None]) -> bool:
@@ -103,40 +133,52 @@ class _Lines(HTMLParser):
         self._end_line()
         if tag in VOID:
             return
-        while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
+        while self.open and self.elements[self.open[-1]].name in CLOSES.get(tag, ()):
             self._pop()
-        while self.open and self.open[-1][0] == "p" and tag not in INLINE:  # a block ends a paragraph
+        while self.open and self.elements[self.open[-1]].name == "p" and tag not in INLINE:  # a block ends a paragraph
             self._pop()
-        self.count += 1
-        attrs = dict(attrs)
-        if self._left_out(tag, attrs):
-            self.aside.append(len(self.open))
+        attrs, number = dict(attrs), len(self.elements)
+        if self._left_out(tag, attrs) and number not in self.ignored:
+            self.aside.append(number)
         else:
             if self._doubtful(tag, attrs):
-                self.doubtful.add(self.count)
-            if tag in ("article", "main") or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
-                self.article.add(self.count)
-        self.open.append((tag, self.count))
+                self.doubtful.append(number)
+                named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+                if self.articles_open and tag != "form" and not FIRM_WORDS.search(named):
+                    self.loose.append(number)
+            if tag in REGIONS and (tag in ("article", "main") or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody"):
+                self.article.append(number)
+        is_article = self.article[-1:] == [number]
+        self.articles_open += is_article
+        self.elements.append(Element(tag, self.open[-1] if self.open else -1, len(self.lines), is_article))
+        self.open.append(number)
+        self.named[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
             self.handle_endtag(tag)
 
-    def _pop(self):
-        self.open.pop()
-        if self.aside and self.aside[-1] == len(self.open):
+    def _pop(self, own_tag: bool = False):
+        number = self.open.pop()
+        element = self.elements[number]
+        element.last, element.end = len(self.lines), len(self.elements)
+        self.named[element.name] -= 1
+        if self.aside and self.aside[-1] == number:
             self.aside.pop()
+            if not own_tag:
+                self.unclosed.add(number)
+        self.articles_open -= element.article
 
     def handle_endtag(self, tag):
         self.tags += 1
-        if tag in INLINE and not any(name == tag for name, _ in self.open[-1:]):
+        if tag in INLINE and not (self.open and self.elements[self.open[-1]].name == tag):
             return
         self._end_line()
-        if any(name == tag for name, _ in self.open):
-            while self.open[-1][0] != tag:
+        if self.named[tag]:
+            while self.elements[self.open[-1]].name != tag:
                 self._pop()
-            self._pop()
+            self._pop(own_tag=True)
 
     def handle_data(self, data):
         self.words.append(data)
@@ -144,6 +186,8 @@ class _Lines(HTMLParser):
     def finish(self) -> _Lines:
         self.close()
         self._end_line()
+        while self.open:
+            self._pop()
         return self
 
 
@@ -171,67 +215,102 @@ def threshold(values: np.ndarray) -> float:
     return float(border if len(low) and len(high) and high.mean() - low.mean() >= np.log(2) else values.min())
 
 
-def _content(lines: list[Line]) -> list[bool]:
+def _content(lines: list[Line]) -> np.ndarray:
     """Which lines are running prose."""
     smooth = text_to_tags(lines)
-    return (smooth >= threshold(smooth)).tolist()
+    return smooth >= threshold(smooth)
 
 
-def _around_article(lines: list[Line], article: set[int], doubtful: set[int]) -> set[int]:
-    """Doubtful elements that are the article or stand around it.
+def _shown(page: _Lines) -> np.ndarray:
+    """Which lines stand in no doubtful element, but for those that are the
+    article, stand around it or are a part of it that reads like the rest.
 
-    Such an element holds most of the page's prose.  Long comments may do so
-    too, but then the article's prose stands before them; a long notice may
-    stand first, but holds neither a title nor an article.  An element without
-    either is taken only if the page has no article elsewhere.
+    An element around the article holds most of the page's prose.  Long
+    comments may do so too, but then the article's prose stands before them;
+    a long notice may stand first, but holds neither a title nor an article.
+    An element without either is taken only if the page has no article
+    elsewhere.
     """
-    content = _content(lines)
-    held: dict[int, int] = {}
-    for line, chosen in zip(lines, content):
-        for element in line.doubtful if chosen else ():
-            held[element] = held.get(element, 0) + len(line.text)
-    total = sum(len(line.text) for line, chosen in zip(lines, content) if chosen)
-    around: set[int] = set()
-    for element in sorted(n for n, size in held.items() if size * 2 > total):  # outer ones first
-        inside = [k for k, line in enumerate(lines) if element in line.doubtful]
-        outside = [k for k, line in enumerate(lines) if element not in line.doubtful and around.issuperset(line.doubtful)]
-        prose = [k for k in outside if content[k] and not lines[k].title]
-        within = {n for k in inside for n in article.intersection(lines[k].path)}
-        if any(lines[k].title for k in inside) or any(n == element or n > element and n not in doubtful for n in within):
-            fits = not prose or prose[0] > inside[0]
+    lines, elements, content = page.lines, page.elements, _content(page.lines)
+    size = np.array([len(line.text) for line in lines])
+    titles = np.array([line.title for line in lines])
+    text, prose = np.append(0, np.cumsum(size)), np.append(0, np.cumsum(size * content))
+    doubts = np.zeros(len(lines), np.int64)  # doubtful elements around each line
+    loose = {n for n in page.loose if 2 * (prose[elements[n].last] - prose[elements[n].first]) >= text[elements[n].last] - text[elements[n].first]}
+    doubtful = [n for n in page.doubtful if n not in loose]
+    for n in doubtful:
+        doubts[elements[n].first : elements[n].last] += 1
+    unsure, articles = set(doubtful), [n for n in page.article if elements[n].first < elements[n].last]
+    for n in doubtful:  # outer ones first
+        e = elements[n]
+        if 2 * (prose[e.last] - prose[e.first]) <= prose[-1]:
+            continue
+        outside = doubts == 0
+        outside[e.first : e.last] = False
+        other = np.flatnonzero(outside & content & ~titles)
+        inner = any(a == n or n < a < e.end and a not in unsure for a in articles)
+        if titles[e.first : e.last].any() or inner:
+            fits = not len(other) or other[0] > e.first
         else:
-            fits = not prose and not any(lines[k].title and k > inside[0] or article.intersection(lines[k].path) - within for k in outside)
+            apart = [elements[a] for a in articles if a >= e.end or elements[a].end <= n]
+            fits = not len(other) and not outside[e.last :][titles[e.last :]].any() and not any(outside[a.first : a.last].any() for a in apart)
         if fits:
-            around.add(element)
-    return around
-
-
-def _region(lines: list[Line], article: set[int]) -> int | None:
-    """The innermost element that holds all content, or all articles with content."""
-    content = [line for line, chosen in zip(lines, _content(lines)) if chosen]
-    marked = [line for line in content if article.intersection(line.path)]
-    if sum(len(line.text) for line in marked) * 2 >= sum(len(line.text) for line in content):
-        outermost = {min(article.intersection(line.path)) for line in marked}
-        if len(outermost) == 1:  # so that nothing of the article is lost
-            return outermost.pop()
-        content = marked
+            doubts[e.first : e.last] -= 1
+    return doubts == 0
+
+
+def _region(page: _Lines, places: np.ndarray) -> tuple[int, int]:
+    """The range of lines of the innermost element that holds all content, or
+    of all articles with content; ``places`` are the lines to look at."""
+    lines, elements = page.lines, page.elements
+    content = places[_content([lines[k] for k in places])].tolist()
+    outermost, around, k = [], {}, 0
+    for n in page.article:
+        if not outermost or n >= elements[outermost[-1]].end:
+            outermost.append(n)
+    for place in content:
+        while k < len(outermost) and elements[outermost[k]].last <= place:
+            k += 1
+        if k < len(outermost) and elements[outermost[k]].first <= place:
+            around[place] = outermost[k]
+    if 2 * sum(len(lines[p].text) for p in around) >= sum(len(lines[p].text) for p in content):
+        if len(set(around.values())) == 1:  # so that nothing of the article is lost
+            article = elements[next(iter(around.values()))]
+            return article.first, article.last
+        content = list(around)
     else:  # the title belongs to the content that follows it
-        content += [line for line in lines[: lines.index(content[0])] if line.title][-1:]
-    return max(set(content[0].path).intersection(*(line.path for line in content)), default=None)
+        content = [p for p in places.tolist() if p < content[0] and lines[p].title][-1:] + content
+    n = lines[content[0]].element
+    while n >= 0 and not (elements[n].name in REGIONS and elements[n].holds(content[0], content[-1])):
+        n = elements[n].parent
+    return (elements[n].first, elements[n].last) if n >= 0 else (0, len(lines))
+
+
+def _parsed(html: str) -> _Lines:
+    """The page's lines.  An element to be left out that never ends and hides
+    most of the text has lost its end tag, so then such elements hide nothing."""
+    page = _Lines()
+    page.feed(html)
+    page.finish()
+    if page.unclosed and max(page.hidden[n] for n in page.unclosed) > sum(len(line.text) for line in page.lines):
+        page = _Lines(frozenset(page.unclosed))
+        page.feed(html)
+        page.finish()
+    return page
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    lines = parser.finish().lines
-    if any(line.doubtful for line in lines):
-        around = _around_article(lines, parser.article, parser.doubtful)
-        lines = [line for line in lines if around.issuperset(line.doubtful)]
-    if not lines:
+    page = _parsed(html or "")
+    places = np.flatnonzero(_shown(page)) if page.lines else np.zeros(0, np.int64)
+    if not len(places):
         return ""
-    region = _region(lines, parser.article)
-    return "\n".join(line.text for line in lines if region is None or region in line.path)
+    first, last = _region(page, places)
+    chosen = places[(places >= first) & (places < last)].tolist()
+    before = places[places < first][-1:].tolist()
+    if before and page.lines[before[0]].title and not any(page.lines[k].title for k in chosen):
+        chosen = before + chosen  # a title right before the article
+    return "\n".join(page.lines[k].text for k in chosen)
 
 
 def _extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

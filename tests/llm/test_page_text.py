@@ -1,5 +1,7 @@
 """Main text of pages written for the test."""
 
+import time
+
 import pytest
 
 from postwatch.llm.page_text import extract_pages, main_text
@@ -65,6 +67,32 @@ def test_nothing_around_most_of_the_content_is_lost():
     assert main_text(parts) == f"{text}\n{TEXT}"
 
 
+@pytest.mark.parametrize("tag", ["section id='related-work'", "section id='menu'", "div class='side-effects'"])
+def test_a_section_of_the_article_stays_whatever_its_name(tag):
+    page = f"<article><h1>Title</h1>{BODY}<{tag}><h2>More</h2>{BODY}</{tag.split()[0]}><div class='ad'><p>{MORE}</p></div></article>"
+    assert main_text(f"<body>{MENU}{page}</body>") == f"Title\n{TEXT}\nMore\n{TEXT}"
+    links = f"<{tag}>" + "<ul>" + "<li><a href='/'>x</a></li>" * 9 + f"</ul></{tag.split()[0]}>"
+    assert main_text(f"<article>{BODY}{links}</article>") == TEXT
+
+
+def test_a_title_right_before_the_article_stays():
+    assert main_text(f"<body>{MENU}<h1>Title</h1><article>{BODY}</article></body>") == f"Title\n{TEXT}"
+    assert main_text(f"<body><h1>Site</h1><article><h1>Title</h1>{BODY}</article></body>") == f"Title\n{TEXT}"
+
+
+def test_a_menu_without_an_end_does_not_hide_the_page():
+    assert main_text(f"<body><nav><a>Home</a><article><h1>Title</h1>{BODY}</article></body>") == f"Title\n{TEXT}"
+    assert main_text(f"<body><article>{BODY}</article><footer>{LONG}</body>") == TEXT
+
+
+def test_very_many_open_tags_take_seconds():
+    began = time.process_time()
+    assert main_text("<div>" * 100_000 + BODY) == TEXT
+    assert main_text("".join(f"<div>{k}" for k in range(50_000))).count("\n") == 49_999
+    assert main_text("<p>x</b></i></section>" * 50_000).count("x") == 50_000
+    assert time.process_time() - began < 30
+
+
 def test_no_block_of_a_long_article_is_lost():
     blocks = [f"{LONG} {i}" if i % 3 else str(i) for i in range(5000)]
     assert main_text("<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>") == "\n".join(blocks)
