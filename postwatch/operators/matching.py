@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.operators.common import INLINE_TERMS_LIMIT
@@ -50,18 +50,15 @@ def _is_word(char: str) -> bool:
     return char == "_" or unicodedata.category(char)[0] in "LN"
 
 
-def found_labels(text: Column, pairs: list[tuple[str, str]], whole_word: bool = False) -> Column:
-    """Sorted labels of the (label, term) ``pairs`` whose term occurs in ``text``.
+def search_plan(pairs: list[tuple[str, str]], whole_word: bool = False) -> tuple[str, str]:
+    """A pattern that finds terms, and as JSON which labels each term brings.
 
     The pattern finds the longest term at each place.  Shorter terms that it
     begins with stand there too, so each term brings their labels as well.
-    An empty term occurs in every text, a null text holds nothing.
     """
     labels = defaultdict(set)
     for label, term in pairs:
         labels[term].add(label)
-    if not labels:
-        return F.array().cast("array<string>")
     brings = {}
     for term in labels:
         inside = [term[:n] for n in range(len(term)) if term[:n] in labels and not (whole_word and _is_word(term[n]))]
@@ -69,10 +66,27 @@ def found_labels(text: Column, pairs: list[tuple[str, str]], whole_word: bool =
     before, after = (f"(?<!{WORD})", f"(?!{WORD})") if whole_word else ("", "")
     firsts = "".join(sorted({_quoted(t[:1]) for t in labels})) if "" not in labels else ""
     pattern = before + (f"(?=[{firsts}])" if firsts else "") + f"(?=({_merged(sorted(labels), after)}))"
-    known = F.from_json(F.lit(json.dumps(brings)), "map<string,array<string>>")
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)))
-    all_labels = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda term: F.element_at(known, term)))))
-    return F.coalesce(all_labels, F.array().cast("array<string>"))
+    return pattern, json.dumps(brings)
+
+
+_LABELS = """coalesce(array_sort(array_distinct(flatten(transform(array_distinct(regexp_extract_all({text}, {pattern}, 1)),
+    term -> element_at(from_json({brings}, 'map<string,array<string>>'), term))))), cast(array() as array<string>))"""
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def labels_sql(text: str, pairs: list[tuple[str, str]], whole_word: bool = False) -> str:
+    """SQL for the sorted labels of the (label, term) ``pairs`` whose term
+    occurs in the SQL expression ``text``.
+
+    An empty term occurs in every text, a null text holds nothing.
+    """
+    if not pairs:
+        return "cast(array() as array<string>)"
+    pattern, brings = search_plan(pairs, whole_word)
+    return _LABELS.format(text=text, pattern=_literal(pattern), brings=_literal(brings))
 
 
 def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "entity",
@@ -89,5 +103,17 @@ def tag_terms(df: DataFrame, text: Column, terms: DataFrame, label_col: str = "e
     term are left out.
     """
     rows = terms.select(F.col(label_col).alias("label"), F.col(term_col).alias("term")).dropna().distinct().collect()
-    labels = found_labels(text, [(r.label, r.term) for r in rows], whole_word)
-    return df.withColumn(out_col, labels if as_array else F.explode(labels))
+    labels = F.expr(labels_sql("_text", [(r.label, r.term) for r in rows], whole_word))
+    return df.withColumn("_text", text).withColumn(out_col, labels if as_array else F.explode(labels)).drop("_text")
+
+
+def register_tagger(spark: SparkSession, terms: DataFrame, name: str = "tag_line") -> None:
+    """Register the SQL table function ``name(line)`` for this session.
+
+    It gives one row per entity in ``terms`` whose term occurs in the
+    lower-cased line, as :func:`postwatch.operators.posts.tag` does, and is
+    joined to a table's rows with LATERAL.
+    """
+    rows = terms.select("entity", "term").dropna().distinct().collect()
+    labels = labels_sql("lower(line)", [(r.entity, r.term) for r in rows])
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(line STRING) RETURNS TABLE (entity STRING) RETURN SELECT explode({labels})")
