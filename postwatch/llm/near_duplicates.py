@@ -10,8 +10,7 @@ Every list names its smallest document as its hub, and lists with one hub
 are compared together.  A group that is too large for one task is split
 into blocks that all hold the hub.  Nearly all its documents are linked
 after that, and only those that are not in the group's largest component are
-compared with the other blocks.  No link between components is lost, and
-links inside a component are never listed.
+compared with the other blocks.  Links inside a component are never listed.
 """
 
 from __future__ import annotations
@@ -32,16 +31,21 @@ BLOCK_DOCS = 1024  # documents of a group that are compared in one task
 PACK_DOCS = 512  # documents of small groups that are compared together
 BLOCK_SHINGLES = 1 << 20  # and their distinct word runs
 
+DEVIATIONS = 7  # below the expected overlap of sketches, see least_overlap
+
 _SIGNATURE = "struct<n:bigint,key:string,sketch:array<bigint>>"
 
 
 def least_overlap(n: int, similarity: float) -> int:
     """Retained values that a document with ``n`` word runs shares with any
-    similar one: certain for sets that fit into the sketch, else five
-    standard deviations below what is expected."""
+    similar one.
+
+    That is certain for sets that fit into the sketch.  Larger sets get seven
+    standard deviations below what is expected: of pairs that are only just
+    similar, fewer than one in a billion shares less and is missed."""
     if n <= SKETCH * similarity:
         return int(np.ceil(round(n * similarity, 9)))
-    return int(np.ceil(SKETCH * similarity - 5 * np.sqrt(SKETCH * similarity * (1 - similarity))))
+    return int(np.ceil(SKETCH * similarity - DEVIATIONS * np.sqrt(SKETCH * similarity * (1 - similarity))))
 
 
 def signature(size: int):
