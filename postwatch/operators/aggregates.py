@@ -52,13 +52,14 @@ def mention_tallies(elements: DataFrame, names: list[str], line: str = "line",
     """Per name: rows whose ``ID`` is the name, the name's occurrences in
     those rows' lines, and its occurrences in all lines.
 
-    One aggregation without a join, so it also runs on a stream.
+    One aggregation without a join, so it also runs on a stream.  A row adds
+    only to the names that its line holds and to its own.
     """
     found = F.col(counts) if counts else name_counts(F.col(line), names)
-    name = F.get(F.array(*map(F.lit, names)).cast("array<string>"), F.col("_i"))
+    listed = F.array(*map(F.lit, names)).cast("array<string>")
+    told = F.filter(F.arrays_zip(listed.alias("entity"), found.alias("_n")), lambda x: (x["_n"] > 0) | (x["entity"] == F.col("ID")))
     own = F.col("ID") == F.col("entity")
-    return (elements.select("ID", F.posexplode(found).alias("_i", "_n"))
-                    .select("ID", name.alias("entity"), "_n")
+    return (elements.select("ID", F.inline(told))
                     .groupBy("entity")
                     .agg(F.count(F.when(own, 1)).alias("posts"),
                          F.coalesce(F.sum(F.when(own, F.col("_n"))), F.lit(0)).alias("occurrences"),
