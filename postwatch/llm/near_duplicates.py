@@ -138,7 +138,9 @@ def _packed(small: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
     a time, leaves few documents whose full texts have to be read.
     """
     packs = max(1, -(-small.count() // PACK_DOCS))
-    packed = small.select("id", F.pmod(F.xxhash64("hub"), F.lit(packs)).alias("hub")).distinct().join(sketches, "id")
+    halves = F.transform("sketch", lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int"))  # enough to tell 64 values apart
+    packed = (small.select("id", F.pmod(F.xxhash64("hub"), F.lit(packs)).alias("hub")).distinct()
+              .join(sketches.select("id", "n", halves.alias("sketch")), "id"))
 
     def promising(group: pd.DataFrame) -> pd.DataFrame:
         pairs = likely([np.asarray(x) for x in group["sketch"]], group["n"].to_numpy(), similarity)
@@ -158,8 +160,11 @@ def _members(first: DataFrame, similarity: float) -> DataFrame:
             .withColumn("place", F.col("held") - F.count(F.lit(1)).over(by_doc) + F.row_number().over(by_doc.orderBy("docs", "value")))
             .where(F.col("place") <= F.col("held") - need + 1).select("id", "n", "value"))
     rare = kept(rare)
-    hubs = rare.groupBy("value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    members = kept(rare.join(hubs.drop("docs"), "value").select("id", "n", "hub").distinct())
+    # similar sets differ little in size, which rules out most pairs that share a value by chance
+    close = 100 * F.min("n") >= round(similarity * 100) * F.max("n")
+    docs = F.count(F.lit(1))
+    hubs = rare.groupBy("value").agg(F.min("id").alias("hub"), ((docs > 2) | (docs == 2) & close).alias("worth")).where("worth")
+    members = kept(rare.join(hubs.drop("worth"), "value").select("id", "n", "hub").distinct())
     sizes = members.groupBy("hub").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS),
                                                   F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     return kept(members.join(sizes, "hub"))
