@@ -7,14 +7,17 @@ report that scores text, so a run of reports pays for one fit.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.text import clean_text as clean, clean_tokens, compose_line, utc_day
 from postwatch.operators import sentiment as S
+from postwatch.operators.kernel_sentiment import fit_kernel, predict_kernel, save_kernel
 from postwatch.operators.common import bounded_index
 from postwatch.operators.matching import tag_terms
 from postwatch.operators.posts import known_author, latest_posts, tag_array
@@ -252,3 +255,38 @@ def select_sentiment_model(rows: DataFrame, model_path: str, penalties: tuple[fl
 def sentiment_model_selection(spark: SparkSession, base: str) -> DataFrame:
     """Held-out accuracy of each setting of the classifier, and which is kept."""
     return select_sentiment_model(training(spark, base), job_folder(spark, "selected-model") + "/model")
+
+
+def compare_kernel_model(rows: DataFrame, path: str, parts: int = 5) -> DataFrame:
+    """(row_id, kernel, linear): labels of unseen texts by both classifiers.
+
+    Rows with the same text fall in the same part, and each part is labelled
+    by classifiers fitted on all other parts.  Under ``path`` are stored:
+    ``labels``, these rows with their true sentiment; ``shares``, the share of
+    right labels of each classifier among rows labelled exactly with one of
+    the three sentiments; and ``model``, the kernel classifier of all rows.
+    """
+    spark = rows.sparkSession
+    rows = rows.select("row_id", "clean_text", "sentiment", F.pmod(F.xxhash64("clean_text"), F.lit(parts)).alias("_part")).persist()
+
+    def label(part: int) -> DataFrame:
+        others, unseen = rows.where(F.col("_part") != part), rows.where(F.col("_part") == part)
+        both = predict_kernel(fit_kernel(others), unseen, "clean_text", "kernel")
+        return S.predict(S.fit_sentiment(others), both, "clean_text", "linear").select("row_id", "sentiment", "kernel", "linear")
+
+    try:
+        save_kernel(fit_kernel(rows), spark, f"{path}/model")
+        with ThreadPoolExecutor(parts) as pool:
+            labelled = [f.result() for f in [pool.submit(inheritable_thread_target(spark)(label), k) for k in range(parts)]]
+        reduce(DataFrame.unionByName, labelled).write.parquet(f"{path}/labels")
+    finally:
+        rows.unpersist()
+    labels = spark.read.parquet(f"{path}/labels")
+    right = [F.avg((F.col(c) == F.col("sentiment")).cast("double")).alias(c) for c in ("kernel", "linear")]
+    labels.where(F.col("sentiment").isin(S.SENTIMENTS)).agg(*right).write.parquet(f"{path}/shares")
+    return labels.select("row_id", "kernel", "linear")
+
+
+def kernel_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """The kernel classifier next to the linear one, on texts unseen by both."""
+    return compare_kernel_model(training(spark, base), job_folder(spark, "kernel-model"))
