@@ -181,13 +181,14 @@ def upsert_latest_posts(spark: SparkSession, base: str, buckets: int = 64) -> Da
     return read_latest_posts(spark, path)
 
 
-def purge_deletions(landed: DataFrame, path: str, buckets: int = 64) -> None:
+def purge_deletions(landed: DataFrame, path: str, buckets: int = 64) -> list[int]:
     """Add landed fetches to the stored ones at ``path`` without withdrawn values.
 
     Buckets that the fetches touch are written anew and their old files
     emptied, so no readable copy of a withdrawn text or author stays behind.
+    Returns these buckets.
     """
-    merged.merge_into(landed, path, FETCH_KEY, [], bucket_by=["post_id"], buckets=buckets, finish=erase_withdrawn)
+    return merged.merge_into(landed, path, FETCH_KEY, [], bucket_by=["post_id"], buckets=buckets, finish=erase_withdrawn)
 
 
 def deletion_purge(spark: SparkSession, base: str) -> DataFrame:
