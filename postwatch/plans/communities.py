@@ -13,6 +13,7 @@ from postwatch.functions.text import clean_tokens, utc_day
 from postwatch.operators.common import top_k_per_group
 from postwatch.operators.posts import known_author, latest_posts
 from postwatch.plans import inputs
+from postwatch.session import storage_root
 
 _EXACT = "decimal(18,0)"  # products of two counts fit decimal(38,0)
 
@@ -98,3 +99,32 @@ def subreddit_author_overlap(spark: SparkSession, base: str) -> DataFrame:
                   .select("subreddit_a", "subreddit_b", "shared", "authors_a", "authors_b",
                           (F.col("shared") / (F.col("authors_a") + F.col("authors_b") - F.col("shared")))
                           .alias("similarity")))
+
+
+def subreddit_influence(spark: SparkSession, base: str, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """Subreddits by how far others take over links first posted there.
+
+    Each subreddit passes its influence on to those it took links over from,
+    by their share of these links; one that took none over passes it on to
+    all.  Steps are repeated, each from a checkpoint, until no influence can be
+    further than ``tolerance`` (relative) from the solution.
+    """
+    storage_root(spark)
+    leader = F.min_by("subreddit", "step").over(Window.partitionBy("url"))
+    pairs = (link_spread(spark, base).select("subreddit", leader.alias("leader")).groupBy("subreddit", "leader")
+             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    own = F.col("subreddit").eqNullSafe(F.col("leader"))
+    ranks = pairs.groupBy("subreddit").agg(*[F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).alias(name)
+                                             for name, which in (("started", own), ("taken", ~own))])
+    total = max(1, ranks.count())
+    least = (1 - damping) / total  # no influence is smaller
+    ranks, loose = ranks.withColumn("influence", F.lit(1 / total)).checkpoint(), F.sum(F.when(F.col("taken") == 0, F.col("influence")))
+    moved, idle = 1.0, ranks.agg(loose).first()[0] or 0.0
+    while moved * damping / (1 - damping) > tolerance * least:
+        passed = (pairs.where(~own).join(ranks.select(F.col("subreddit").alias("_by"), "taken", "influence"), F.col("subreddit").eqNullSafe(F.col("_by")))
+                  .groupBy(F.col("leader").alias("_to")).agg(F.sum(F.col("influence") * F.col("n") / F.col("taken")).alias("_passed")))
+        now = least + damping * (F.coalesce("_passed", F.lit(0.0)) + idle / total)
+        ranks = (ranks.drop("_before").withColumnRenamed("influence", "_before").join(passed, F.col("subreddit").eqNullSafe(F.col("_to")), "left")
+                 .select("subreddit", "started", "taken", "_before", now.alias("influence")).checkpoint())
+        moved, idle = (x or 0.0 for x in ranks.agg(F.sum(F.abs(F.col("influence") - F.col("_before"))), loose).first())
+    return ranks.select("subreddit", "started", "taken", "influence")
