@@ -57,7 +57,8 @@ def _publisher(messages: DataFrame, log: FileLog | KafkaLog, topic: str, checkpo
                                  foreach_batch=lambda batch, _: log.publish(batch, topic))
 
 
-def _running(results: DataFrame, checkpoint: str, path: str, finish=lambda batch: batch) -> Stage:
+def _running(results: DataFrame, checkpoint: str, path: str,
+             finish: Callable[[DataFrame], DataFrame] | None = None) -> Stage:
     return lambda trigger: start(results, checkpoint, "complete", trigger, foreach_batch=running_writer(path, finish))
 
 

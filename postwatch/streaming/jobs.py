@@ -9,6 +9,7 @@ trigger on a Kafka source; only the source and trigger change.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,24 @@ def run_stream_tagged(spark: SparkSession, base: str, folders: StreamFolders | N
     return spark.read.parquet(f.output())
 
 
-def running_writer(path: str, finish=lambda batch: batch):
-    """A batch writer that keeps the newest full result at ``path``."""
-    return lambda batch, batch_id: sinks.write_running(finish(batch), path, batch_id)
+def running_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+    """A batch writer that keeps the newest full result at ``path``.
+
+    ``finish`` makes the stored result from the batch's rows, which are worked
+    out whole first: a join reads no further than it finds matches, and Spark
+    rejects a batch if any part of its running state was not read to the end.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if finish is None:
+            sinks.write_running(batch, path, batch_id)
+            return
+        batch = batch.persist()
+        try:
+            batch.count()
+            sinks.write_running(finish(batch), path, batch_id)
+        finally:
+            batch.unpersist()
+    return write
 
 
 def run_stream_engagement(spark: SparkSession, base: str, folders: StreamFolders | None = None,

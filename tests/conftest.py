@@ -46,3 +46,16 @@ def odd(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="postwatch-case-")
+
+
+@pytest.fixture()
+def large_joins(spark):
+    """Joins run as they do for large inputs: both sides sorted in many
+    partitions, most of them empty, and neither side sent to all tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

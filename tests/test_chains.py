@@ -51,6 +51,13 @@ def test_mentions_and_sentiment_through_messages(spark, growing):
     assert spark_rows(found.where("posts > 0").select(want.columns)) == spark_rows(want)
 
 
+def test_a_large_chain_keeps_its_counts(spark, odd, large_joins):
+    found = chains.run_live_mention_chain(spark, odd)
+    lines = feeds.decoded(spark, odd, schemas.LINE_TOPIC).withColumnRenamed("text", "line")
+    counts = agg.mention_counts(tag(lines, inputs.entities(spark, odd)), feeds.tracked_names(spark, odd))
+    assert spark_rows(found.select(counts.columns)) == spark_rows(counts)
+
+
 def test_last_snapshots_of_top_posts(spark, growing):
     base, parts = growing
     folders = StreamFolders.fresh(spark, "top-post-chain-case")
