@@ -75,6 +75,10 @@ def test_mention_counter_restart(spark, base):
     assert first == again == spark_rows(feeds.mention_counter(spark, base))
 
 
+def test_a_large_mention_counter_keeps_its_counts(spark, base, large_joins):
+    assert spark_rows(jobs.run_mention_counter_job(spark, base)) == spark_rows(feeds.mention_counter(spark, base))
+
+
 def test_hourly_windows_equal_plain_python(spark, base):
     import pyarrow.parquet as pq
     subs = pq.read_table(os.path.join(base, "submissions.parquet")).to_pylist()
