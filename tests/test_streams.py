@@ -79,6 +79,14 @@ def test_a_large_mention_counter_keeps_its_counts(spark, base, large_joins):
     assert spark_rows(jobs.run_mention_counter_job(spark, base)) == spark_rows(feeds.mention_counter(spark, base))
 
 
+def test_a_large_live_sentiment_grid_is_whole(spark, base, large_joins):
+    items = feeds.unpack_envelopes(spark, base)
+    counts = S.predict(corpus.sentiment_model(spark, base), items, "line").groupBy("entity", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    want = corpus.full_grid(inputs.entities(spark, base), counts).drop("position")
+    got = jobs.run_live_sentiment_job(spark, base)
+    assert spark_rows(got) == spark_rows(want.select(got.columns))
+
+
 def test_hourly_windows_equal_plain_python(spark, base):
     import pyarrow.parquet as pq
     subs = pq.read_table(os.path.join(base, "submissions.parquet")).to_pylist()
