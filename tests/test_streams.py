@@ -87,6 +87,12 @@ def test_a_large_live_sentiment_grid_is_whole(spark, base, large_joins):
     assert spark_rows(got) == spark_rows(want.select(got.columns))
 
 
+def test_a_large_mention_stream_keeps_its_counts(spark, base, large_joins):
+    lines = feeds.decoded(spark, base, schemas.LINE_TOPIC).withColumnRenamed("text", "line")
+    counts = agg.mention_counts(tag(lines, inputs.entities(spark, base)), feeds.tracked_names(spark, base))
+    assert spark_rows(jobs.run_stream_mentions(spark, base)) == spark_rows(counts)
+
+
 def test_hourly_windows_equal_plain_python(spark, base):
     import pyarrow.parquet as pq
     subs = pq.read_table(os.path.join(base, "submissions.parquet")).to_pylist()
