@@ -11,14 +11,12 @@ nor a task's memory grows with the vocabulary or the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -32,6 +30,7 @@ CELLS = 1 << 14  # that tokens are hashed to
 CENTRES = 1024  # training texts that others are compared with; all of them, if there are fewer
 COST = 1.0  # of a text on the wrong side of the margin
 ALWAYS = 1e30  # score of the only class there is
+PASSES = 30  # over the training texts, at most
 
 
 class KernelModel(NamedTuple):
@@ -69,9 +68,10 @@ def choose_centres(texts: DataFrame, text: str) -> np.ndarray:
     return counts.to_numpy(np.int64).reshape(-1, 3)
 
 
-def _compare(gamma: float, centres: np.ndarray, weights: np.ndarray, intercepts: np.ndarray | None = None):
+def _compare(gamma: float, centres: np.ndarray, weights: np.ndarray, intercepts: np.ndarray | None = None, packed: bool = False):
     """A column function from cells to kernels with all centres times
-    ``weights``; with ``intercepts``, to the number of the greatest entry."""
+    ``weights``, ``packed`` as bytes of the weights' kind if asked; with ``intercepts``, to
+    the number of the greatest entry."""
     cells = CELLS
 
     def compare(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -90,16 +90,19 @@ def _compare(gamma: float, centres: np.ndarray, weights: np.ndarray, intercepts:
                 pair, n = np.unique(text * cells + flat, return_counts=True)
                 text, cell = pair // cells, slots[pair % cells]
                 shared = np.zeros((len(texts), len(weights)))
-                for k in range(0, len(pair), 4096):
-                    some = text[k : k + 4096]
+                for k in range(0, len(pair), 256):  # few enough for the processor's cache
+                    some = text[k : k + 256]
                     first = np.flatnonzero(np.diff(some, prepend=-1))
-                    shared[some[first]] += np.add.reduceat(table[cell[k : k + 4096]] * n[k : k + 4096, None], first)
+                    shared[some[first]] += np.add.reduceat(table[cell[k : k + 256]] * n[k : k + 256, None].astype(np.float32), first)
                 own = np.bincount(text, n.astype(float) ** 2, len(texts))
-                found = np.exp(-gamma * (own[:, None] + norms - 2 * shared)) @ weights
-                out += list(found) if intercepts is None else (found + intercepts).argmax(axis=1).tolist()
+                found = np.exp(-gamma * (own[:, None] + norms - 2 * shared)).astype(weights.dtype) @ weights
+                if intercepts is not None:
+                    out += (found + intercepts).argmax(axis=1).tolist()
+                else:
+                    out += [x.tobytes() for x in found] if packed else list(found)
             yield pd.Series(out, dtype=object if intercepts is None else np.int32)
 
-    return F.pandas_udf(compare, "array<double>" if intercepts is None else "int")
+    return F.pandas_udf(compare, "int" if intercepts is not None else "binary" if packed else "array<double>")
 
 
 def _span(gamma: float, centres: np.ndarray) -> np.ndarray:
@@ -113,32 +116,92 @@ def _span(gamma: float, centres: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
+def _slopes(data: DataFrame, planes: np.ndarray) -> np.ndarray:
+    """The summed hinge loss of all texts under ``planes`` (a column for each
+    sentiment, its last entry the intercept), after its slope in each entry."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, total = planes[:-1].astype(np.float32), np.zeros(planes.size + 1)
+        for batch in filter(len, batches):
+            packed, classes = batch.column(0), batch.column(1).to_numpy()
+            places = np.frombuffer(packed.buffers()[2], np.float32, len(batch) * len(weights), 4 * len(weights) * packed.offset).reshape(len(batch), -1)
+            for at in range(0, len(batch), 1024):
+                place = places[at : at + 1024]
+                side = np.where(classes[at : at + 1024, None] == np.arange(planes.shape[1]), 1.0, -1.0)
+                short = 1 - side * (place @ weights + planes[-1])
+                pull = np.where(short > 0, -side, 0)
+                total[:-1] += np.vstack([place.T @ pull.astype(np.float32), pull.sum(axis=0)]).ravel()
+                total[-1] += short[short > 0].sum()
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([total], pa.list_(pa.float64()))})
+
+    return data.mapInArrow(add, "sums array<double>").select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
+
+
+def _descend(look: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, passes: int = PASSES) -> np.ndarray:
+    """Where a convex function is least, by limited-memory BFGS; ``look`` gives
+    its value and slope at a point and is called ``passes`` times at most."""
+    value, slope = look(at)
+    moves, step = [], 1 / max(1e-9, np.linalg.norm(slope))
+    for _ in range(passes - 1):
+        way, shares = slope.copy(), []
+        for move, bend in reversed(moves):
+            shares.append(move @ way / (move @ bend))
+            way -= shares[-1] * bend
+        if moves:
+            way *= moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1])
+        for (move, bend), share in zip(moves, reversed(shares)):
+            way += move * (share - bend @ way / (move @ bend))
+        new = at - step * way
+        lower, turned = look(new)
+        if lower > value - 1e-4 * step * (slope @ way):
+            step /= 4
+            if step < 1e-4:
+                break
+            continue
+        if (new - at) @ (turned - slope) > 0:
+            moves = [*moves[-9:], (new - at, turned - slope)]
+        done = value - lower <= 1e-4 * abs(value)
+        at, value, slope, step = new, lower, turned, 1.0
+        if done:
+            break
+    return at
+
+
 def fit_kernel(rows: DataFrame, text: str = "clean_text", label: str = "sentiment", cost: float = COST) -> KernelModel:
     """Fit on every given row: each sentiment against the other two.
 
     Labels count as for the linear classifier.  A sentiment without rows is
-    never predicted; without any rows, every text is negative.
+    never predicted; without any rows, every text is negative.  Each text's
+    place in the kernel's space is worked out once and kept, 4 KB at most, and
+    every pass over them serves all sentiments.
     """
-    sizes = {int(r["class"]): r["count"] for r in rows.groupBy((label_value(label) + 1).alias("class")).count().collect()}
+    classes = (label_value(label) + 1).cast("int").alias("class")
+    sizes = {r["class"]: r["count"] for r in rows.groupBy(classes).count().collect()}
     gamma, centres, n = kernel_width(rows, text) if sizes else 1.0, choose_centres(rows, text), sum(sizes.values())
     span = _span(gamma, centres)
-    data = (rows.select(array_to_vector(_compare(gamma, centres, span)(_cells(text))).alias("features"), (label_value(label) + 1).alias("class"))
-            .persist())
-
-    def separate(k: int) -> tuple[np.ndarray, float]:
+    planes = np.zeros((span.shape[1] + 1, len(SENTIMENTS)))
+    if len(sizes) > 1:
+        data = rows.select(_compare(gamma, centres, span.astype(np.float32), packed=True)(_cells(text)).alias("place"), classes).persist()
+
+        # texts spread unequally along the directions of the space; in units of
+        # that spread, far fewer passes are needed
+        units = np.append(np.linalg.norm(span, axis=0) * np.sqrt(len(span)), 1.0)[:, None]
+
+        def look(flat: np.ndarray) -> tuple[float, np.ndarray]:
+            inner = flat.reshape(planes.shape) * units
+            found = _slopes(data, inner) / n
+            inner[-1] = 0  # intercepts are free
+            slope = found[:-1].reshape(inner.shape) + inner / (cost * n)
+            return found[-1] + (inner**2).sum() / (2 * cost * n), (slope * units).ravel()
+
+        try:
+            planes = _descend(look, planes.ravel()).reshape(planes.shape) * units
+        finally:
+            data.unpersist()
+    for k in range(len(SENTIMENTS)):
         if not 0 < sizes.get(k, 0) < n:
-            return np.zeros(span.shape[1]), ALWAYS if sizes.get(k) else -ALWAYS
-        machine = LinearSVC(labelCol="_is", regParam=1 / (cost * n), standardization=False, maxIter=25, tol=1e-4)
-        fitted = machine.fit(data.select("features", (F.col("class") == k).cast("double").alias("_is")))
-        return fitted.coefficients.toArray(), fitted.intercept
-
-    try:
-        data.count()
-        with ThreadPoolExecutor(len(SENTIMENTS)) as pool:
-            planes = [f.result() for f in [pool.submit(inheritable_thread_target(rows.sparkSession)(separate), k) for k in range(len(SENTIMENTS))]]
-    finally:
-        data.unpersist()
-    return KernelModel(gamma, centres, span @ np.stack([w for w, _ in planes], axis=1), np.array([b for _, b in planes]))
+            planes[:, k] = 0
+            planes[-1, k] = ALWAYS if sizes.get(k) else -ALWAYS
+    return KernelModel(gamma, centres, span @ planes[:-1], planes[-1])
 
 
 def predict_kernel(model: KernelModel, df: DataFrame, text: str = "text", out: str = "sentiment") -> DataFrame:

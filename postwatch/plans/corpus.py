@@ -267,7 +267,10 @@ def compare_kernel_model(rows: DataFrame, path: str, parts: int = 5) -> DataFram
     the three sentiments; and ``model``, the kernel classifier of all rows.
     """
     spark = rows.sparkSession
-    rows = rows.select("row_id", "clean_text", "sentiment", F.pmod(F.xxhash64("clean_text"), F.lit(parts)).alias("_part")).persist()
+    rows = rows.select("row_id", "clean_text", "sentiment", F.pmod(F.xxhash64("clean_text"), F.lit(parts)).alias("_part"))
+    # the corpus is small on disk, so it comes in few pieces; each core gets as many as the others
+    cores = spark.sparkContext.defaultParallelism
+    rows = rows.repartition(-(-rows.rdd.getNumPartitions() // cores) * cores).persist()
 
     def label(part: int) -> DataFrame:
         others, unseen = rows.where(F.col("_part") != part), rows.where(F.col("_part") == part)
@@ -276,7 +279,7 @@ def compare_kernel_model(rows: DataFrame, path: str, parts: int = 5) -> DataFram
 
     try:
         save_kernel(fit_kernel(rows), spark, f"{path}/model")
-        with ThreadPoolExecutor(parts) as pool:
+        with ThreadPoolExecutor(2) as pool:  # each fit keeps data of its own
             labelled = [f.result() for f in [pool.submit(inheritable_thread_target(spark)(label), k) for k in range(parts)]]
         reduce(DataFrame.unionByName, labelled).write.parquet(f"{path}/labels")
     finally:

@@ -54,3 +54,22 @@ def test_one_class_no_rows_and_null_texts(spark):
     asked = spark.createDataFrame([(1, None, None), (2, "fine", None)], SCHEMA)
     assert {r.p for r in K.predict_kernel(K.fit_kernel(one), asked, "clean_text", "p").collect()} == {"neutral"}
     assert {r.p for r in K.predict_kernel(K.fit_kernel(one.limit(0)), asked, "clean_text", "p").collect()} == {"negative"}
+
+
+def test_one_pass_serves_all_sentiments(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    places, classes = rng.normal(size=(50, 4)).astype(np.float32), rng.integers(0, 3, 50)
+    data = spark.createDataFrame([(p.tobytes(), int(c)) for p, c in zip(places, classes)], "place binary, class int")
+    planes = rng.normal(size=(5, 3))
+    side = np.where(classes[:, None] == np.arange(3), 1.0, -1.0)
+    short = 1 - side * (places @ planes[:-1] + planes[-1])
+    pull = np.where(short > 0, -side, 0)
+    want = [*np.vstack([places.T @ pull, pull.sum(axis=0)]).ravel(), short[short > 0].sum()]
+    assert np.allclose(K._slopes(data, planes), want, atol=1e-4)
+
+    passes, once = [], K._slopes
+    monkeypatch.setattr(K, "_slopes", lambda *args: passes.append(1) or once(*args))
+    words = {"negative": "bad", "neutral": "plain", "positive": "good"}
+    rows = spark.createDataFrame([(i, f"{words[s]} day", s) for i, s in enumerate(S.SENTIMENTS * 9)], SCHEMA)
+    assert K.predict_kernel(K.fit_kernel(rows), rows, "clean_text", "p").where("p <> sentiment").isEmpty()
+    assert 1 < len(passes) <= K.PASSES
